@@ -30,22 +30,22 @@ def segment_users(spark: SparkSession, sources: SourcesLike, segments: int = 5)
     }
     profiles, seen = materialize_measured(
         _profiles(raw.reviews, raw.users),
-        users=F.count("*"),
         **{f"{name}_mean": F.avg(trait) for name, trait in traits.items()},
         **{f"{name}_deviation": F.stddev_pop(trait) for name, trait in traits.items()},
     )
-    if not seen["users"]:
-        return profiles.withColumn("segment", F.lit(0))
-
     standardized = [
-        (trait - seen[f"{name}_mean"]) / (seen[f"{name}_deviation"] or float("inf"))
+        (trait - (seen[f"{name}_mean"] or 0.0)) / (seen[f"{name}_deviation"] or float("inf"))
         for name, trait in traits.items()
     ]
     users = profiles.withColumn("point", F.array(*standardized))
-    features = array_to_vector(F.col("point"))
     # Most users have one or two reviews and share their point with many others.
-    points = materialize(users.groupBy("point").count()).withColumn("features", features)
-    assigned = _best_clustering(points, segments).transform(users.withColumn("features", features))
+    points, found = materialize_measured(users.groupBy("point").count(), points=F.count("*"))
+    if found["points"] < 2:
+        return profiles.withColumn("segment", F.lit(0))
+
+    features = array_to_vector(F.col("point"))
+    model = _best_clustering(points.withColumn("features", features), segments)
+    assigned = model.transform(users.withColumn("features", features))
     return assigned.select(*profiles.columns, F.col("prediction").alias("segment"))
 
 

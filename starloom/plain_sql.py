@@ -12,9 +12,10 @@ _SHARED = _PACKAGE / "warehouse" / "shared_relations.sql"
 
 def plain_sql() -> dict[str, str]:
     """A self-contained statement for each job that has one, by the job's name."""
-    shared = _SHARED.read_text(encoding="utf-8")
-    return {
-        file.stem: f"{shared}SELECT * FROM (\n{file.read_text(encoding='utf-8')})"
-        for file in sorted(_PACKAGE.rglob("*.sql"))
-        if file != _SHARED
-    }
+    files = [file for file in sorted(_PACKAGE.rglob("*.sql")) if file != _SHARED]
+    return {file.stem: with_shared_relations(file.read_text(encoding="utf-8")) for file in files}
+
+
+def with_shared_relations(query: str) -> str:
+    """Put the definitions of the shared relations before a query."""
+    return f"{_SHARED.read_text(encoding='utf-8')}SELECT * FROM (\n{query})"

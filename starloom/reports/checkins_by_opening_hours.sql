@@ -10,7 +10,7 @@ weekdays AS (
 spans AS (
     SELECT business_id, weekday, n[1] * 60 + n[2] AS opens, n[3] * 60 + n[4] AS closes
     FROM (SELECT *, try_cast(regexp_split_to_array(span, '[:-]') AS INT[]) AS n FROM weekdays)
-    WHERE span ~ '\d\d?:\d\d?-\d\d?:\d\d?'
+    WHERE regexp_full_match(span, '\d\d?:\d\d?-\d\d?:\d\d?')
         AND greatest(n[1], n[3]) <= 23 AND greatest(n[2], n[4]) <= 59
 ),
 judged AS (

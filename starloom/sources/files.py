@@ -10,14 +10,19 @@ from starloom.spec import STRING
 
 # RFC 4180 with a header. No real field equals the null marker, so a bare empty field is read as
 # null and a quoted one as the empty string.
-CSV_READ_OPTIONS = {
+_CSV_READ_OPTIONS = {
     "header": "true",
     "escape": '"',
     "multiLine": "true",
     "nullValue": "\uffff",
     "enforceSchema": "false",
 }
+
+# Spark's default format drops the microseconds.
+_TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_JSON_WRITE_OPTIONS = {**_TIME_FORMAT, "ignoreNullFields": "false"}
 _CSV_WRITE_OPTIONS = {
+    **_TIME_FORMAT,
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -53,7 +58,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
     All files must have the same header. Pass ``multiLine="false"`` if no field holds a line
     break, so that large files are split between tasks.
     """
-    options = CSV_READ_OPTIONS | options
+    options = _CSV_READ_OPTIONS | options
     header = spark.read.options(**options).csv(path).columns or schema.names
     missing = [name for name in schema.names if name not in header]
     if missing:
@@ -65,7 +70,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: str)
 
 def sink_json(rows: DataFrame, path: str) -> None:
     """Write a folder of JSON Lines files in which null fields are spelled out."""
-    rows.write.json(path, ignoreNullFields=False)
+    rows.write.options(**_JSON_WRITE_OPTIONS).json(path)
 
 
 def sink_csv(rows: DataFrame, path: str) -> None:

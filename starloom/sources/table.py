@@ -142,7 +142,12 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, whose keys must be new, and leave the stored ones as they are."""
-        manifest, staged = self.manifest(), self.stage(rows)
+        manifest = self.manifest()
+        if manifest.patches:
+            # A key that a patch has deleted can only come back in a later patch.
+            self.merge(rows, batch)
+            return
+        staged = self.stage(rows)
         if staged.loaded_count:
             manifest.base |= staged.loaded
         self._commit(manifest, staged, batch)

@@ -58,8 +58,10 @@ business_records AS (
     FROM business_feed JOIN (
         SELECT line_id,
             map(list(path), list(if(kind = 'VARCHAR', value, NULL))) AS texts,
-            map(list(path), list(if(kind LIKE '%INT', try_cast(value AS BIGINT), NULL))) AS integers,
-            map(list(path), list(if(kind ~ '.*INT|DOUBLE', value::DOUBLE, NULL))) AS numbers
+            map(list(path), list(if(kind LIKE '%INT', try_cast(value AS BIGINT), NULL)))
+                AS integers,
+            map(list(path), list(if(kind LIKE '%INT' OR kind = 'DOUBLE', value::DOUBLE, NULL)))
+                AS numbers
         FROM business_fields
         GROUP BY line_id) USING (line_id)
     WHERE texts['business_id'] IS NOT NULL
@@ -93,9 +95,9 @@ converted AS (
     SELECT * EXCLUDE (date, compliment_count),
         trim(date, ' ') AS date_text,
         trim(compliment_count, ' ') AS count_text,
-        CASE WHEN date_text ~ '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?'
+        CASE WHEN regexp_full_match(date_text, '\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?')
             AND date_text NOT LIKE '0000%' THEN try_cast(date_text AS TIMESTAMP) END AS date,
-        CASE WHEN count_text ~ '[+-]?\d+(\.\d+)?'
+        CASE WHEN regexp_full_match(count_text, '[+-]?\d+(\.\d+)?')
             THEN try_cast(split_part(count_text, '.', 1) AS INT) END AS compliment_count
     FROM text_values
 ),

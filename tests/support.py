@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from starloom.plain_sql import plain_sql
+from starloom.plain_sql import plain_sql, with_shared_relations
 from starloom.sources.schemas import SCHEMAS
 
 Records = Sequence[Mapping[str, Any]]
@@ -57,6 +57,11 @@ def run_sql(folder: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql).arrow())
 
 
+def run_shared_sql(folder: str, query: str) -> pa.Table:
+    """Run a query that uses the shared relations of the jobs' plain SQL."""
+    return run_sql(folder, with_shared_relations(query))
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     if isinstance(result, DataFrame):
