@@ -1,20 +1,33 @@
-"""Rating a review from its text, to fill in missing stars and to spot stars that contradict it."""
+"""Rating a review from its text, to fill in missing stars and to spot stars that contradict it.
 
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+The model is naive Bayes over the distinct words of a text. Training is a single count, and the
+model is a table of words that is joined like any other, so its size need not be bounded.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import or_zero
 from starloom.functions.text import letter_runs
-from starloom.runtime import spread
+from starloom.operators.joins import lookup
+from starloom.runtime import materialize_measured, spread
 from starloom.sources.raw import RawTables, SourcesLike
 
-MIN_STARS, NEUTRAL_STARS, MAX_STARS = 1.0, 3.0, 5.0
+STARS = range(1, 6)
+
+# Every word is given this many imaginary uses that say nothing, which quiets rare words.
+_NEUTRAL_USES = 50
 
-# Words are hashed, so the size of the model does not depend on the vocabulary.
-_FEATURES = 1 << 16
-_RIDGE_PENALTY = 0.5
-_ITERATIONS = 10
+# Words are not independent, so their evidence is taken at a discount.
+_EVIDENCE_DISCOUNT = 0.7
+
+# Evidence is summed in integer units, so that the order of the words cannot change the sum.
+_UNITS_PER_NAT = 10**6
+
+# Every text has this word once. Its counts are thus the numbers of training reviews.
+_ANY_TEXT = ""
 
 
 def predict_review_stars(
@@ -22,23 +35,50 @@ def predict_review_stars(
 ) -> DataFrame:
     """Learn from the rated reviews before a year, and predict stars for all others with a text.
 
-    The model is a ridge regression on the word counts of a text, scaled to unit length.
+    The prediction is the expected rating given the words; without any training review it is 3.
     """
     reviews = RawTables(spark, sources).reviews.where(F.col("text").isNotNull())
-    is_example = (F.year("date") < train_before) & F.col("stars").between(MIN_STARS, MAX_STARS)
-    examples, others = reviews.where(is_example), reviews.where(~is_example.eqNullSafe(True))
-    if examples.isEmpty():
-        return others.select("review_id", "stars", F.lit(NEUTRAL_STARS).alias("predicted_stars"))
+    is_example = (F.year("date") < train_before) & F.col("stars").isin(*STARS)
+    evidence, prior = _learn(_words(reviews.where(is_example)))
+
+    words = _words(reviews.where(~is_example.eqNullSafe(True)))
+    scale = _EVIDENCE_DISCOUNT / _UNITS_PER_NAT
+    log_odds = [prior[n] + scale * or_zero(F.sum(f"for_{n}")) for n in STARS]
+    return (
+        lookup(words, evidence, ["word"], "left")
+        .groupBy("review_id", "stars")
+        .agg(F.array(*log_odds).alias("log_odds"))
+        .select("review_id", "stars", _expected_stars(F.col("log_odds")).alias("predicted_stars"))
+    )
+
+
+def _words(reviews: DataFrame) -> DataFrame:
+    words = F.array_append(F.array_distinct(letter_runs(F.col("text"))), _ANY_TEXT)
+    return spread(reviews, "review_id").select("review_id", "stars", F.explode(words).alias("word"))
 
-    regression = LinearRegression(
-        labelCol="stars", regParam=_RIDGE_PENALTY, maxIter=_ITERATIONS, solver="l-bfgs"
+
+def _learn(words: DataFrame) -> tuple[DataFrame, dict[int, float]]:
+    """Each word's log-likelihood ratio for each rating, and the logarithm of each rating's count."""
+    is_word = F.col("word") != _ANY_TEXT
+    uses = {n: F.col(f"uses_{n}") for n in STARS}
+    counts, totals = materialize_measured(
+        words.groupBy("word").agg(
+            *[F.count_if(F.col("stars") == n).alias(f"uses_{n}") for n in STARS]
+        ),
+        **{f"words_{n}": or_zero(F.sum(F.when(is_word, uses[n]))) + 1 for n in STARS},
+        **{f"texts_{n}": or_zero(F.sum(F.when(~is_word, uses[n]))) + 1 for n in STARS},
     )
-    predictions = regression.fit(_with_features(examples)).transform(_with_features(others))
-    in_range = F.least(F.greatest("prediction", F.lit(MIN_STARS)), F.lit(MAX_STARS))
-    return predictions.select("review_id", "stars", in_range.alias("predicted_stars"))
+    all_words = sum(totals[f"words_{n}"] for n in STARS)
+
+    def evidence_for(n: int) -> Column:
+        share = totals[f"words_{n}"] / all_words
+        ratio = (uses[n] / share + _NEUTRAL_USES) / (sum(uses.values()) + _NEUTRAL_USES)
+        return (F.log(ratio) * _UNITS_PER_NAT).cast("long").alias(f"for_{n}")
+
+    evidence = counts.where(is_word).select("word", *map(evidence_for, STARS))
+    return evidence, {n: math.log(totals[f"texts_{n}"]) for n in STARS}
 
 
-def _with_features(reviews: DataFrame) -> DataFrame:
-    words = spread(reviews, "review_id").withColumn("words", letter_runs(F.col("text")))
-    counts = HashingTF(numFeatures=_FEATURES, inputCol="words", outputCol="counts").transform(words)
-    return Normalizer(inputCol="counts", outputCol="features").transform(counts)
+def _expected_stars(log_odds: Column) -> Column:
+    odds = {n: F.exp(log_odds[index] - F.array_max(log_odds)) for index, n in enumerate(STARS)}
+    return F.round(sum(n * odds[n] for n in STARS) / sum(odds.values()), 6)

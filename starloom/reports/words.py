@@ -13,10 +13,9 @@ from starloom.runtime import materialize
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.warehouse.business_facts import (
     BUSINESS_YEAR,
-    EMPTY_WORD,
     TOP_WORDS,
+    business_year_words,
     dated_reviews,
-    ranked_words,
 )
 from starloom.warehouse.dimensions import PLACE, located_businesses
 
@@ -30,13 +29,10 @@ def ranked_business_words(
     """List the top words behind the business facts with counts, by business, rank and year."""
     raw = RawTables(spark, sources)
     return (
-        dated_reviews(raw.reviews)
-        .select(*BUSINESS_YEAR)
-        .distinct()
-        .join(ranked_words(raw.reviews, raw.keywords, k), BUSINESS_YEAR, "left")
+        business_year_words(raw.landed("raw_reviews", "text"), raw.landed("raw_keywords"), k)
         .join(located_businesses(raw.business), "business_id")
-        .fillna({"word_rank": 1, "word": EMPTY_WORD, "word_count": 1})
-        .select(*BUSINESS_YEAR, "word_rank", "word", "word_count")
+        .select(*BUSINESS_YEAR, F.posexplode("top_words").alias("index", "entry"))
+        .select(*BUSINESS_YEAR, (F.col("index") + 1).alias("word_rank"), "entry.*")
         .orderBy("business_id", "word_rank", "year")
     )
 
