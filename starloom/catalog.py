@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 
 from starloom.incremental import businesses as business_changes
 from starloom.incremental import facts as fact_changes
+from starloom.incremental import history
 from starloom.incremental import reviews as review_changes
 from starloom.incremental import tips as tip_changes
 from starloom.keyphrases import jobs as keyphrases
 from starloom.models import forecast, ratings, recommendations, segments, stars, topics
-from starloom.plans import build, database, feeds, loads
-from starloom.quality import keys, losses
+from starloom.plans import build, categories, database, feeds, loads
+from starloom.quality import coverage, keys, losses, places
 from starloom.reports import businesses, checkins, locations, neighbors, texts, users, words
 from starloom.streaming import activity as activity_streams
 from starloom.streaming import reviews as review_streams
@@ -34,6 +35,7 @@ _ALL: tuple[Job, ...] = (
     loads.business_year_phrases,
     loads.load_business_facts,
     loads.load_user_facts,
+    categories.load_business_categories,
     feeds.parse_business_json,
     feeds.parse_tip_csv,
     database.publish_warehouse_to_database,
@@ -47,7 +49,8 @@ _ALL: tuple[Job, ...] = (
     keyphrases.business_facts_from_text,
     business_changes.upsert_business_dim,
     business_changes.extend_geolocation_dim,
-    business_changes.business_dim_history,
+    history.business_dim_history,
+    history.ratings_by_business_version,
     review_changes.upsert_reviews,
     tip_changes.append_new_tips,
     fact_changes.refresh_business_facts,
@@ -63,6 +66,10 @@ _ALL: tuple[Job, ...] = (
     losses.unconvertible_values,
     losses.tip_drop_reasons,
     losses.reconcile_fact_totals,
+    coverage.profile_source_columns,
+    coverage.keyphrase_coverage,
+    places.city_spelling_variants,
+    places.misplaced_businesses,
     businesses.business_rating_trend,
     businesses.category_year_ratings,
     businesses.business_scorecard,

@@ -19,6 +19,10 @@ from starloom.streaming.runner import Inbox
 
 _PREVIEW_ROWS = 10
 
+# Used unless the cluster says otherwise. With several open files, a task writes the accepted and
+# the quarantined rows of a table without sorting them first.
+DEFAULT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and write its result to ``--output`` or show its first rows."""
@@ -27,6 +31,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starloom").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"starloom {name}").getOrCreate()
+    for setting, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
     result = JOBS[name](spark, **arguments)
     if output:
         result.write.parquet(output)
@@ -83,8 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="Run a warehouse job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
         command.add_argument("--output", metavar="FOLDER", help="write the result here as Parquet")

@@ -1,10 +1 @@
-WITH opening AS (
-    SELECT *, to_json([name, address, city, state, is_open::VARCHAR]) AS tracked
-    FROM (FROM businesses UNION ALL BY NAME FROM business_records)
-    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (
-        PARTITION BY business_id ORDER BY received_at NULLS FIRST, line_id)
-)
-SELECT business_id, (row_number() OVER timeline)::INT AS version, name, address, city, state,
-    is_open, received_at AS valid_from, lead(received_at) OVER timeline AS valid_to
-FROM opening
-WINDOW timeline AS (PARTITION BY business_id ORDER BY received_at NULLS FIRST, line_id)
+SELECT * FROM business_versions

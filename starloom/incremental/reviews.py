@@ -22,7 +22,7 @@ def upsert_reviews(
     if not table.exists():
         table.replace(raw.reviews.select(*REVIEWS.columns))
     for changes in _in_order_of_arrival(raw.landed("review_feed"), batches):
-        winners = winning_changes(table.read(), changes, "review_id", REVIEW_VERSION)
+        winners = winning_changes(table, changes, "review_id", REVIEW_VERSION)
         table.merge(winners.select(*table.spec.columns))
     return table.read().drop("changed_at")
 

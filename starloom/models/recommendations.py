@@ -1,7 +1,7 @@
 """Recommendations from what is popular lately in the cities where a user writes reviews.
 
 A business scores the user's ties to an area times its own share of that area's recent reviewers.
-The areas of a user are their main cities and, more weakly, the whole site.
+The areas of a user are the cities of the businesses that they reviewed, and the whole site.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +14,6 @@ from starloom.runtime import materialize
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.warehouse.dimensions import PLACE, distinct_businesses
 
-_MAIN_CITIES = 3
 _HALF_LIFE_YEARS = 2
 
 # The whole site as an area, and a user's ties to it, counted in businesses reviewed in a city.
@@ -33,27 +32,8 @@ def recommend_businesses(
     only businesses with such a review are recommended.
     """
     visits = materialize(_visits(RawTables(spark, sources), train_before))
-    pages, areas = _charts(visits)
-    ties = _ties(visits)
-
-    # Whatever a user has seen, k unseen businesses are among the first k + seen of a chart.
-    first, last, page = F.col("first"), F.col("last"), F.col("page")
-    readings = materialize(
-        lookup(ties, areas, ["area"]).withColumn("last", F.least(last, first + k + F.col("seen") - 1))
-    ).withColumn("page", F.explode(F.sequence(_page_of(first), _page_of(last))))
-    skipped = F.greatest(first - page * _PAGE_SIZE, F.lit(0))
-    wanted = F.least(last + 1 - page * _PAGE_SIZE, F.lit(_PAGE_SIZE)) - skipped
-    offers = (
-        lookup(readings, pages, ["page"])
-        .select("*", F.inline(F.slice("entries", (skipped + 1).cast("int"), wanted.cast("int"))))
-        .select(
-            "user_id",
-            "business_id",
-            (F.col("ties") * F.col("popularity") / F.col("area_popularity")).alias("score"),
-        )
-    )
     unseen = (
-        union_all([offers, visits.select("user_id", "business_id")])
+        union_all([_offers(visits, k), visits.select("user_id", "business_id")])
         .groupBy("user_id", "business_id")
         .agg(F.max("score").alias("score"), F.every(F.col("score").isNotNull()).alias("is_unseen"))
         .where("is_unseen")
@@ -62,8 +42,31 @@ def recommend_businesses(
     return best.select("user_id", "position", "business_id")
 
 
+def _offers(visits: DataFrame, k: int) -> DataFrame:
+    """Scored businesses for each user, among which are sure to be their ``k`` best unseen ones.
+
+    Each user reads ``k`` lines of an area's chart, and one more for each business seen there.
+    """
+    pages, areas = _charts(visits)
+    first, last, page = F.col("first"), F.col("last"), F.col("page")
+    readings = materialize(
+        lookup(_ties(visits), areas, ["area"], skewed_like=_also_everywhere(visits))
+        .withColumn("last", F.least(last, first + k + F.col("seen") - 1))
+        .withColumn("page", F.explode(F.sequence(_page_of(first), _page_of(last))))
+        .drop("area", "seen")
+    )
+    skipped = F.greatest(first - page * _PAGE_SIZE, F.lit(0)).cast("int")
+    wanted = F.least(last + 1 - page * _PAGE_SIZE, F.lit(_PAGE_SIZE)).cast("int") - skipped
+    score = F.col("popularity") / F.col("area_popularity") * F.col("ties")
+    return (
+        lookup(readings, pages, ["page"])
+        .select("*", F.inline(F.slice("entries", skipped + 1, wanted)))
+        .select("user_id", "business_id", score.alias("score"))
+    )
+
+
 def _visits(raw: RawTables, train_before: int) -> DataFrame:
-    """One row for each user and business that they reviewed, with its area and an integer weight."""
+    """One row for each user and business that they reviewed, with its area and a weight."""
     age = train_before - 1 - F.max(F.year("date"))
     weight = F.floor(1000 * F.pow(F.lit(0.5), age / _HALF_LIFE_YEARS)) + 1
     reviews = raw.reviews.where(F.year("date") < train_before)
@@ -77,11 +80,10 @@ def _visits(raw: RawTables, train_before: int) -> DataFrame:
 
 def _charts(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The open businesses by area and popularity, in pages, and where each area's chart lies."""
-    entries = (
+    entries = _also_everywhere(
         visits.where(F.col("is_open") == 1)
         .groupBy("business_id", "area")
         .agg(F.sum("weight").alias("popularity"))
-        .withColumn("area", F.explode(F.array("area", F.lit(_EVERYWHERE))))
     )
     lines = number_rows(entries, ["area", F.desc("popularity"), "business_id"], "line", start=0)
     pages = lines.groupBy(_page_of(F.col("line")).alias("page")).agg(
@@ -96,13 +98,14 @@ def _charts(visits: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _ties(visits: DataFrame) -> DataFrame:
-    """Each user's areas, with their ``ties`` to them and the businesses ``seen`` there."""
-    by_city = visits.groupBy("user_id", "area").agg(F.count("*").alias("seen"))
-    cities = top_k_per_group(by_city, ["user_id"], [F.desc("seen"), "area"], _MAIN_CITIES)
-    overall = visits.groupBy("user_id").agg(F.count("*").alias("seen"))
-    return cities.select("user_id", "area", "seen", F.col("seen").alias("ties")).union(
-        overall.select("user_id", F.lit(_EVERYWHERE), "seen", F.lit(_TIES_TO_EVERYWHERE))
-    )
+    """Each user's areas, with the businesses ``seen`` there and their ``ties`` to them."""
+    ties = F.when(F.col("area") == _EVERYWHERE, _TIES_TO_EVERYWHERE).otherwise(F.col("seen"))
+    seen = _also_everywhere(visits).groupBy("user_id", "area").agg(F.count("*").alias("seen"))
+    return seen.withColumn("ties", ties)
+
+
+def _also_everywhere(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("area", F.explode(F.array("area", F.lit(_EVERYWHERE))))
 
 
 def _page_of(line: Column) -> Column:

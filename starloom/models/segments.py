@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import reaction_total
-from starloom.runtime import map_concurrently, materialize, materialize_measured
+from starloom.runtime import map_concurrently, materialize_measured
 from starloom.sources.raw import RawTables, SourcesLike
 
 _SEEDS = (1, 2, 3)

@@ -9,13 +9,14 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import or_zero
+from starloom.functions.measures import or_zero, sums
 from starloom.functions.text import letter_runs
 from starloom.operators.joins import lookup
 from starloom.runtime import materialize_measured, spread
 from starloom.sources.raw import RawTables, SourcesLike
 
 STARS = range(1, 6)
+NEUTRAL_STARS = 3.0
 
 # Every word is given this many imaginary uses that say nothing, which quiets rare words.
 _NEUTRAL_USES = 50
@@ -40,15 +41,17 @@ def predict_review_stars(
     reviews = RawTables(spark, sources).reviews.where(F.col("text").isNotNull())
     is_example = (F.year("date") < train_before) & F.col("stars").isin(*STARS)
     evidence, prior = _learn(_words(reviews.where(is_example)))
+    others = reviews.where(~is_example.eqNullSafe(True))
+    if not prior:
+        return others.select("review_id", "stars", F.lit(NEUTRAL_STARS).alias("predicted_stars"))
 
-    words = _words(reviews.where(~is_example.eqNullSafe(True)))
     scale = _EVIDENCE_DISCOUNT / _UNITS_PER_NAT
-    log_odds = [prior[n] + scale * or_zero(F.sum(f"for_{n}")) for n in STARS]
+    log_odds = {n: prior[n] + scale * or_zero(f"for_{n}") for n in prior}
     return (
-        lookup(words, evidence, ["word"], "left")
+        lookup(_words(others), evidence, ["word"], "left")
         .groupBy("review_id", "stars")
-        .agg(F.array(*log_odds).alias("log_odds"))
-        .select("review_id", "stars", _expected_stars(F.col("log_odds")).alias("predicted_stars"))
+        .agg(*sums(*[f"for_{n}" for n in prior]))
+        .select("review_id", "stars", _expected_stars(log_odds).alias("predicted_stars"))
     )
 
 
@@ -58,7 +61,7 @@ def _words(reviews: DataFrame) -> DataFrame:
 
 
 def _learn(words: DataFrame) -> tuple[DataFrame, dict[int, float]]:
-    """Each word's log-likelihood ratio for each rating, and the logarithm of each rating's count."""
+    """Each word's log-likelihood ratios, and the log count of each rating that occurs."""
     is_word = F.col("word") != _ANY_TEXT
     uses = {n: F.col(f"uses_{n}") for n in STARS}
     counts, totals = materialize_measured(
@@ -66,7 +69,7 @@ def _learn(words: DataFrame) -> tuple[DataFrame, dict[int, float]]:
             *[F.count_if(F.col("stars") == n).alias(f"uses_{n}") for n in STARS]
         ),
         **{f"words_{n}": or_zero(F.sum(F.when(is_word, uses[n]))) + 1 for n in STARS},
-        **{f"texts_{n}": or_zero(F.sum(F.when(~is_word, uses[n]))) + 1 for n in STARS},
+        **{f"texts_{n}": F.sum(F.when(~is_word, uses[n])) for n in STARS},
     )
     all_words = sum(totals[f"words_{n}"] for n in STARS)
 
@@ -76,9 +79,10 @@ def _learn(words: DataFrame) -> tuple[DataFrame, dict[int, float]]:
         return (F.log(ratio) * _UNITS_PER_NAT).cast("long").alias(f"for_{n}")
 
     evidence = counts.where(is_word).select("word", *map(evidence_for, STARS))
-    return evidence, {n: math.log(totals[f"texts_{n}"]) for n in STARS}
+    return evidence, {n: math.log(totals[f"texts_{n}"]) for n in STARS if totals[f"texts_{n}"]}
 
 
-def _expected_stars(log_odds: Column) -> Column:
-    odds = {n: F.exp(log_odds[index] - F.array_max(log_odds)) for index, n in enumerate(STARS)}
-    return F.round(sum(n * odds[n] for n in STARS) / sum(odds.values()), 6)
+def _expected_stars(log_odds: dict[int, Column]) -> Column:
+    best = F.array_max(F.array(*log_odds.values()))
+    odds = {n: F.exp(value - best) for n, value in log_odds.items()}
+    return F.round(sum(n * odds[n] for n in odds) / sum(odds.values()), 6)

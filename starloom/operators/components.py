@@ -12,7 +12,7 @@ from starloom.runtime import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each node that an ``(a, b)`` edge links to another, a node that names its ``component``."""
+    """Each ``node`` that an ``(a, b)`` edge links to another and the name of its ``component``."""
     steps: list[DataFrame] = []
     while True:
         edges, found = materialize_measured(_both_ways(edges), edges=F.count("*"))

@@ -35,6 +35,13 @@ def lookup(
     return salted_join(rows, dimension, keys, hot, how)
 
 
+def narrow(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    """The rows that agree with a row of ``matching`` in all its columns; no key may be hot."""
+    if matching is None:
+        return rows
+    return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the keys that would overfill a task; there are at most ``_MAX_SALTS`` of them.
 

@@ -86,9 +86,9 @@ def _cubes(points: DataFrame, side: float) -> DataFrame:
 def _nearby_pairs(cubes: DataFrame) -> DataFrame:
     """Pair the cubes through blocks of 4 x 4 x 4, of which eight cover the reach of any cube."""
     width, cube, whole = 2 * _REACH_IN_CUBES, F.col("cube"), F.struct(*cubes.columns)
-    blocks_in_reach = F.explode(cubes_around(cube, _REACH_IN_CUBES, width))
-    first = cubes.select(blocks_in_reach.alias("block"), cube.alias("a"), whole.alias("first"))
-    second = cubes.select(cube_of(cube, width).alias("block"), cube.alias("b"), whole.alias("second"))
+    own_block, blocks_in_reach = cube_of(cube, width), cubes_around(cube, _REACH_IN_CUBES, width)
+    first = cubes.select(F.explode(blocks_in_reach), cube, whole).toDF("block", "a", "first")
+    second = cubes.select(own_block, cube, whole).toDF("block", "b", "second")
     return first.join(second, "block").where(F.col("a") < F.col("b"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.runtime import materialize
+from starloom.runtime import materialize_measured
 
 Order = Sequence[Column | str]
 
@@ -45,14 +45,15 @@ def number_rows(rows: DataFrame, order_by: Order, name: str, start: int = 1) ->
     Each range of a distributed sort numbers its own rows and is then shifted by the sizes of the
     ranges before it. Only those sizes, one for each partition, leave the executors.
     """
-    ranges = materialize(
+    ranges, seen = materialize_measured(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .withColumn("_range", F.spark_partition_id())
-        .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK))
+        .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_MASK)),
+        last=F.max("_range"),
     )
-    size_of = dict(ranges.groupBy("_range").count().collect())
-    sizes = [size_of.get(index, 0) for index in range(max(size_of, default=0))]
+    size_of = dict(ranges.groupBy("_range").count().collect()) if seen["last"] else {}
+    sizes = [size_of.get(index, 0) for index in range(seen["last"] or 0)]
     firsts = ",".join(f"{first}L" for first in accumulate(sizes, initial=start))
     return ranges.withColumn(name, F.col(name) + F.expr(f"array({firsts})[_range]")).drop("_range")
 

@@ -7,23 +7,18 @@ most one row for each business and calendar period.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import mean_stars, or_zero, rating_sums, sums
+from starloom.functions.measures import mean_stars, or_zero, sums
 from starloom.functions.text import category_labels
 from starloom.operators.combine import add_up
 from starloom.sources.raw import RawTables, SourcesLike
-from starloom.warehouse.business_facts import BUSINESS_YEAR, dated_reviews
 from starloom.warehouse.checkins import count_checkins
 from starloom.warehouse.dimensions import distinct_businesses
+from starloom.warehouse.reviews import BUSINESS_YEAR, yearly_rating_sums
 from starloom.warehouse.tips import has_author, typed_tips
 
 STAR_LEVELS = range(1, 6)
 
 
-def yearly_rating_sums(reviews: DataFrame) -> DataFrame:
-    """The additive rating measures of each business and year with a dated review."""
-    return dated_reviews(reviews).groupBy(*BUSINESS_YEAR).agg(*rating_sums())
-
-
 def business_rating_trend(spark: SparkSession, sources: SourcesLike) -> DataFrame:
     """Follow each business's yearly rating, next to that of the year before and of all so far."""
     raw = RawTables(spark, sources)

@@ -35,7 +35,7 @@ def checkin_weekday_hour_profile(spark: SparkSession, sources: SourcesLike) -> D
 
 
 def rolling_checkins(spark: SparkSession, sources: SourcesLike) -> DataFrame:
-    """Give each day with check-ins the totals of the last 7 and 28 days, and its run of such days."""
+    """Give each day with check-ins the totals of the last 7 and 28 days, and its streak."""
     days = _daily_counts(RawTables(spark, sources).checkins)
     day, timeline = F.col("day"), Window.partitionBy("business_id").orderBy("day")
 

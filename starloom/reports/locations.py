@@ -7,11 +7,10 @@ from starloom.functions.measures import mean_stars, sums
 from starloom.operators.combine import add_up
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_k_per_group
-from starloom.reports.businesses import yearly_rating_sums
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.spec import BINARY, INT, LONG, STRING, TableSpec, record
-from starloom.warehouse.business_facts import dated_reviews
 from starloom.warehouse.dimensions import PLACE, located_businesses
+from starloom.warehouse.reviews import dated_reviews, yearly_rating_sums
 from starloom.warehouse.store import Warehouse
 
 CITY_YEAR = ["state", "city", "year"]

@@ -22,7 +22,7 @@ def preview_first_reviews(spark: SparkSession, sources: SourcesLike, n: int = 10
 
 
 def approx_review_length_quantiles(spark: SparkSession, sources: SourcesLike) -> DataFrame:
-    """Give percentiles of review length in words, and the number of short reviews, by year and stars.
+    """Give percentiles of review length, and the number of short reviews, by year and stars.
 
     Lengths take few distinct values, so their histogram is as small as a sketch and has no error.
     """

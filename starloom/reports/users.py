@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import or_zero, reaction_total, sums
 from starloom.operators.ranking import top_k_per_group
 from starloom.sources.raw import RawTables, SourcesLike
-from starloom.warehouse.business_facts import dated_reviews
+from starloom.warehouse.reviews import USER_YEAR, dated_reviews
 from starloom.warehouse.tips import kept_tips
-from starloom.warehouse.user_facts import USER_YEAR, user_facts
+from starloom.warehouse.user_facts import user_facts
 
 
 def user_facts_all_years(spark: SparkSession, sources: SourcesLike) -> DataFrame:

@@ -11,13 +11,9 @@ from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_k_per_group
 from starloom.runtime import materialize
 from starloom.sources.raw import RawTables, SourcesLike
-from starloom.warehouse.business_facts import (
-    BUSINESS_YEAR,
-    TOP_WORDS,
-    business_year_words,
-    dated_reviews,
-)
+from starloom.warehouse.business_facts import TOP_WORDS, business_year_words
 from starloom.warehouse.dimensions import PLACE, located_businesses
+from starloom.warehouse.reviews import BUSINESS_YEAR, dated_reviews
 
 # No real word is empty, so this one can count the reviews that have any word at all.
 _ANY_WORD = ""

@@ -20,7 +20,7 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Below this input size a shuffle takes longer than the work that it would spread.
-_WORTH_SPREADING_BYTES = 1 << 20
+_WORTH_SPREADING_BYTES = 512 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:

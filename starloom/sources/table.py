@@ -7,6 +7,7 @@ manifest lists that folder. Files are never changed or removed. A table has one
 
 import logging
 import uuid
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom.operators.combine import union_all
+from starloom.operators.joins import narrow
 from starloom.operators.ranking import latest_per_key
 from starloom.runtime import hadoop_path, small_frame
 from starloom.sources.journal import Journal
@@ -95,21 +97,25 @@ class StoredTable:
         """Whether that batch, or a later one of its writer, has been committed."""
         return self.manifest().batches.get(batch.writer, -1) >= batch.number
 
-    def read(self) -> DataFrame:
-        """The current rows; the frame is not affected by later changes."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; the frame is not affected by later changes.
+
+        ``matching`` holds distinct values of key columns and narrows the rows to those. That
+        happens at the scans, so a few keys are found without shuffling the table.
+        """
         manifest = self.manifest()
-        base = self._scan(list(manifest.base), self.spec.schema)
+        base = narrow(self._scan(manifest.base, self.spec.schema), matching)
         if not manifest.patches:
             return base
         key = manifest.definition["primary_key"]
-        patched = self._scan(list(manifest.patches), self.spec.schema)
-        current = self._latest_patches(manifest).where(~F.col(DELETED)).drop(DELETED)
+        patched = narrow(self._scan(manifest.patches, self.spec.schema), matching)
+        current = self._latest_patches(manifest, matching).where(~F.col(DELETED)).drop(DELETED)
         return current.unionByName(base.join(patched, key, "left_anti"))
 
     def rejected(self, schema: StructType | None = None) -> DataFrame:
         """The quarantined rows with their reason, in the table's columns or the given ones."""
         fields = [*(schema or self.spec.schema), StructField(REJECT_REASON, STRING)]
-        return self._scan(list(self.manifest().rejected), StructType(fields))
+        return self._scan(self.manifest().rejected, StructType(fields))
 
     def offered(self) -> DataFrame:
         """The current and the quarantined rows together."""
@@ -202,15 +208,18 @@ class StoredTable:
         manifest.patches = staged.loaded
         self._commit(manifest, staged)
 
-    def _latest_patches(self, manifest: Manifest) -> DataFrame:
+    def _latest_patches(self, manifest: Manifest, matching: DataFrame | None = None) -> DataFrame:
         schema = StructType([*self.spec.schema, StructField(DELETED, BOOLEAN)])
-        patches = [self._scan([folder], schema) for folder in manifest.patches]
-        if len(patches) == 1:
-            return patches[0]
-        rows = union_all(patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
-        return latest_per_key(rows, manifest.definition["primary_key"], ["_patch"]).drop("_patch")
+        numbered = union_all(
+            self._scan([folder], schema).withColumn("_patch", F.lit(number))
+            for number, folder in enumerate(manifest.patches)
+        )
+        rows = narrow(numbered, matching)
+        if len(manifest.patches) > 1:
+            rows = latest_per_key(rows, manifest.definition["primary_key"], ["_patch"])
+        return rows.drop("_patch")
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.conversions import day_start
-from starloom.incremental.changes import bad_lines, good_lines
 from starloom.operators.combine import union_all
 from starloom.runtime import cached
-from starloom.sources.feeds import parse_tip_lines
+from starloom.sources.feeds import bad_lines, good_lines, parse_tip_lines
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.sources.schemas import FEED_LINES, RAW_CHECKINS
 from starloom.sources.table import Batch

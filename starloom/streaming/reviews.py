@@ -14,7 +14,6 @@ from starloom.incremental.changes import ReviewLedger, before_and_after
 from starloom.keyphrases.extractor import KeyphraseExtractor
 from starloom.keyphrases.jobs import KEYWORD_LISTS
 from starloom.operators.combine import union_all
-from starloom.reports.businesses import yearly_rating_sums
 from starloom.runtime import cached
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.sources.schemas import RAW_REVIEWS, REVIEW_FEED
@@ -27,9 +26,8 @@ from starloom.streaming.runner import (
     run_stream,
     store_updates,
 )
-from starloom.warehouse.business_facts import BUSINESS_YEAR, dated_reviews
+from starloom.warehouse.reviews import BUSINESS_YEAR, USER_YEAR, dated_reviews, yearly_rating_sums
 from starloom.warehouse.store import Warehouse
-from starloom.warehouse.user_facts import USER_YEAR
 
 BUSINESS_YEAR_RATINGS = TableSpec(
     "business_year_ratings",
@@ -123,7 +121,7 @@ def stream_user_year_reviews(
             or_zero(F.sum("reactions")).alias("reactions_count"),
         )
     )
-    store_updates(years, inbox, table, lambda rows: rows.join(raw.users, "user_id", "left_semi"))
+    store_updates(years, inbox, table, matching=raw.users.select("user_id"))
     return table.read()
 
 
@@ -148,7 +146,7 @@ def stream_low_rating_bursts(
     )
     withdrawn = (2 * F.col("low_count") < F.col("review_count")).alias(DELETED)
     flags = periods.select(*key, "review_count", "low_count", withdrawn)
-    store_updates(flags, inbox, table, lambda rows: rows)
+    store_updates(flags, inbox, table)
     return table.read()
 
 

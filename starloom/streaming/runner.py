@@ -1,8 +1,8 @@
 """What the streaming jobs share: the folder that they watch and exactly-once table updates.
 
 Spark replays the last batch after a stop. A table commits the number of a batch together with its
-rows, so a replay is recognized and skipped. No job sets a watermark, because rows must count however
-late they come.
+rows, so a replay is recognized and skipped. No job sets a watermark, because rows must count
+however late they come.
 """
 
 from collections.abc import Callable, Mapping
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.combine import add_up
 from starloom.operators.integrity import conform_schema
+from starloom.operators.joins import narrow
 from starloom.runtime import cached, session_settings
 from starloom.sources.table import Batch, StoredTable
 
@@ -49,7 +50,7 @@ class Inbox:
 def apply_batches(
     rows: DataFrame, inbox: Inbox, table: StoredTable, apply: Callable[[DataFrame, Batch], None]
 ) -> None:
-    """Run a stream without state; ``apply`` must commit each batch to ``table`` under its number."""
+    """Run a stream without state; ``apply`` must commit to ``table`` under the given batch."""
 
     def apply_once(batch_rows: DataFrame, number: int) -> None:
         batch = Batch("stream", number)
@@ -60,20 +61,18 @@ def apply_batches(
 
 
 def store_updates(
-    aggregates: DataFrame,
-    inbox: Inbox,
-    table: StoredTable,
-    to_rows: Callable[[DataFrame], DataFrame],
+    aggregates: DataFrame, inbox: Inbox, table: StoredTable, matching: DataFrame | None = None
 ) -> None:
     """Run a stateful aggregation, and merge the groups that each batch changes into ``table``.
 
     The groups come with their whole new values, so merging a replayed batch again does no harm.
+    ``matching`` restricts the stored groups to some keys; after aggregation, no key is hot.
     """
 
     def merge(updates: DataFrame, _: int) -> None:
         # Spark commits the state only if every partition of a batch has been computed.
         with cached(updates):
-            table.merge(to_rows(updates))
+            table.merge(narrow(updates, matching))
 
     run_stream(aggregates, inbox, table, merge, _STATE_SETTINGS)
 
@@ -85,7 +84,7 @@ def run_stream(
     process: Callable[[DataFrame, int], None],
     settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Hand each batch to ``process``, continuing from the progress that is kept beside ``table``."""
+    """Hand each batch to ``process``, continuing from the progress kept beside ``table``."""
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
@@ -104,6 +103,6 @@ def run_stream(
 def added_to_stored(table: StoredTable, increments: DataFrame) -> DataFrame:
     """The new totals of the keys in ``increments``, whose other columns add to the stored ones."""
     key = list(table.spec.primary_key)
-    stored = table.read().select(*increments.columns).join(increments, key, "left_semi")
+    stored = table.read(matching=increments.select(*key)).select(*increments.columns)
     totals = add_up([stored, increments], key)
     return conform_schema(totals, StructType([table.spec.schema[name] for name in totals.columns]))

@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.combine import union_all
+from starloom.operators.combine import add_up
 from starloom.operators.integrity import flag_violations
-from starloom.runtime import new_folder
+from starloom.runtime import new_folder, small_frame
 from starloom.sources.table import StoredTable
 from starloom.spec import TableSpec
 from starloom.warehouse.model import TABLES
@@ -50,9 +50,11 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
 
 
-def load_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def load_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each ``table_name``."""
-    return union_all(
-        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+    zeros = small_frame(spark, [(name, 0) for name in tables], "table_name string, row_count long")
+    ones = [
+        rows.select(F.lit(name).alias("table_name"), F.lit(1).alias("row_count"))
         for name, rows in tables.items()
-    )
+    ]
+    return add_up([zeros, *ones], ["table_name"])

@@ -109,7 +109,9 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict[str, Any]]]:
 
     def text() -> str | None:
         length = pick([None, 0, 3, 24, 27, 30, 60, 400])
-        return None if length is None else "".join(pick(WORDS) + pick(SPACES) for _ in range(length))
+        if length is None:
+            return None
+        return "".join(pick(WORDS) + pick(SPACES) for _ in range(length))
 
     def phrases() -> list[str | None] | None:
         some = [pick([*PHRASES, f"w{random.randrange(40)}"]) for _ in range(random.randrange(7))]
@@ -147,8 +149,8 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict[str, Any]]]:
             {"business_id": "b24", "date": None},
         ],
         "raw_users": [
-            {"user_id": user, "name": pick(["Zoë ", "", None]), "member_since": pick([time(), None])}
-            for user in USER_IDS
+            {"user_id": key, "name": pick(["Zoë ", "", None]), "member_since": pick([time(), None])}
+            for key in USER_IDS
         ],
         "raw_reviews": [review(f"r{n}") | {"text": text()} for n in range(500)],
         "raw_tips": tips + tips[:20],

@@ -12,7 +12,9 @@ from tests.support import LARGE_SCALE_SETTINGS, write_inputs
 
 # A zone with daylight saving exposes any time that passes through the JVM's own zone. The quick
 # compiler alone suits the many short jobs of a test run.
-JVM_OPTIONS = "-Duser.timezone=America/New_York -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+JVM_OPTIONS = (
+    "-Duser.timezone=America/New_York -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+)
 
 
 @pytest.fixture(scope="session")

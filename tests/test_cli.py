@@ -16,7 +16,8 @@ def test_a_job_runs_from_a_settings_file(spark, tmp_path, target, monkeypatch):
     settings.write_text(json.dumps({"tables": {"raw_business": source}}))
     monkeypatch.setenv("DELIVERY", str(tmp_path))
     output = str(tmp_path / "result")
-    main(["load_geolocation_dim", f"--sources={settings}", f"--target={target}", "--output", output])
+    options = [f"--sources={settings}", f"--target={target}", f"--output={output}"]
+    main(["load_geolocation_dim", *options])
     assert_same_rows(spark.read.parquet(output), [(1, "A", "M")])
 
 

@@ -19,7 +19,8 @@ from tests.support import at
 def check(spark, function, cases, kind="string"):
     """Assert that ``function`` maps the first value of each case to the second."""
     values = small_frame(spark, [(value,) for value, _ in cases], f"value {kind}")
-    assert [tuple(row) for row in values.select("value", function(F.col("value"))).collect()] == cases
+    results = values.select("value", function(F.col("value"))).collect()
+    assert [tuple(row) for row in results] == cases
 
 
 def test_counts_are_cut_toward_zero_or_null(either_spark):

@@ -55,8 +55,8 @@ def test_batches_with_little_or_nothing_to_rank(tokens, expected):
 
 
 def test_most_lists_name_one_of_the_commonest_words(spark, sample):
-    lists, ignored = dict(rows_of(jobs.extract_review_keyphrases(spark, sample))), stop_words(sample)
-    hits = []
+    lists = dict(rows_of(jobs.extract_review_keyphrases(spark, sample)))
+    ignored, hits = stop_words(sample), []
     for review in read_input(sample, "raw_reviews"):
         named = set(" ".join(lists[review["review_id"]]).split())
         words = regex.findall(r"\p{L}{3,}", (review["text"] or "").lower())

@@ -14,7 +14,7 @@ from starloom.models.stars import predict_review_stars
 from starloom.models.topics import review_topics
 from starloom.reports.locations import approx_reviewers_by_location
 from tests import brute_force
-from tests.support import assert_same_rows, at, read_input, rows_of, run_shared_sql, write_inputs
+from tests.support import assert_same_rows, at, rows_of, run_shared_sql, write_inputs
 
 TRAINING_VISITS = """
     SELECT DISTINCT user_id, business_id, is_open

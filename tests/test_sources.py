@@ -5,13 +5,14 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from starloom.quality.coverage import PROFILED, profile_source_columns
 from starloom.runtime import small_frame
 from starloom.sources.feeds import parse_business_lines, parse_tip_lines
 from starloom.sources.files import scan_csv, scan_json_array, sink_csv, sink_json
 from starloom.sources.raw import FileSource, RawTables, Sources
 from starloom.sources.schemas import FEED_LINES, RAW_KEYWORDS, RAW_TIPS
 from tests.awkward_inputs import BROKEN_JSON
-from tests.support import assert_same_rows, at
+from tests.support import assert_same_rows, at, read_input
 
 
 def feed(spark, lines):
@@ -81,3 +82,16 @@ def test_a_very_long_csv_field_is_parsed_whole(spark):
     line = 'u,b,"' + text.replace('"', '""') + '",,'
     parsed = parse_tip_lines(feed(spark, [line, line[:-3]]))
     assert_same_rows(parsed.select("text", "reject_reason"), [(text, None), (None, "malformed")])
+
+
+def test_the_column_profile_counts_every_source(spark, awkward):
+    expected = []
+    for name in PROFILED:
+        records = read_input(awkward, name)
+        for column in records[0]:
+            values = [record[column] for record in records]
+            texts = [value for value in values if isinstance(value, str)]
+            padded = sum(text != text.strip(" ") for text in texts)
+            counts = len(values), values.count(None), texts.count(""), padded
+            expected.append((name, column, *counts, max(map(len, texts), default=None)))
+    assert_same_rows(profile_source_columns(spark, awkward), expected)

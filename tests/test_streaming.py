@@ -1,6 +1,7 @@
 """Streams end with the batch result, even if they stop between a table's commit and their own."""
 
 import inspect
+from datetime import date
 from functools import partial
 
 import pytest
@@ -108,7 +109,7 @@ def test_refused_tips_are_quarantined_with_their_reason(spark, awkward, inbox, d
     }
     lines = [{"line": line, "received_at": at("2025-01-02")} for line in reasons]
     deliver("tip_feed", lines)
-    expected = [("hot", at("2025-01-01").date(), 1, 0, 2), ("hot", at("2024-12-31").date(), 1, 1, 0)]
+    expected = [("hot", date(2025, 1, 1), 1, 0, 2), ("hot", date(2024, 12, 31), 1, 1, 0)]
     assert_same_rows(stream_tip_counts(spark, awkward, inbox, target), expected)
     refused = Warehouse(spark, target).table(DAILY_TIPS).rejected(FEED_LINES)
     assert_same_rows(refused.select("line", "reject_reason"), list(reasons.items())[2:])

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from starloom.catalog import JOBS
 from starloom.plain_sql import plain_sql
 from starloom.plans import loads
 from starloom.plans.build import (
@@ -18,8 +19,9 @@ from starloom.quality.losses import DROPPED_TIPS, tip_drop_reasons
 from starloom.reports.users import user_facts_all_years
 from starloom.reports.words import ranked_business_words
 from starloom.runtime import small_frame
+from starloom.sources.raw import RawTables
 from starloom.sources.schemas import FEED_LINES
-from starloom.warehouse import model
+from starloom.warehouse import business_facts, model
 from starloom.warehouse.store import Warehouse
 from tests.support import (
     assert_matches_sql,
@@ -119,6 +121,19 @@ def test_business_facts_count_words_of_distinct_phrases(spark, worked):
     assert_same_rows(loads.load_business_facts(spark, worked), expected)
 
 
+def test_the_empty_word_can_be_left_out(spark, worked):
+    raw, bridge = RawTables(spark, worked), loads.business_location_bridge(spark, worked)
+    keywords = small_frame(spark, [("r1", [" b  a c"])], raw.keywords.schema)
+    facts = business_facts.business_facts(bridge, raw.reviews, keywords, k=2, drop_empty=True)
+    assert_same_rows(facts.select("keywords"), [(["a", "b"],), ([],), ([],)])
+
+
+@pytest.mark.parametrize("name", ["business_year_phrases", "ranked_business_words"])
+def test_busy_businesses_get_the_same_phrases_and_words(either_spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(business_facts, "MAX_GATHERED_LISTS", 4)
+    assert_matches_sql(JOBS[name](either_spark, awkward), awkward, name)
+
+
 def test_tips_count_only_in_years_with_reviews_unless_all_years_are_asked_for(spark, worked):
     reviewed = ("u1", 2020, 3, 4.33, 2, 4, 2, 2)
     null_years = [("u2", None, 0, 0.0, 0, 0, 0, 0), ("u3", None, 1, 3.0, 1, 0, 0, 0)]
