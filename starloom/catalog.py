@@ -11,7 +11,7 @@ from starloom.incremental import reviews as review_changes
 from starloom.incremental import tips as tip_changes
 from starloom.keyphrases import jobs as keyphrases
 from starloom.models import forecast, ratings, recommendations, segments, stars, topics
-from starloom.plans import build, categories, database, feeds, loads
+from starloom.plans import build, categories, database, feeds, loads, maintenance
 from starloom.quality import coverage, keys, losses, places
 from starloom.reports import businesses, checkins, locations, neighbors, texts, users, words
 from starloom.streaming import activity as activity_streams
@@ -22,9 +22,9 @@ Job = Callable[..., DataFrame]
 _ALL: tuple[Job, ...] = (
     build.build_warehouse,
     build.resume_warehouse_load,
-    build.reset_warehouse,
-    build.describe_warehouse,
-    build.compact_warehouse,
+    maintenance.reset_warehouse,
+    maintenance.describe_warehouse,
+    maintenance.compact_warehouse,
     loads.load_business_dim,
     loads.load_geolocation_dim,
     loads.business_location_bridge,

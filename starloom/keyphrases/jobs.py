@@ -62,9 +62,10 @@ def backfill_missing_keyphrases(
         table.replace(raw.keywords)
     reviews = raw.landed("raw_reviews")
     # With the ids found first, no text is shuffled as long as few reviews are missing.
-    missing = materialize(reviews.select("review_id").join(table.read(), "review_id", "left_anti"))
-    extractor = KeyphraseExtractor.ignoring(raw.stop_words)
-    lists = extractor.keywords(reviews.join(missing, "review_id", "left_semi"))
+    done = table.read().select("review_id").distinct()
+    missing = materialize(reviews.select("review_id").join(done, "review_id", "left_anti"))
+    texts = spread(reviews, "review_id").join(missing, "review_id", "left_semi")
+    lists = KeyphraseExtractor.ignoring(raw.stop_words).keywords(texts)
     table.append(lists.withColumn("backfilled", F.lit(True)))
     return table.read().where("backfilled").drop("backfilled")
 

@@ -8,7 +8,7 @@ form. What is left is one linear equation for each business, solved by conjugate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import hot_keys, salted_join
+from starloom.operators.joins import plan_salts, salted_join
 from starloom.runtime import materialize, materialize_measured
 from starloom.sources.raw import RawTables, SourcesLike
 
@@ -32,9 +32,9 @@ def adjusted_business_ratings(
         mean=F.try_divide(F.sum("star_sum"), F.sum("n")),
     )
     mean = overall["mean"] or 0.0
-    return _OffsetEquations(pairs, mean, penalty).solve(tolerance).select(
-        "business_id", "review_count", "average_stars", (mean + F.col("x")).alias("adjusted_stars")
-    )
+    offsets = _OffsetEquations(pairs, mean, penalty).solve(tolerance)
+    adjusted = (mean + F.col("x")).alias("adjusted_stars")
+    return offsets.select("business_id", "review_count", "average_stars", adjusted)
 
 
 class _OffsetEquations:
@@ -47,7 +47,7 @@ class _OffsetEquations:
     def __init__(self, pairs: DataFrame, mean: float, penalty: float) -> None:
         self._pairs = pairs.withColumn("excess", F.col("star_sum") - F.col("n") * mean)
         self._penalty = penalty
-        self._hot = {key: hot_keys(pairs, [key]) for key in ("user_id", "business_id")}
+        self._salts = {key: plan_salts(pairs, [key]) for key in ("user_id", "business_id")}
 
     def solve(self, tolerance: float) -> DataFrame:
         """One row for each business with its offset ``x``.
@@ -109,4 +109,4 @@ class _OffsetEquations:
         return state.join(absorbed, "business_id").withColumn("w", product).drop("absorbed")
 
     def _join(self, pairs: DataFrame, values: DataFrame, key: str) -> DataFrame:
-        return salted_join(pairs, values, [key], self._hot[key])
+        return salted_join(pairs, values, [key], self._salts[key])

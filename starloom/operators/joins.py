@@ -4,16 +4,21 @@ Adaptive execution splits a skewed join only when both sides come straight from
 is not so for a dimension that was just made distinct. These joins do not depend on it.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.runtime import is_small
 
+_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
+
+# Rows are counted by hash bucket of their key, so the counts have a fixed size. There are far
+# more buckets than salts, so that few ordinary keys are salted along with a hot one.
+_BUCKETS = 16_384
 _MAX_SALTS = 1024
-_JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 
 def lookup(
@@ -29,10 +34,9 @@ def lookup(
     over the key columns finds the hot keys, and only those are salted. Where ``rows`` is costly
     to compute, ``skewed_like`` names a cheaper frame with the same hot keys for that pass.
     """
-    if is_small(dimension):
-        return salted_join(rows, dimension, keys, [], how)
-    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
-    return salted_join(rows, dimension, keys, hot, how)
+    counted = rows if skewed_like is None else skewed_like
+    salts = {} if is_small(dimension) else plan_salts(counted, keys)
+    return salted_join(rows, dimension, keys, salts, how)
 
 
 def narrow(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
@@ -42,21 +46,25 @@ def narrow(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
     return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys that would overfill a task; there are at most ``_MAX_SALTS`` of them.
-
-    A few ordinary keys may be listed too, which costs little and changes no result.
-    """
+def plan_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For each bucket of keys that would overfill a task, into how many parts to cut it."""
     if is_small(rows):
-        return []
-    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
-    return hashes.freqItems(["hash"], support=1 / _salt_count(rows)).first()[0]
+        return {}
+    # Aim at several parts for each task, because the parts' hashes collide.
+    parts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
+    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
+    part_size = sum(sizes.values()) / parts
+    return {bucket: math.ceil(n / part_size) for bucket, n in sizes.items() if n > part_size}
 
 
 def salted_join(
-    rows: DataFrame, dimension: DataFrame, keys: Sequence[str], hot: list[int], how: str = "inner"
+    rows: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    salts: Mapping[int, int],
+    how: str = "inner",
 ) -> DataFrame:
-    """Join with the rows of each ``hot`` key dealt over many tasks, and its partners copied there.
+    """Join with the rows of hot keys dealt over their ``salts``, and their partners copied there.
 
     The salt is a hash of the whole row and its partition, so equal rows are dealt out too, and a
     recomputed task deals its rows out as before. Select only the needed columns first, and give
@@ -64,18 +72,14 @@ def salted_join(
     """
     if how not in _JOIN_TYPES:
         raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    if not hot:
+    if not salts:
         return rows.join(dimension, list(keys), how)
-    salts = _salt_count(rows)
-    is_hot = F.xxhash64(*keys).isin(hot)
-    row_hash = F.hash(*rows.columns, F.spark_partition_id())
-    own_salt = F.when(is_hot, F.pmod(row_hash, F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copies = dimension.withColumn(_SALT, every_salt)
-    return rows.withColumn(_SALT, own_salt).join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-def _salt_count(rows: DataFrame) -> int:
-    """Several salts for each task of a shuffle, because their hashes collide."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(4 * tasks, _MAX_SALTS)
+    salts_by_bucket = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    count = F.coalesce(salts_by_bucket[_bucket(keys)], F.lit(1))
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count))
+    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")

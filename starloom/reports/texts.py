@@ -17,8 +17,14 @@ LENGTH_PERCENTILES = (50, 90, 99)
 def preview_first_reviews(spark: SparkSession, sources: SourcesLike, n: int = 10) -> DataFrame:
     """Take the first ``n`` reviews by date, undated ones last, and then by id; 0 means all."""
     reviews = RawTables(spark, sources).reviews
-    first = limit_rows(reviews, n, [F.asc_nulls_last("date"), "review_id"])
-    return first.select(F.col("position").cast("int"), *reviews.columns)
+    order = [F.asc_nulls_last("date"), "review_id"]
+    if n:
+        # With the last date known from the key columns, the scan can skip most of the text.
+        keys = limit_rows(reviews.select("date", "review_id"), n, order)
+        dated, last = keys.agg(F.count("date"), F.max("date").cast("string")).first()
+        if dated == n:
+            reviews = reviews.where(F.col("date") <= F.lit(last).cast("timestamp_ntz"))
+    return limit_rows(reviews, n, order).select(F.col("position").cast("int"), *reviews.columns)
 
 
 def approx_review_length_quantiles(spark: SparkSession, sources: SourcesLike) -> DataFrame:

@@ -39,8 +39,7 @@ def city_top_words(spark: SparkSession, sources: SourcesLike, k: int = TOP_WORDS
     reviews = raw.reviews.select("review_id", "business_id", "stars")
     placed = lookup(reviews, located_businesses(raw.business, *PLACE), ["business_id"])
     words = (
-        lookup(_terms_by_review(raw.landed("raw_keywords"), phrase_words), placed, ["review_id"])
-        .select(*PLACE, F.explode("terms").alias("word"), "stars")
+        _uses(placed, raw.landed("raw_keywords"), phrase_words, "word")
         .groupBy(*PLACE, "word")
         .agg(F.count("*").alias("review_count"), F.avg("stars").alias("average_stars"))
     )
@@ -60,10 +59,9 @@ def rising_words(spark: SparkSession, sources: SourcesLike, min_reviews: int = 5
         has_word = F.trim(F.concat_ws(" ", phrases)) != ""
         return F.when(has_word, F.array_append(phrase_words(phrases), _ANY_WORD))
 
-    terms = _terms_by_review(raw.landed("raw_keywords"), words_and_marker)
+    reviews = dated_reviews(raw.reviews).select("review_id", "year")
     counts = materialize(
-        lookup(terms, dated_reviews(raw.reviews).select("review_id", "year"), ["review_id"])
-        .select("year", F.explode("terms").alias("word"))
+        _uses(reviews, raw.landed("raw_keywords"), words_and_marker, "word")
         .groupBy("year", "word")
         .agg(F.count("*").alias("review_count"))
     )
@@ -93,10 +91,8 @@ def phrase_rating_profile(
     """Show for each keyphrase how widely it is used and which ratings go with it."""
     raw = RawTables(spark, sources)
     rated = raw.reviews.select("review_id", "business_id", "stars").dropna(subset="stars")
-    phrases = _terms_by_review(raw.landed("raw_keywords"), normalized_phrases)
     return (
-        lookup(phrases, rated, ["review_id"])
-        .withColumn("phrase", F.explode("terms"))
+        _uses(rated, raw.landed("raw_keywords"), normalized_phrases, "phrase")
         .groupBy("phrase")
         .agg(
             F.count("*").alias("review_count"),
@@ -108,21 +104,22 @@ def phrase_rating_profile(
     )
 
 
-def _terms_by_review(keywords: DataFrame, terms_of: Callable[[Column], Column]) -> DataFrame:
-    """``(review_id, terms)`` rows in which each term of a review occurs exactly once.
+def _uses(
+    reviews: DataFrame, keywords: DataFrame, terms_of: Callable[[Column], Column], name: str
+) -> DataFrame:
+    """Each review once for every distinct term of its keyword lists, with the term as ``name``.
 
-    Most reviews have one keyword list, which needs no shuffle to be made distinct. Only the terms
-    of the others are taken apart, so even a review with countless lists is never gathered.
+    Most reviews have one list, which needs no shuffle to be made distinct. Only the lists of the
+    others are taken apart first, so even a review with countless lists is never gathered.
     """
-    lists = keywords.groupBy("review_id").count()
-    several = materialize(lists.where(F.col("count") > 1).select("review_id"))
-    terms = terms_of(F.col("keywords"))
-    single = lookup(keywords, several, ["review_id"], "left_anti")
+    key, terms = ["review_id"], terms_of(F.col("keywords"))
+    several = materialize(keywords.groupBy(*key).count().where(F.col("count") > 1).select(*key))
+    single = lookup(keywords, several, key, "left_anti").select(*key, terms.alias("terms"))
     merged = (
-        lookup(keywords, several, ["review_id"], "left_semi")
-        .select("review_id", F.explode(terms).alias("term"))
+        lookup(keywords, several, key, "left_semi")
+        .select(*key, F.explode(terms).alias("term"))
         .distinct()
+        .select(*key, F.array("term"))
     )
-    return single.select("review_id", terms.alias("terms")).union(
-        merged.select("review_id", F.array("term"))
-    )
+    matched = lookup(single.union(merged), reviews, key, skewed_like=keywords)
+    return matched.select(*reviews.columns, F.explode("terms").alias(name))

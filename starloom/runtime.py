@@ -49,6 +49,13 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of what a folder holds; none if it does not exist."""
+    file_system, location = hadoop_path(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and continue from the written copy.
 

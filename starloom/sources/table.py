@@ -9,7 +9,7 @@ import logging
 import uuid
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 from starloom.operators.combine import union_all
 from starloom.operators.joins import narrow
 from starloom.operators.ranking import latest_per_key
-from starloom.runtime import hadoop_path, small_frame
+from starloom.runtime import list_names, small_frame
 from starloom.sources.journal import Journal
 from starloom.spec import BOOLEAN, DELETED, REJECT_REASON, STRING, TableSpec
 
@@ -82,12 +82,17 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._journal = Journal(spark, f"{path}/_manifests")
+        self._journal = _journal_of(spark, path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self | None:
+        """The table at ``path`` under its recorded definition, or None if there is none."""
+        definition = _last_manifest(_journal_of(spark, path)).definition
+        return None if definition is None else cls(spark, path, TableSpec.from_json(definition))
 
     def manifest(self) -> Manifest:
         """The current state."""
-        version = self._journal.last_number()
-        return Manifest(**self._journal.read(version)) if version else Manifest()
+        return _last_manifest(self._journal)
 
     def exists(self) -> bool:
         """Whether the table has been created and not dropped since."""
@@ -194,10 +199,8 @@ class StoredTable:
         manifest = self.manifest()
         listed = manifest.base | manifest.patches | manifest.rejected
         in_use = {folder.split("/")[1] for folder in listed}
-        file_system, data = hadoop_path(self.spark, f"{self.path}/data")
-        entries = file_system.listStatus(data) if file_system.exists(data) else []
-        names = {entry.getPath().getName() for entry in entries}
-        return [f"{self.path}/data/{name}" for name in sorted(names - in_use)]
+        data = f"{self.path}/data"
+        return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in in_use]
 
     def _fold_patches(self, manifest: Manifest) -> None:
         patch_rows, base_rows = sum(manifest.patches.values()), sum(manifest.base.values())
@@ -233,3 +236,12 @@ class StoredTable:
         self._journal.write(manifest.version, asdict(manifest))
         counts = staged.loaded_count, staged.rejected_count
         log.info("%s: %d rows written, %d set aside", self.spec.name, *counts)
+
+
+def _journal_of(spark: SparkSession, path: str) -> Journal:
+    return Journal(spark, f"{path}/_manifests")
+
+
+def _last_manifest(journal: Journal) -> Manifest:
+    version = journal.last_number()
+    return Manifest(**journal.read(version)) if version else Manifest()

@@ -17,6 +17,11 @@ from starloom.operators.joins import narrow
 from starloom.runtime import cached, session_settings
 from starloom.sources.table import Batch, StoredTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Lets adaptive execution fit the number of partitions of a cached batch to its size.
+_STREAM_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 # State without a watermark grows with the table, so it is kept on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,7 +79,10 @@ def store_updates(
         with cached(updates):
             table.merge(narrow(updates, matching))
 
-    run_stream(aggregates, inbox, table, merge, _STATE_SETTINGS)
+    # Every batch commits every state partition, so without a setting there is one for each core.
+    spark = aggregates.sparkSession
+    partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+    run_stream(aggregates, inbox, table, merge, {**_STATE_SETTINGS, _PARTITIONS: partitions})
 
 
 def run_stream(
@@ -92,7 +100,7 @@ def run_stream(
         .trigger(**trigger)
         .foreachBatch(process)
     )
-    with session_settings(rows.sparkSession, settings or {}):
+    with session_settings(rows.sparkSession, {**_STREAM_SETTINGS, **(settings or {})}):
         query = writer.start()
     try:
         query.awaitTermination()

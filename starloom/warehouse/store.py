@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.combine import add_up
 from starloom.operators.integrity import flag_violations
-from starloom.runtime import new_folder, small_frame
+from starloom.runtime import list_names, new_folder, small_frame
 from starloom.sources.table import StoredTable
 from starloom.spec import TableSpec
 from starloom.warehouse.model import TABLES
@@ -27,12 +27,14 @@ class Warehouse:
         """The declared table, whether or not it exists yet."""
         return StoredTable(self.spark, f"{self.path}/{spec.name}", spec)
 
-    def as_stored(self, spec: TableSpec) -> StoredTable:
-        """An existing table under the definition that was recorded with its last change."""
-        definition = self.table(spec).manifest().definition
-        if definition is None:
-            raise FileNotFoundError(f"there is no table {spec.name} in {self.path}")
-        return self.table(TableSpec.from_json(definition))
+    def stored_tables(self) -> dict[str, StoredTable]:
+        """Every existing table by name, under the definition recorded with its last change."""
+        tables = {}
+        for name in list_names(self.spark, self.path):
+            table = StoredTable.open(self.spark, f"{self.path}/{name}")
+            if table is not None:
+                tables[name] = table
+        return tables
 
     def load(self, spec: TableSpec, rows: DataFrame, **parents: DataFrame) -> StoredTable:
         """Check types and keys, replace the table with the good rows and quarantine the others."""

@@ -1,5 +1,7 @@
 """Every batch job that has plain SQL returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starloom.catalog import JOBS
@@ -8,12 +10,24 @@ from tests.support import assert_matches_sql
 
 BATCH_JOBS = [name for name in plain_sql() if not name.startswith("stream_")]
 
+# The session and the inputs, by the names of their fixtures.
+SETUPS = {"generated": ("spark", "sample"), "awkward": ("large_scale_spark", "awkward")}
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_generated_inputs(spark, sample, name):
-    assert_matches_sql(JOBS[name](spark, sample), sample, name)
+
+@pytest.fixture(scope="module", params=SETUPS)
+def comparisons(request):
+    """The comparisons of the selected jobs, run side by side since each leaves most cores idle."""
+    spark, folder = map(request.getfixturevalue, SETUPS[request.param])
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+
+    def compare(name):
+        assert_matches_sql(JOBS[name](spark, folder), folder, name)
+
+    with ThreadPoolExecutor(4) as pool:
+        names = [case["name"] for case in cases if case["comparisons"] == request.param]
+        yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_awkward_inputs_with_large_scale_plans(large_scale_spark, awkward, name):
-    assert_matches_sql(JOBS[name](large_scale_spark, awkward), awkward, name)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

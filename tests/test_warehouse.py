@@ -7,14 +7,9 @@ import pytest
 from starloom.catalog import JOBS
 from starloom.plain_sql import plain_sql
 from starloom.plans import loads
-from starloom.plans.build import (
-    IntegrityError,
-    build_warehouse,
-    compact_warehouse,
-    reset_warehouse,
-    resume_warehouse_load,
-)
+from starloom.plans.build import IntegrityError, build_warehouse, resume_warehouse_load
 from starloom.plans.feeds import PARSED_TIPS, parse_tip_csv
+from starloom.plans.maintenance import compact_warehouse, describe_warehouse, reset_warehouse
 from starloom.quality.losses import DROPPED_TIPS, tip_drop_reasons
 from starloom.reports.users import user_facts_all_years
 from starloom.reports.words import ranked_business_words
@@ -210,13 +205,17 @@ def test_a_strict_load_fails_before_the_table_counts(spark, awkward, target):
 def test_a_reset_empties_the_eight_tables_and_nothing_else(spark, awkward, target):
     loads.load_users(spark, awkward, target)
     parsed = parse_tip_csv(spark, awkward, target).where("status = 'ok'").count()
+    Path(target, "notes.txt").write_text("not a table")
     expected = [(spec.name, spec.columns, list(spec.primary_key), 0) for spec in model.TABLES]
     assert_same_rows(reset_warehouse(spark, target), expected)
     assert_same_rows(reset_warehouse(spark, target), expected)
 
     warehouse = Warehouse(spark, target)
-    assert [warehouse.as_stored(spec).spec for spec in model.TABLES] == list(model.TABLES)
-    assert warehouse.table(PARSED_TIPS).read().count() == parsed > 0
+    recorded = {name: table.spec for name, table in warehouse.stored_tables().items()}
+    assert recorded == {spec.name: spec for spec in (*model.TABLES, PARSED_TIPS)}
+    filled = describe_warehouse(spark, target).where("row_count > 0")
+    assert_same_rows(filled.select("table_name", "row_count"), [(PARSED_TIPS.name, parsed)])
+    assert Path(target, "notes.txt").read_text() == "not a table"
     warehouse.register_views()
     assert spark.sql("SELECT * FROM reviews JOIN users USING (user_id)").isEmpty()
 
