@@ -2,16 +2,22 @@
 
 Each rating is modeled as the overall mean plus an offset of the business plus one of the user, with
 a ridge penalty on all offsets. For given business offsets the best user offsets are known in closed
-form. What is left is one linear equation for each business, solved by conjugate gradients.
+form. What is left is a symmetric system ``A x = b`` with one equation for each business.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import plan_salts, salted_join
+from starloom.operators.joins import repeated_lookup
 from starloom.runtime import materialize, materialize_measured
 from starloom.sources.raw import RawTables, SourcesLike
 
+Step = Callable[[DataFrame], DataFrame]
+
 _MAX_ITERATIONS = 500
 
 
@@ -32,81 +38,75 @@ def adjusted_business_ratings(
         mean=F.try_divide(F.sum("star_sum"), F.sum("n")),
     )
     mean = overall["mean"] or 0.0
-    offsets = _OffsetEquations(pairs, mean, penalty).solve(tolerance)
+    with (
+        repeated_lookup(pairs, ["user_id"]) as with_users,
+        repeated_lookup(pairs, ["business_id"]) as with_businesses,
+    ):
+        equations = _equations(pairs, with_users, mean, penalty)
+        multiply = partial(_multiply, with_users, with_businesses, penalty)
+        offsets = _conjugate_gradients(materialize(equations), multiply, tolerance)
     adjusted = (mean + F.col("x")).alias("adjusted_stars")
     return offsets.select("business_id", "review_count", "average_stars", adjusted)
 
 
-class _OffsetEquations:
-    """The symmetric, diagonally dominant system ``A x = b`` of the business offsets.
+def _equations(pairs: DataFrame, with_users: Step, mean: float, penalty: float) -> DataFrame:
+    """Each business's right-hand side ``b``, its ``diagonal`` of ``A`` and its ``row_sum``."""
+    n, load = F.col("n"), F.col("load")
+    excess = F.col("star_sum") - n * mean
+    users = pairs.groupBy("user_id").agg(
+        (F.sum(n) + penalty).alias("load"), F.sum(excess).alias("user_excess")
+    )
+    return (
+        with_users(users)
+        .groupBy("business_id")
+        .agg(
+            F.sum(n).alias("review_count"),
+            (F.sum("star_sum") / F.sum(n)).alias("average_stars"),
+            F.sum(excess - n / load * F.col("user_excess")).alias("b"),
+            (penalty + F.sum(n - n / load * n)).alias("diagonal"),
+            (penalty * (1 + F.sum(n / load))).alias("row_sum"),
+        )
+    )
+
+
+def _multiply(
+    with_users: Step, with_businesses: Step, penalty: float, state: DataFrame
+) -> DataFrame:
+    """Add ``w = A z``, by summing over the reviews to the users and from there back again.
 
-    ``A`` is never formed, since that would pair up all businesses of each user. It is applied by
-    summing over the reviews to the users and from there back to the businesses.
+    Forming ``A`` itself would pair up all businesses of each user.
     """
+    n, z = F.col("n"), F.col("z")
+    users = (
+        with_businesses(state.select("business_id", "z"))
+        .groupBy("user_id")
+        .agg((F.sum(n * z) / (F.sum(n) + penalty)).alias("offset"))
+    )
+    echoes = with_users(users).groupBy("business_id").agg(F.sum(n * F.col("offset")).alias("echo"))
+    product = (F.col("review_count") + penalty) * z - F.col("echo")
+    return state.join(echoes, "business_id").withColumn("w", product).drop("echo")
 
-    def __init__(self, pairs: DataFrame, mean: float, penalty: float) -> None:
-        self._pairs = pairs.withColumn("excess", F.col("star_sum") - F.col("n") * mean)
-        self._penalty = penalty
-        self._salts = {key: plan_salts(pairs, [key]) for key in ("user_id", "business_id")}
-
-    def solve(self, tolerance: float) -> DataFrame:
-        """One row for each business with its offset ``x``.
-
-        This is the method of Chronopoulos and Gear, which needs one pass for each iteration. With
-        residual ``r``, ``z`` is ``r`` over the diagonal, ``p`` the direction, ``w = A z`` and
-        ``s = A p``.
-        """
-        x, r, p, s, w = (F.col(name) for name in "xrpsw")
-        z = r / F.col("diagonal")
-        state, step, previous_rz = self._start(), 1.0, float("inf")
-        for _ in range(_MAX_ITERATIONS):
-            state, seen = materialize_measured(
-                self._with_product(state, z),
-                rz=F.sum(r * z),
-                wz=F.sum(w * z),
-                error_bound=F.max(F.abs(r) / F.col("dominance")),
-            )
-            if (seen["error_bound"] or 0.0) <= tolerance:
-                return state
-            carry = seen["rz"] / previous_rz
-            step, previous_rz = seen["rz"] / (seen["wz"] - carry * seen["rz"] / step), seen["rz"]
-            state = state.withColumns({"p": z + carry * p, "s": w + carry * s})
-            state = state.withColumns({"x": x + step * p, "r": r - step * s})
-        raise RuntimeError(f"the offsets did not come within {tolerance} of the solution")
-
-    def _start(self) -> DataFrame:
-        """The state for ``x = 0``, with the diagonal of ``A`` and its row sums (``dominance``)."""
-        n, excess, load = F.col("n"), F.col("excess"), F.col("load")
-        users = self._pairs.groupBy("user_id").agg(
-            (F.sum(n) + self._penalty).alias("load"), F.sum(excess).alias("user_excess")
-        )
-        businesses = (
-            self._join(self._pairs, users, "user_id")
-            .groupBy("business_id")
-            .agg(
-                F.sum(n).alias("review_count"),
-                (F.sum("star_sum") / F.sum(n)).alias("average_stars"),
-                (self._penalty + F.sum(n - n / load * n)).alias("diagonal"),
-                (self._penalty * (1 + F.sum(n / load))).alias("dominance"),
-                F.sum(excess - n / load * F.col("user_excess")).alias("r"),
-            )
-        )
-        return materialize(businesses).withColumns(dict.fromkeys("xps", F.lit(0.0)))
-
-    def _with_product(self, state: DataFrame, z: Column) -> DataFrame:
-        n, links = F.col("n"), self._pairs.select("user_id", "business_id", "n")
-        users = (
-            self._join(links, state.select("business_id", z.alias("z")), "business_id")
-            .groupBy("user_id")
-            .agg((F.sum(n * F.col("z")) / (F.sum(n) + self._penalty)).alias("absorbed"))
-        )
-        absorbed = (
-            self._join(links, users, "user_id")
-            .groupBy("business_id")
-            .agg(F.sum(n * F.col("absorbed")).alias("absorbed"))
-        )
-        product = (F.col("review_count") + self._penalty) * z - F.col("absorbed")
-        return state.join(absorbed, "business_id").withColumn("w", product).drop("absorbed")
 
-    def _join(self, pairs: DataFrame, values: DataFrame, key: str) -> DataFrame:
-        return salted_join(pairs, values, [key], self._salts[key])
+def _conjugate_gradients(equations: DataFrame, multiply: Step, tolerance: float) -> DataFrame:
+    """Add the solution ``x``, by the method of Chronopoulos and Gear: one pass per iteration.
+
+    ``r`` is the residual, ``z`` the residual over the diagonal, ``p`` the direction and ``s`` is
+    ``A p``. No entry of ``A`` off the diagonal is positive, so ``r / row_sum`` bounds the error.
+    """
+    x, r, z, w, p, s = map(F.col, "xrzwps")
+    state = equations.withColumnRenamed("b", "r").withColumns(dict.fromkeys("xps", F.lit(0.0)))
+    step, previous_rz = 1.0, math.inf
+    for _ in range(_MAX_ITERATIONS):
+        state, seen = materialize_measured(
+            multiply(state.withColumn("z", r / F.col("diagonal"))),
+            rz=F.sum(r * z),
+            wz=F.sum(w * z),
+            error_bound=F.max(F.abs(r) / F.col("row_sum")),
+        )
+        if (seen["error_bound"] or 0.0) <= tolerance:
+            return state
+        carry = seen["rz"] / previous_rz
+        step, previous_rz = seen["rz"] / (seen["wz"] - carry * seen["rz"] / step), seen["rz"]
+        state = state.withColumns({"p": z + carry * p, "s": w + carry * s})
+        state = state.withColumns({"x": x + step * p, "r": r - step * s})
+    raise RuntimeError(f"the offsets did not come within {tolerance} of the solution")

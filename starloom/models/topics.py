@@ -1,75 +1,97 @@
-"""Topics of the review keyphrases by latent Dirichlet allocation, one document per business."""
+"""Topics of the review keyphrases by latent Dirichlet allocation, one document per business.
+
+Words are hashed to a fixed number of slots. That bounds the model and every document, however
+large the vocabulary is and however many reviews a business has.
+"""
 
 import numpy as np
 from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import sums
 from starloom.functions.text import letter_runs
 from starloom.keyphrases.word_graph import MIN_LETTERS
 from starloom.operators.joins import lookup
-from starloom.runtime import materialize, small_frame
+from starloom.operators.ranking import top_k_per_group
+from starloom.runtime import materialize, materialize_measured, small_frame
 from starloom.sources.raw import RawTables, SourcesLike
 
 _RESULT = "business_id string, topic int, share double, topic_words array<string>"
 
-_VOCABULARY_SIZE = 5000
+_SLOTS = 1 << 13
 _WORDS_PER_TOPIC = 8
-_ITERATIONS = 10
+
+# Every pass sees all documents, so a few passes with a high learning rate are enough.
+_LDA_SETTINGS = {
+    "maxIter": 10,
+    "subsamplingRate": 1.0,
+    "learningOffset": 0.001,
+    "topicConcentration": 0.01,
+    "seed": 1,
+}
 
 
 def review_topics(spark: SparkSession, sources: SourcesLike, topics: int = 8) -> DataFrame:
     """Give each business the ``share`` of every topic in its keyphrases, with the topic's words.
 
-    The vocabulary is the words that the most businesses use. That bounds the model and every
-    document, however many reviews a business has. A business's shares sum to 1.
+    A business's shares sum to 1. Businesses without a keyphrase word get no row.
     """
     raw = RawTables(spark, sources)
+    counts, found = materialize_measured(_word_counts(raw), rows=F.count("*"))
+    if not found["rows"]:
+        return small_frame(spark, [], _RESULT)
+    documents = materialize(_documents(counts))
+    model = LDA(k=topics, **_LDA_SETTINGS).fit(documents)
+    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+    labels = F.array(*map(F.lit, _topic_words(model, counts)))
+    mixes = model.transform(documents).select("business_id", shares)
+    return mixes.withColumn("topic_words", labels[F.col("topic")])
+
+
+def _word_counts(raw: RawTables) -> DataFrame:
+    """How often each business's keyphrases use each ``word``, and the word's ``slot``."""
     subjects = raw.reviews.select("review_id", "business_id").dropna()
     words = letter_runs(F.concat_ws(" ", "keywords"), MIN_LETTERS)
-    counts = materialize(
+    counts = (
         lookup(raw.keywords, subjects, ["review_id"])
         .select("business_id", F.explode(words).alias("word"))
         .groupBy("business_id", "word")
         .count()
     )
-    by_reach = counts.groupBy("word").count().orderBy(F.desc("count"), "word")
-    vocabulary = [row.word for row in by_reach.take(_VOCABULARY_SIZE)]
-    if not vocabulary:
-        return small_frame(spark, [], _RESULT)
-
-    documents = materialize(_documents(counts, vocabulary))
-    model = LDA(
-        k=topics, maxIter=_ITERATIONS, subsamplingRate=1.0, learningOffset=1e-3, seed=1
-    ).fit(documents)
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    labels = F.array(*[F.lit(words) for words in _topic_words(model, vocabulary)])
-    mixes = model.transform(documents).select("business_id", shares)
-    # A business none of whose words is in the vocabulary is equally likely to be about anything.
-    share = F.when(F.col("share") > 0, F.col("share")).otherwise(1 / topics)
-    return mixes.withColumns({"share": share, "topic_words": labels[F.col("topic")]})
+    hashed = _hashed(counts.withColumn("words", F.array("word")))
+    return hashed.select(*counts.columns, F.unwrap_udt("features")["indices"][0].alias("slot"))
 
 
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
+def _documents(counts: DataFrame) -> DataFrame:
     """Word vectors with logarithmic counts, so that one busy business cannot claim the topics."""
-    listed = small_frame(counts.sparkSession, zip(vocabulary), "listed string")
-    repeats = (F.floor(F.log2("count")) + 1).cast("int")
+    repeats = (F.floor(F.log2(F.sum("count"))) + 1).cast("int")
+    # Fitting is heavy for the size of a document, so every core gets a share of them.
+    cores = counts.sparkSession.sparkContext.defaultParallelism
     bags = (
-        counts.join(F.broadcast(listed), F.col("word") == F.col("listed"), "left")
-        .select("business_id", F.explode(F.array_repeat("listed", repeats)).alias("word"))
+        counts.groupBy("business_id", "slot")
+        .agg(F.array_repeat(F.min("word"), repeats).alias("words"))
+        .repartition(cores, "business_id")
         .groupBy("business_id")
-        .agg(F.collect_list("word").alias("words"))
+        .agg(F.flatten(F.collect_list("words")).alias("words"))
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    return vectorizer.transform(bags).drop("words")
+    return _hashed(bags).drop("words")
 
 
-def _topic_words(model: LDAModel, vocabulary: list[str]) -> list[list[str]]:
+def _hashed(rows: DataFrame) -> DataFrame:
+    return HashingTF(numFeatures=_SLOTS, inputCol="words", outputCol="features").transform(rows)
+
+
+def _topic_words(model: LDAModel, counts: DataFrame) -> list[list[str]]:
     """For each topic, the words that are both common in it and rare in the others."""
-    weights = model.topicsMatrix().toArray().T
+    totals = counts.groupBy("slot", "word").agg(*sums("count"))
+    commonest = top_k_per_group(totals, ["slot"], [F.desc("count"), "word"], 1)
+    slots, words = zip(*sorted(commonest.select("slot", "word").collect()), strict=True)
+
+    weights = model.topicsMatrix().toArray()[list(slots)].T
     within = weights / weights.sum(axis=1, keepdims=True)
     overall = weights.sum(axis=0) / weights.sum()
     best = np.argsort(-within * np.log(within / overall), axis=1)[:, :_WORDS_PER_TOPIC]
-    return [[vocabulary[index] for index in topic] for topic in best]
+    return [[words[index] for index in topic] for topic in best]

@@ -5,12 +5,13 @@ is not so for a dimension that was just made distinct. These joins do not depend
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.runtime import is_small
+from starloom.runtime import cached, is_small
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
@@ -33,10 +34,33 @@ def lookup(
     If either side is within the broadcast threshold, this is a plain join. Otherwise one pass
     over the key columns finds the hot keys, and only those are salted. Where ``rows`` is costly
     to compute, ``skewed_like`` names a cheaper frame with the same hot keys for that pass.
+
+    Select only the needed columns first, and give the keys the same types on both sides.
     """
+    if how not in _JOIN_TYPES:
+        raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
     counted = rows if skewed_like is None else skewed_like
-    salts = {} if is_small(dimension) else plan_salts(counted, keys)
-    return salted_join(rows, dimension, keys, salts, how)
+    if is_small(dimension) or is_small(counted):
+        return rows.join(dimension, list(keys), how)
+    salting = _Salting(counted, keys)
+    return salting.join(salting.deal(rows), dimension, how)
+
+
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner ``lookup`` of the same rows in one dimension after another, for iterative jobs.
+
+    Large rows are salted, shuffled and sorted once and then cached, so only the dimensions move.
+    """
+    if is_small(rows):
+        yield lambda dimension: rows.join(dimension, list(keys))
+        return
+    salting = _Salting(rows, keys)
+    dealt = salting.deal(rows).repartition(*salting.columns).sortWithinPartitions(*salting.columns)
+    with cached(dealt):
+        yield lambda dimension: salting.join(dealt, dimension, "inner")
 
 
 def narrow(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
@@ -46,40 +70,33 @@ def narrow(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
     return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
 
 
-def plan_salts(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each bucket of keys that would overfill a task, into how many parts to cut it."""
-    if is_small(rows):
-        return {}
-    # Aim at several parts for each task, because the parts' hashes collide.
-    parts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    sizes = dict(rows.groupBy(_bucket(keys)).count().collect())
-    part_size = sum(sizes.values()) / parts
-    return {bucket: math.ceil(n / part_size) for bucket, n in sizes.items() if n > part_size}
-
-
-def salted_join(
-    rows: DataFrame,
-    dimension: DataFrame,
-    keys: Sequence[str],
-    salts: Mapping[int, int],
-    how: str = "inner",
-) -> DataFrame:
-    """Join with the rows of hot keys dealt over their ``salts``, and their partners copied there.
-
-    The salt is a hash of the whole row and its partition, so equal rows are dealt out too, and a
-    recomputed task deals its rows out as before. Select only the needed columns first, and give
-    the key columns the same types on both sides.
-    """
-    if how not in _JOIN_TYPES:
-        raise ValueError(f"how must be one of {_JOIN_TYPES}, not {how!r}")
-    if not salts:
-        return rows.join(dimension, list(keys), how)
-    salts_by_bucket = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    count = F.coalesce(salts_by_bucket[_bucket(keys)], F.lit(1))
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), count))
-    copies = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), count - 1)))
-    return dealt.join(copies, [*keys, _SALT], how).drop(_SALT)
-
-
-def _bucket(keys: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
+class _Salting:
+    """Cuts each bucket of keys that would overfill a task into parts, in proportion to its size."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS)).cast("int")
+        sizes = dict(rows.groupBy(bucket).count().collect())
+        # Aim at several parts for each task, because the parts' hashes collide.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part_size = sum(sizes.values()) / min(4 * tasks, _MAX_SALTS)
+        hot = {key: math.ceil(size / part_size) for key, size in sizes.items() if size > part_size}
+        parts_by_bucket = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+        self._parts = F.coalesce(parts_by_bucket[bucket], F.lit(1)) if hot else None
+        self.columns = [*keys, _SALT] if hot else list(keys)
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """Give each row a salt from its values and its partition.
+
+        So equal rows are dealt out too, and a recomputed task deals its rows out as before.
+        """
+        if self._parts is None:
+            return rows
+        row_hash = F.hash(*rows.columns, F.spark_partition_id())
+        return rows.withColumn(_SALT, F.pmod(row_hash, self._parts))
+
+    def join(self, dealt: DataFrame, dimension: DataFrame, how: str) -> DataFrame:
+        """Join dealt rows to the dimension, whose hot rows are copied once for each salt."""
+        if self._parts is not None:
+            every_salt = F.explode(F.sequence(F.lit(0), self._parts - 1))
+            dimension = dimension.withColumn(_SALT, every_salt)
+        return dealt.join(dimension, self.columns, how).drop(_SALT)
