@@ -34,7 +34,7 @@ _LDA_SETTINGS = {
 }
 
 
-def review_topics(spark: SparkSession, sources: SourcesLike, topics: int = 8) -> DataFrame:
+def review_topics(spark: SparkSession, sources: SourcesLike, topics: int = 12) -> DataFrame:
     """Give each business the ``share`` of every topic in its keyphrases, with the topic's words.
 
     A business's shares sum to 1. Businesses without a keyphrase word get no row.

@@ -15,12 +15,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starloom.operators.combine import union_all
 from starloom.operators.joins import narrow
 from starloom.operators.ranking import latest_per_key
 from starloom.runtime import list_names, small_frame
 from starloom.sources.journal import Journal
-from starloom.spec import BOOLEAN, DELETED, REJECT_REASON, STRING, TableSpec
+from starloom.spec import BOOLEAN, DELETED, LONG, REJECT_REASON, STRING, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +27,9 @@ log = logging.getLogger(__name__)
 MAX_PATCHES = 8
 _PATCH_SHARE_WORTH_REWRITING = 0.2
 
+# A column of the rows of a patch that is greater in later patches.
+_PATCH_NUMBER = "patch_number"
+
 
 class Batch(NamedTuple):
     """Names one of the rising, numbered changes that a writer makes, to recognize a replay."""
@@ -58,8 +60,8 @@ class Staged:
 class Manifest:
     """One state of a table. Folders are given with their row counts, oldest first.
 
-    ``generation`` is the version at which the contents were last replaced, and ``definition``
-    is None while the table does not exist.
+    ``generation`` is the version at which the contents were last replaced or dropped, and
+    ``definition`` is None while the table does not exist.
     """
 
     version: int = 0
@@ -114,8 +116,8 @@ class StoredTable:
             return base
         key = manifest.definition["primary_key"]
         patched = narrow(self._scan(manifest.patches, self.spec.schema), matching)
-        current = self._latest_patches(manifest, matching).where(~F.col(DELETED)).drop(DELETED)
-        return current.unionByName(base.join(patched, key, "left_anti"))
+        current = self._latest_patches(manifest, matching).where(~F.col(DELETED))
+        return current.select(*self.spec.columns).unionByName(base.join(patched, key, "left_anti"))
 
     def rejected(self, schema: StructType | None = None) -> DataFrame:
         """The quarantined rows with their reason, in the table's columns or the given ones."""
@@ -145,7 +147,7 @@ class StoredTable:
     def publish(self, staged: Staged, batch: Batch | None = None) -> None:
         """Make staged rows the whole contents of the table and of its quarantine."""
         version = self._journal.last_number()
-        self._commit(Manifest(version, version + 1, base=staged.loaded), staged, batch)
+        self._commit(Manifest(version, generation=version + 1, base=staged.loaded), staged, batch)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents of the table and of its quarantine."""
@@ -172,7 +174,8 @@ class StoredTable:
             raise ValueError(f"{self.spec.name} has no primary key to merge on")
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        manifest, staged = self.manifest(), self.stage(rows)
+        manifest = self.manifest()
+        staged = self.stage(rows.withColumn(_PATCH_NUMBER, F.lit(manifest.version).cast(LONG)))
         if staged.loaded_count:
             manifest.patches |= staged.loaded
         self._commit(manifest, staged, batch)
@@ -189,7 +192,12 @@ class StoredTable:
         """End the table, if it exists. Its files stay until the folder's owner removes them."""
         manifest = self.manifest()
         if manifest.definition is not None:
-            self._journal.write(manifest.version + 1, asdict(Manifest(manifest.version + 1)))
+            version = manifest.version + 1
+            self._journal.write(version, asdict(Manifest(version, generation=version)))
+
+    def progress_folder(self, name: str) -> str:
+        """Where a job notes what it has applied; a replaced or dropped table gets a new one."""
+        return f"{self.path}/_{name}/{self.manifest().generation}"
 
     def unused_folders(self) -> list[str]:
         """Data folders of earlier versions and stopped writes, for a retention policy to remove.
@@ -212,15 +220,11 @@ class StoredTable:
         self._commit(manifest, staged)
 
     def _latest_patches(self, manifest: Manifest, matching: DataFrame | None = None) -> DataFrame:
-        schema = StructType([*self.spec.schema, StructField(DELETED, BOOLEAN)])
-        numbered = union_all(
-            self._scan([folder], schema).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(manifest.patches)
-        )
-        rows = narrow(numbered, matching)
-        if len(manifest.patches) > 1:
-            rows = latest_per_key(rows, manifest.definition["primary_key"], ["_patch"])
-        return rows.drop("_patch")
+        schema = self.spec.with_columns(**{DELETED: BOOLEAN, _PATCH_NUMBER: LONG}).schema
+        rows = narrow(self._scan(manifest.patches, schema), matching)
+        if len(manifest.patches) == 1:
+            return rows
+        return latest_per_key(rows, manifest.definition["primary_key"], [_PATCH_NUMBER])
 
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:

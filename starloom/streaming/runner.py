@@ -48,8 +48,9 @@ class Inbox:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The arriving rows as a stream with a declared schema."""
-        options = {"maxFilesPerTrigger": self.files_per_batch, **self.options}
-        return spark.readStream.load(self.path, self.format, schema, **options)
+        # By default Spark skips a file that is a week older than the newest one that it has seen.
+        defaults = {"maxFilesPerTrigger": self.files_per_batch, "maxFileAge": "36500d"}
+        return spark.readStream.load(self.path, self.format, schema, **{**defaults, **self.options})
 
 
 def apply_batches(
@@ -92,11 +93,14 @@ def run_stream(
     process: Callable[[DataFrame, int], None],
     settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Hand each batch to ``process``, continuing from the progress kept beside ``table``."""
+    """Hand each batch to ``process``, continuing from the progress kept beside ``table``.
+
+    Once the table has been rebuilt or reset, all files in the inbox count as new again.
+    """
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/_stream")
+        .option("checkpointLocation", table.progress_folder("stream"))
         .trigger(**trigger)
         .foreachBatch(process)
     )

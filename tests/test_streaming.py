@@ -1,6 +1,7 @@
 """Streams end with the batch result, even if they stop between a table's commit and their own."""
 
 import inspect
+import os
 from datetime import date
 from functools import partial
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from starloom.catalog import JOBS
 from starloom.keyphrases.jobs import extract_review_keyphrases
+from starloom.plans.maintenance import reset_warehouse
 from starloom.sources.schemas import FEED_LINES
 from starloom.sources.table import StoredTable
 from starloom.streaming.activity import (
@@ -98,6 +100,16 @@ def test_unreadable_checkins_are_quarantined(spark, inbox, deliver, target):
     assert_same_rows(refused.drop("reject_reason"), [("b", " n/a", 2), ("b", "", 1)])
 
 
+def test_old_files_count_and_a_reset_table_is_filled_again(spark, inbox, deliver, target):
+    deliver("raw_checkins", [{"business_id": "b", "date": "2020-01-01"}])
+    stream_daily_checkins(spark, inbox, target)
+    deliver("raw_checkins", [{"business_id": "b", "date": "2020-01-01"}])
+    os.utime(f"{inbox.path}/1.parquet", (10**9, 10**9))
+    assert_same_rows(stream_daily_checkins(spark, inbox, target), [("b", at("2020-01-01"), 2)])
+    reset_warehouse(spark, target)
+    assert_same_rows(stream_daily_checkins(spark, inbox, target), [("b", at("2020-01-01"), 2)])
+
+
 def test_refused_tips_are_quarantined_with_their_reason(spark, awkward, inbox, deliver, target):
     reasons = {
         "u,hot,,2025-01-01,2": None,
