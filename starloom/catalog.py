@@ -39,6 +39,7 @@ _ALL: tuple[Job, ...] = (
     feeds.parse_business_json,
     feeds.parse_tip_csv,
     database.publish_warehouse_to_database,
+    database.publish_stored_tables,
     database.reset_database,
     database.copy_reviews_between_databases,
     keyphrases.review_word_counts,

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 from starloom.catalog import JOBS
 from starloom.sources.jdbc import Database, DatabaseTable
-from starloom.sources.raw import FileSource, Source, Sources, SourcesLike
+from starloom.sources.raw import FileSource, RenamedSource, Source, Sources, SourcesLike
 from starloom.streaming.runner import Inbox
 
 _PREVIEW_ROWS = 10
@@ -61,7 +61,9 @@ def _sources(argument: str) -> Sources:
 
 
 def _source(settings: dict[str, Any]) -> Source:
-    return _database_table(settings) if "database" in settings else FileSource(**settings)
+    names = settings.pop("names", None)
+    source = _database_table(settings) if "database" in settings else FileSource(**settings)
+    return RenamedSource(source, names) if names else source
 
 
 def _database_table(settings: dict[str, Any]) -> DatabaseTable:

@@ -12,8 +12,8 @@ from starloom.operators.ranking import latest_per_key, number_rows, rank_in_grou
 from starloom.runtime import materialize
 from starloom.sources.feeds import good_lines, parse_business_lines
 from starloom.sources.raw import RawTables, SourcesLike
-from starloom.sources.table import Batch
-from starloom.spec import INT, LONG, REJECT_REASON, STRING, TIMESTAMP, TableSpec, record
+from starloom.sources.table import Batch, StoredTable
+from starloom.spec import INT, LONG, STRING, TIMESTAMP, TableSpec, record
 from starloom.warehouse.dimensions import distinct_businesses
 from starloom.warehouse.store import Warehouse
 
@@ -38,25 +38,19 @@ def business_dim_history(
 ) -> DataFrame:
     """Keep the versions of each business's name, address, place and open status; return them all.
 
-    Every record is logged once, even without a change, since a late line may land between two
-    equal ones. Only the businesses with newly logged records get their history rewritten.
+    Every record is stored once, even without a change, since a late line may land between two
+    equal ones. Only the businesses with new records get their history rewritten.
     """
     raw, warehouse = RawTables(spark, sources), Warehouse(spark, target)
-    log, history = warehouse.table(BUSINESS_RECORDS), warehouse.table(BUSINESS_HISTORY)
-
-    delivery = log.manifest().version + 1
-    records = parse_business_lines(unseen_lines(raw.business_feed, log), TRACKED)
-    if not log.exists():
-        records = union_all([records, distinct_businesses(raw.business, *TRACKED)])
-    stamped = records.withColumn("delivery", F.lit(delivery))
-    log.append(stamped.select(*log.spec.columns, "line", REJECT_REASON))
-
-    logged = log.read()
+    records, history = warehouse.table(BUSINESS_RECORDS), warehouse.table(BUSINESS_HISTORY)
+    delivery = _store_new_records(raw, records)
+    affected = records.read()
     if history.exists():
-        unapplied = logged.where(F.col("delivery") > history.manifest().batches[log.spec.name])
-        logged = lookup(logged, distinct_businesses(unapplied), ["business_id"], "left_semi")
+        applied = history.manifest().batches[delivery.writer]
+        changed = distinct_businesses(affected.where(F.col("delivery") > applied))
+        affected = lookup(affected, changed, ["business_id"], "left_semi")
     # More records never mean fewer versions, so no stored version is left over.
-    history.merge(business_versions(logged), Batch(log.spec.name, delivery))
+    history.merge(business_versions(affected), delivery)
     return history.read()
 
 
@@ -106,3 +100,13 @@ def business_versions(records: DataFrame) -> DataFrame:
         F.col("valid_from").alias("valid_to"),
     )
     return versions.join(ends, BUSINESS_VERSION, "left").select(*BUSINESS_HISTORY.columns)
+
+
+def _store_new_records(raw: RawTables, table: StoredTable) -> Batch:
+    """Append the records that are not stored yet, marked with the number of this delivery."""
+    delivery = Batch(table.spec.name, table.manifest().version + 1)
+    records = parse_business_lines(unseen_lines(raw.business_feed, table), TRACKED)
+    if not table.exists():
+        records = union_all([records, distinct_businesses(raw.business, *TRACKED)])
+    table.append(records.withColumn("delivery", F.lit(delivery.number)))
+    return delivery

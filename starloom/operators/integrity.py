@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom.operators.joins import lookup
-from starloom.runtime import materialize
-from starloom.spec import REJECT_REASON, TableSpec
+from starloom.runtime import is_small, materialize
+from starloom.spec import REJECT_REASON, ForeignKey, TableSpec
 
 NULL_KEY = "null_key"
 REPEATED = "repeated"
@@ -62,29 +62,40 @@ def flag_violations(
     """
     rows = conform_schema(rows, spec.schema)
     key = spec.primary_key
-    flag_surplus = _flag_surplus_of_natural_key if spec.natural_key else _flag_surplus_in_place
+    flag_surplus = _flag_surplus_in_place if spec.grouped_by_key else _flag_surplus_if_any
     key_reason = F.when(_has_null(key), NULL_KEY).when(F.col("_surplus"), REPEATED)
     flagged = flag_surplus(rows, key).withColumn(REJECT_REASON, key_reason)
     for foreign_key in spec.foreign_keys:
-        column = foreign_key.column
-        known = _known(parents[foreign_key.parent], column)
-        if foreign_key.skewed:
-            flagged = lookup(flagged, known, [column], "left", skewed_like=rows)
-        else:
-            flagged = flagged.join(known, column, "left")
-        orphan = F.when(F.col(column).isNotNull() & F.col("_known").isNull(), f"unknown_{column}")
-        flagged = flagged.withColumn(REJECT_REASON, F.coalesce(REJECT_REASON, orphan))
-        flagged = flagged.drop("_known")
+        unknown = F.when(F.col("_orphan"), f"unknown_{foreign_key.column}")
+        reason = F.coalesce(REJECT_REASON, unknown)
+        matched = _flag_orphans(flagged, rows, parents[foreign_key.parent], foreign_key)
+        flagged = matched.select(*spec.columns, reason.alias(REJECT_REASON))
     return flagged.select(*spec.columns, REJECT_REASON)
 
 
+def _flag_orphans(
+    flagged: DataFrame, rows: DataFrame, parent: DataFrame, foreign_key: ForeignKey
+) -> DataFrame:
+    """Against a large parent, find the unknown values first, from that one column of ``rows``.
+
+    They are usually few enough to be broadcast, and then the whole rows are never shuffled.
+    """
+    column = foreign_key.column
+    known = _known(parent, column)
+    if not foreign_key.skewed or is_small(known):
+        is_orphan = F.col(column).isNotNull() & F.col("_known").isNull()
+        return flagged.join(known, column, "left").withColumn("_orphan", is_orphan)
+    unknown = broken_foreign_keys(rows, parent, column).select(column, F.lit(True).alias("_orphan"))
+    return lookup(flagged, materialize(unknown), [column], "left", skewed_like=rows)
+
+
 def _flag_surplus_in_place(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Generated keys are never hot, and an aggregate is already partitioned by its key."""
+    """An aggregate has no hot key and is already partitioned by its key."""
     occurrence = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
     return rows.withColumn("_surplus", occurrence > 1)
 
 
-def _flag_surplus_of_natural_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def _flag_surplus_if_any(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Look at the key columns first, so that a clean table is never shuffled whole.
 
     Of the rows of a repeated key the smallest is kept, which an aggregate finds without bringing

@@ -99,4 +99,5 @@ class _Salting:
         if self._parts is not None:
             every_salt = F.explode(F.sequence(F.lit(0), self._parts - 1))
             dimension = dimension.withColumn(_SALT, every_salt)
-        return dealt.join(dimension, self.columns, how).drop(_SALT)
+        # Neither side has passed the size check, so Spark must not broadcast on a low estimate.
+        return dealt.join(dimension.hint("merge"), self.columns, how).drop(_SALT)

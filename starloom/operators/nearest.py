@@ -18,7 +18,7 @@ from starloom.functions.geo import (
 )
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import number_rows, top_k_per_group
-from starloom.runtime import materialize_measured
+from starloom.runtime import materialize, materialize_measured
 
 _SITE = ["label", "latitude", "longitude"]
 
@@ -39,6 +39,7 @@ def nearest_neighbors(places: DataFrame, k: int, meters: float) -> DataFrame:
     ``places`` has one row for each id and label, with valid ``latitude`` and ``longitude``. The
     result has ``id``, ``position``, ``neighbor_id`` and ``distance_m``; ties go by id.
     """
+    places = materialize(places)
     # A place may find itself, so each site looks for one more than k. Of the places of one site,
     # only that many can ever be found.
     residents = top_k_per_group(places, _SITE, ["id"], k + 1, "seniority")

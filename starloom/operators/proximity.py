@@ -89,7 +89,7 @@ def _nearby_pairs(cubes: DataFrame) -> DataFrame:
     own_block, blocks_in_reach = cube_of(cube, width), cubes_around(cube, _REACH_IN_CUBES, width)
     first = cubes.select(F.explode(blocks_in_reach), cube, whole).toDF("block", "a", "first")
     second = cubes.select(own_block, cube, whole).toDF("block", "b", "second")
-    return first.join(second, "block").where(F.col("a") < F.col("b"))
+    return first.join(second.hint("merge"), "block").where(F.col("a") < F.col("b"))
 
 
 def _pairs_of_parts(pairs: DataFrame, parts: DataFrame) -> DataFrame:

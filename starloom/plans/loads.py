@@ -16,7 +16,7 @@ from starloom.warehouse.business_facts import business_facts, business_years
 from starloom.warehouse.checkins import extract_checkins
 from starloom.warehouse.dimensions import business_bridge, business_dim, geolocation_dim
 from starloom.warehouse.store import Warehouse
-from starloom.warehouse.tips import extract_tips
+from starloom.warehouse.tips import extract_tips, kept_tips
 from starloom.warehouse.user_facts import user_facts
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,7 @@ def load_business_dim(
     """
     rows = business_dim(RawTables(spark, sources).business)
     table = Warehouse(spark, target).load(model.BUSINESS, rows)
-    refused = sum(table.manifest().rejected.values())
+    refused = table.manifest().rejected_rows
     if refused:
         examples = table.rejected().select("business_id").take(_IDS_NAMED_IN_WARNING)
         ids = {row.business_id for row in examples}
@@ -91,7 +91,7 @@ def load_reviews(spark: SparkSession, sources: SourcesLike, target: str | None =
     aside; a null user or business is legal.
     """
     raw = RawTables(spark, sources)
-    rows = raw.landed("raw_reviews", "text")
+    rows = raw.landed_review_details()
     warehouse = Warehouse(spark, target)
     return warehouse.load(model.REVIEWS, rows, business=raw.business, users=raw.users).offered()
 
@@ -99,7 +99,7 @@ def load_reviews(spark: SparkSession, sources: SourcesLike, target: str | None =
 def business_year_phrases(spark: SparkSession, sources: SourcesLike) -> DataFrame:
     """Summarize each business and year: review count, mean rating and all distinct phrases."""
     raw = RawTables(spark, sources)
-    return business_years(raw.landed("raw_reviews", "text"), raw.keywords)
+    return business_years(raw.landed_review_details(), raw.keywords)
 
 
 def load_business_facts(
@@ -107,7 +107,7 @@ def load_business_facts(
 ) -> DataFrame:
     """Load the yearly business facts: location, review volume, mean rating and top words."""
     raw = RawTables(spark, sources)
-    reviews, keywords = raw.landed("raw_reviews", "text"), raw.landed("raw_keywords")
+    reviews, keywords = raw.landed_review_details(), raw.landed("raw_keywords")
     return store_business_facts(Warehouse(spark, target), raw.business, reviews, keywords)
 
 
@@ -130,5 +130,5 @@ def load_user_facts(
     """
     raw = RawTables(spark, sources)
     users = raw.landed("raw_users")
-    rows = user_facts(users, raw.reviews, extract_tips(raw.tips, raw.business))
+    rows = user_facts(users, raw.reviews, kept_tips(raw.tips.drop("text"), raw.business))
     return Warehouse(spark, target).load(model.USERS_FACTS, rows, users=users).offered()

@@ -43,12 +43,11 @@ def tip_drop_reasons(
 ) -> DataFrame:
     """Account for every raw tip by its outcome, and store those that are not loaded."""
     raw = RawTables(spark, sources)
-    authors = raw.users.select("user_id", F.lit("loaded").alias("_if_known"))
-    tips = with_drop_reason(raw.tips, raw.business)
-    outcome = F.coalesce("drop_reason", "_if_known", F.lit("unknown_author")).alias("outcome")
-    outcomes = lookup(tips, authors, ["user_id"], "left", skewed_like=raw.tips).select(
-        *RAW_TIPS.names, outcome
-    )
+    authors = raw.users.select("user_id", F.lit(True).alias("is_known"))
+    judged = with_drop_reason(raw.tips, raw.business)
+    tips = lookup(judged, authors, ["user_id"], "left", skewed_like=raw.tips)
+    if_kept = F.when(F.col("is_known"), "loaded").otherwise("unknown_author")
+    outcomes = tips.select(*RAW_TIPS.names, F.coalesce("drop_reason", if_kept).alias("outcome"))
     dropped = outcomes.where(F.col("outcome") != "loaded")
     Warehouse(spark, target).table(DROPPED_TIPS).replace(dropped)
     return outcomes.groupBy("outcome").agg(

@@ -109,9 +109,10 @@ def checkins_by_opening_hours(spark: SparkSession, sources: SourcesLike) -> Data
 
     weekly_minutes = F.aggregate("spans.minutes", F.lit(0), lambda total, n: total + n)
     inside = or_zero(F.sum(F.when(F.exists("spans", holds_checkin), F.col("checkin_count"))))
+    # Spark takes the counts to be as small as the packed rows, and would broadcast them.
     return (
         hours.withColumn("weekly_minutes", weekly_minutes)
-        .join(counts, "business_id", "left")
+        .join(counts.hint("merge"), "business_id", "left")
         .groupBy("business_id")
         .agg(
             F.max("weekly_minutes").alias("weekly_minutes"),

@@ -25,7 +25,7 @@ def ranked_business_words(
     """List the top words behind the business facts with counts, by business, rank and year."""
     raw = RawTables(spark, sources)
     return (
-        business_year_words(raw.landed("raw_reviews", "text"), raw.landed("raw_keywords"), k)
+        business_year_words(raw.landed_review_details(), raw.landed("raw_keywords"), k)
         .join(located_businesses(raw.business), "business_id")
         .select(*BUSINESS_YEAR, F.posexplode("top_words").alias("index", "entry"))
         .select(*BUSINESS_YEAR, (F.col("index") + 1).alias("word_rank"), "entry.*")

@@ -94,9 +94,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the estimated size of ``rows`` is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether the estimated size of ``rows`` is within the session's broadcast threshold.
+
+    Spark's estimate ignores the rows that an ``explode`` adds, so such a plan is never small.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return plan.stats().sizeInBytes() <= threshold and "Generate " not in plan.treeString()
 
 
 def leaves_cores_idle(rows: DataFrame) -> bool:

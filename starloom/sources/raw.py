@@ -1,17 +1,18 @@
 """Where the raw inputs lie, and the frames that jobs read from there."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from starloom.operators.integrity import conform_schema
 from starloom.runtime import materialize
 from starloom.sources import files
 from starloom.sources.schemas import SCHEMAS
 from starloom.sources.table import StoredTable
-from starloom.spec import TableSpec
+from starloom.spec import TableSpec, record
 
 
 class Source(Protocol):
@@ -63,6 +64,31 @@ class FileSource:
         return _SCANS[self.format](spark, self.path, schema, **self.options)
 
 
+@dataclass(frozen=True)
+class RenamedSource:
+    """A source that has its own ``names`` for some declared columns or nested fields."""
+
+    source: Source
+    names: Mapping[str, str]
+
+    @property
+    def columnar(self) -> bool:
+        """Whether it is cheap to read some of the columns several times."""
+        return self.source.columnar
+
+    def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
+        """The input's rows in the declared schema."""
+        rows = self.source.read(spark, self._as_named_there(schema)).toDF(*schema.names)
+        return conform_schema(rows, schema)
+
+    def _as_named_there(self, kind: DataType) -> DataType:
+        if not isinstance(kind, StructType):
+            return kind
+        return record(
+            **{self.names.get(f.name, f.name): self._as_named_there(f.dataType) for f in kind}
+        )
+
+
 @dataclass(frozen=True)
 class Sources:
     """The place of each raw input: its entry in ``tables``, else ``<folder>/<name>.parquet``."""
@@ -98,7 +124,7 @@ class RawTables:
         """The named input in its declared schema."""
         return self._sources.locate(name).read(self._spark, SCHEMAS[name])
 
-    def landed(self, name: str, *without: str) -> DataFrame:
+    def landed(self, name: str, without: Sequence[str] = ()) -> DataFrame:
         """An input for a job that reads it several times, less the columns that it never needs.
 
         Text files are parsed, and database tables fetched, only once.
@@ -106,6 +132,10 @@ class RawTables:
         rows = self.read(name).drop(*without)
         return rows if self._sources.locate(name).columnar else materialize(rows)
 
+    def landed_review_details(self) -> DataFrame:
+        """The reviews without their text, for a job that reads them several times."""
+        return self.landed("raw_reviews", without=["text"])
+
     @property
     def business(self) -> DataFrame:
         """Business records; a business may come several times, always unchanged."""

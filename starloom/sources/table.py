@@ -72,6 +72,16 @@ class Manifest:
     rejected: dict[str, int] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def base_rows(self) -> int:
+        """The number of rows before any patches."""
+        return sum(self.base.values())
+
+    @property
+    def rejected_rows(self) -> int:
+        """The number of rows in the quarantine."""
+        return sum(self.rejected.values())
+
 
 class StoredTable:
     """A table in a folder, together with its quarantine.
@@ -211,8 +221,7 @@ class StoredTable:
         return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in in_use]
 
     def _fold_patches(self, manifest: Manifest) -> None:
-        patch_rows, base_rows = sum(manifest.patches.values()), sum(manifest.base.values())
-        if patch_rows > _PATCH_SHARE_WORTH_REWRITING * base_rows:
+        if sum(manifest.patches.values()) > _PATCH_SHARE_WORTH_REWRITING * manifest.base_rows:
             self.compact()
             return
         staged = self.stage(self._latest_patches(manifest))

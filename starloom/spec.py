@@ -42,15 +42,15 @@ class ForeignKey:
 class TableSpec:
     """The name, schema and keys of a stored table.
 
-    ``natural_key`` is true where key values come from a source, which may repeat them without
-    limit, and false where the job that builds the table generates them.
+    ``grouped_by_key`` says that the rows come from an aggregation by (part of) the primary key,
+    which makes that key free to check.
     """
 
     name: str
     schema: T.StructType
     primary_key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
-    natural_key: bool = False
+    grouped_by_key: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -73,5 +73,5 @@ class TableSpec:
             T.StructType.fromJson(value["schema"]),
             tuple(value["primary_key"]),
             tuple(ForeignKey(**key) for key in value["foreign_keys"]),
-            value["natural_key"],
+            value["grouped_by_key"],
         )

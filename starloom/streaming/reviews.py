@@ -71,7 +71,7 @@ def stream_business_year_ratings(
     a year that is left without reviews is deleted.
     """
     raw, table = RawTables(spark, sources), Warehouse(spark, target).table(BUSINESS_YEAR_RATINGS)
-    reviews, has_business = raw.landed("raw_reviews", "text"), F.col("business_id").isNotNull()
+    reviews, has_business = raw.landed_review_details(), F.col("business_id").isNotNull()
     if not table.exists():
         starting = yearly_rating_sums(reviews.where(has_business))
         table.replace(starting.withColumn("stars", mean_stars()))

@@ -27,7 +27,6 @@ BUSINESS = TableSpec(
         **HOURS_COLUMNS,
     ),
     primary_key=("business_id",),
-    natural_key=True,
 )
 
 GEOLOCATION = TableSpec(
@@ -36,13 +35,14 @@ GEOLOCATION = TableSpec(
     primary_key=("geolocation_id",),
 )
 
-USERS = TableSpec("users", RAW_USERS, primary_key=("user_id",), natural_key=True)
+USERS = TableSpec("users", RAW_USERS, primary_key=("user_id",))
 
 CHECKINS = TableSpec(
     "checkins",
     record(business_id=STRING, date=TIMESTAMP, checkins_count=INT),
     primary_key=("business_id", "date"),
     foreign_keys=(ForeignKey("business_id", "business", skewed=False),),
+    grouped_by_key=True,
 )
 
 TIPS = TableSpec(
@@ -64,7 +64,6 @@ REVIEWS = TableSpec(
     record(**REVIEW_COLUMNS),
     primary_key=("review_id",),
     foreign_keys=(ForeignKey("business_id", "business"), ForeignKey("user_id", "users")),
-    natural_key=True,
 )
 
 BUSINESS_FACTS = TableSpec(
@@ -82,6 +81,7 @@ BUSINESS_FACTS = TableSpec(
         ForeignKey("business_id", "business", skewed=False),
         ForeignKey("geolocation_id", "geolocation"),
     ),
+    grouped_by_key=True,
 )
 
 USERS_FACTS = TableSpec(
@@ -98,6 +98,7 @@ USERS_FACTS = TableSpec(
     ),
     primary_key=("user_id", "year"),
     foreign_keys=(ForeignKey("user_id", "users", skewed=False),),
+    grouped_by_key=True,
 )
 
 # The tables of a stage depend only on earlier stages, so they can be loaded side by side.

@@ -44,6 +44,9 @@ class Warehouse:
 
     def read_all(self) -> dict[str, DataFrame]:
         """The current rows of the eight tables by name, parents before children."""
+        missing = [spec.name for spec in TABLES if not self.table(spec).exists()]
+        if missing:
+            raise FileNotFoundError(f"{self.path} lacks the tables {', '.join(missing)}")
         return {spec.name: self.table(spec).read() for spec in TABLES}
 
     def register_views(self) -> None:

@@ -10,15 +10,16 @@ from tests.support import assert_same_rows
 
 
 def test_a_job_runs_from_a_settings_file(spark, tmp_path, target, monkeypatch):
-    (tmp_path / "business.jsonl").write_text('{"business_id": "b", "city": "M", "state": "A"}\n')
-    source = {"path": "${DELIVERY}/business.jsonl", "format": "json"}
+    (tmp_path / "business.jsonl").write_text('{"id": "b", "hours": {"Monday": "9:0-17:0"}}\n')
+    names = {"business_id": "id", "monday": "Monday"}
+    source = {"path": "${DELIVERY}/business.jsonl", "format": "json", "names": names}
     settings = tmp_path / "sources.json"
     settings.write_text(json.dumps({"tables": {"raw_business": source}}))
     monkeypatch.setenv("DELIVERY", str(tmp_path))
     output = str(tmp_path / "result")
-    options = [f"--sources={settings}", f"--target={target}", f"--output={output}"]
-    main(["load_geolocation_dim", *options])
-    assert_same_rows(spark.read.parquet(output), [(1, "A", "M")])
+    main(["load_business_dim", f"--sources={settings}", f"--target={target}", f"--output={output}"])
+    result = spark.read.parquet(output).select("business_id", "monday", "friday")
+    assert_same_rows(result, [("b", "9:0-17:0", None)])
 
 
 @pytest.mark.usefixtures("spark")

@@ -87,10 +87,10 @@ def test_key_reports(spark):
     assert_same_rows(broken_foreign_keys(children, keys, "key"), [("z", 2)])
 
 
-@pytest.mark.parametrize("natural_key", [True, False])
-def test_each_row_gets_its_first_reason(either_spark, natural_key):
+@pytest.mark.parametrize("grouped_by_key", [True, False])
+def test_each_row_gets_its_first_reason(either_spark, grouped_by_key):
     schema, foreign_keys = record(id=STRING, owner=STRING), (ForeignKey("owner", "owners"),)
-    spec = TableSpec("things", schema, ("id",), foreign_keys, natural_key)
+    spec = TableSpec("things", schema, ("id",), foreign_keys, grouped_by_key)
     expected = [
         ("a", "known", None),
         ("a", "known", "repeated"),
