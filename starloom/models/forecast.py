@@ -70,6 +70,6 @@ def _exposure(months_before_last: Column, season: list[float]) -> Column:
 
 
 def _poisson_median(rate: Column) -> Column:
-    """A close approximation (Choi, 1994) that is exact about whether the median is zero."""
+    """The usual closed-form approximation; up to a rate of ln 2 the median is 0."""
     median = F.when(rate > F.log(F.lit(2.0)), F.floor(rate + 1 / 3 - 0.02 / rate))
     return or_zero(median).cast("double")

@@ -168,7 +168,7 @@ business_facts AS (
 
 user_review_years AS (
     SELECT edition, user_id, year, count(*) AS review_count,
-        -- Rounds half up in integers, since round() on a double would not.
+        -- Half up to two decimals, in integers because a double would miss some halves.
         sign(sum(stars)) * ((200 * abs(sum(stars)) + count(stars)) // (2 * count(stars))) / 100
             AS average_stars,
         count(DISTINCT business_id) AS business_count,
