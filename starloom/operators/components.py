@@ -8,24 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.runtime import materialize, materialize_measured
+from starloom.runtime import Scratch, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that an ``(a, b)`` edge links to another and the name of its ``component``."""
+    components = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     steps: list[DataFrame] = []
-    while True:
-        edges, found = materialize_measured(_both_ways(edges), edges=F.count("*"))
-        if not found["edges"]:
-            break
-        merges = materialize(_merges(edges, seed=len(steps)))
-        steps.append(merges)
-        edges = _rename(_rename(edges, "a", merges, edges), "b", merges, edges)
-
-    components = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    for merges in reversed(steps):
-        components = _rename(merges, "component", components, merges)
-    return components
+    with Scratch() as scratch:
+        links, found = scratch.keep_measured(_both_ways(edges), edges=F.count("*"))
+        while found["edges"]:
+            merges = scratch.keep(_merges(links, seed=len(steps)))
+            steps.append(merges)
+            contracted = _rename(_rename(links, "a", merges, links), "b", merges, links)
+            earlier = links
+            links, found = scratch.keep_measured(_both_ways(contracted), edges=F.count("*"))
+            scratch.release(earlier)
+
+        for merges in reversed(steps):
+            components = _rename(merges, "component", components, merges)
+        return materialize(components)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

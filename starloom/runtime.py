@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any, TypeVar
+from typing import Any, Self, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -56,27 +56,60 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from the written copy.
+class Scratch:
+    """Intermediate results in the shared folder, which last until the end of a ``with`` block.
 
-    This cuts the lineage in a way that survives lost executors, and it tells the optimizer the
-    true size of the result. The copy is removed when the application ends.
+    A written copy cuts the lineage in a way that survives lost executors, and it tells the
+    optimizer the true size of the result. Only folders that this object wrote are ever removed.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    file_system, location = hadoop_path(spark, folder)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and continue from the written copy."""
+        spark = rows.sparkSession
+        folder = new_folder(spark, "scratch")
+        rows.write.parquet(folder)
+        file_system, location = hadoop_path(spark, folder)
+        file_system.deleteOnExit(location)
+        copy = spark.read.schema(rows.schema).parquet(folder)
+        self._folders[copy] = folder
+        return copy
+
+    def keep_measured(
+        self, rows: DataFrame, /, **measures: Column
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``keep``, and also evaluate the named aggregates in the same pass."""
+        observation = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.keep(rows.observe(observation, *named)), observation.get
+
+    def release(self, *copies: DataFrame) -> None:
+        """Remove superseded copies early. Frames that ``keep`` did not return are left alone."""
+        for copy in copies:
+            if folder := self._folders.pop(copy, None):
+                file_system, location = hadoop_path(copy.sparkSession, folder)
+                file_system.delete(location, True)
+                file_system.cancelDeleteOnExit(location)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like ``Scratch.keep``, for a copy that has to last until the application ends."""
+    return Scratch().keep(rows)
 
 
 def materialize_measured(
     rows: DataFrame, /, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and also evaluate the named aggregates in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return Scratch().keep_measured(rows, **measures)
 
 
 @contextmanager
