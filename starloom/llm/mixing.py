@@ -10,7 +10,9 @@ is worked out once, and every block finds its slot by arithmetic and a join, all
 functions. No source passes through a single task.
 """
 
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 from math import gcd
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,26 +42,25 @@ class TargetWeights:
 
 
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.5, resolution: int = 1000
+    docs: DataFrame, exponent: float = 0.5, tail_share: float = 0.1, resolution: int = 1000
 ) -> TargetWeights:
     """Weights in proportion to a power of the sources' sizes, which holds back the large ones.
 
-    No source gets over ``max_boost`` times its share of the documents, or it would run out and end
-    the mixture early. Sources with less than one in ``resolution`` documents count as the others,
-    so that at most ``resolution`` rows leave the executors.
+    The smallest sources, which together have under ``tail_share`` of the documents, are drawn from
+    no faster than the next larger one, or they would run out and end the mixture early. Sources
+    with less than one in ``resolution`` documents count as the others, so that at most
+    ``resolution`` rows leave the executors.
     """
     n_docs = docs.count()
     large = F.col("source").isNotNull() & (F.col("count") * resolution >= n_docs)
-    sizes = dict(sorted(docs.groupBy("source").count().where(large).collect()))
-    if not sizes:
+    listed = dict(sorted(docs.groupBy("source").count().where(large).collect()))
+    if not listed:
         return TargetWeights({}, others=1)
-    others = n_docs - sum(sizes.values())
-    scale = sum(size**exponent for size in [*sizes.values(), others] if size)
-
-    def weight(size: int) -> int:
-        return round(resolution * min(size**exponent / scale, max_boost * size / n_docs))
-
-    return TargetWeights({source: weight(size) for source, size in sizes.items()}, weight(others))
+    sizes = [*listed.values(), n_docs - sum(listed.values())]
+    beyond_tail = sorted(sizes)[bisect_left([*accumulate(sorted(sizes))], tail_share * n_docs)]
+    tempered = [size * max(size, beyond_tail, 1) ** (exponent - 1) for size in sizes]
+    *weights, others = [int(round(resolution * size / sum(tempered), 6)) for size in tempered]
+    return TargetWeights(dict(zip(listed, weights, strict=True)), others)
 
 
 def schedule_sources(

@@ -6,6 +6,7 @@ distance. Everything here is built from DataFrame functions and runs in the JVM.
 """
 
 import json
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,9 @@ from starloom.llm.text_signals import (
 )
 from starloom.operators.ranking import top_k_per_group
 
+# The one bin of the word histogram that takes all numbers and marks.
+NO_LETTERS = ""
+
 # Shares are rounded to this many steps, which bounds the memory of their exact medians.
 _SHARE_STEPS = 2000
 _REFERENCES_TYPE = "array<struct<characters: array<double>, words: map<string, double>>>"
@@ -74,6 +78,7 @@ class QualityRules:
     A text fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated five-word windows. The histograms of a short text are
     mostly chance, so a distance is null, and no reason to reject, below its ``*_test_min_*`` length.
+    Above it, the word test still allows for the divergence that chance gives a text of that length.
 
     A null text has no words and fails. Each row is judged by itself, whether its id is null or
     repeated, and columns other than ``doc_id``, ``text`` and ``lang`` play no part.
@@ -84,7 +89,7 @@ class QualityRules:
     character_test_min_chars: int = 150
     max_character_distance: float = 0.3
     word_test_min_words: int = 50
-    max_word_distance: float = 0.38
+    max_word_distance: float = 0.26
     common_words: int = 24
     min_reference_texts: int = 5
     max_references: int = 1000
@@ -102,11 +107,12 @@ class QualityRules:
         words = texts.where(_is_one_of(F.col("lang"), [row.lang for row in languages]))
         counts = (
             words.select("lang", F.explode("words").alias("word"))
-            .groupBy("lang", F.lower("word").alias("word"))
+            .groupBy("lang", _bin_of(F.col("word")).alias("word"))
             .agg(F.count("*").alias("n"))
         )
-        common = top_k_per_group(counts, ["lang"], [F.desc("n"), "word"], self.common_words)
-        counts_of = {row.lang: {} for row in languages}
+        order = [F.col("word") != NO_LETTERS, F.desc("n"), "word"]
+        common = top_k_per_group(counts, ["lang"], order, self.common_words)
+        counts_of = {row.lang: {NO_LETTERS: 0} for row in languages}
         for row in sorted(common.collect(), key=lambda row: row.position):
             counts_of[row.lang][row.word] = row.n
         return [
@@ -169,8 +175,9 @@ class QualityRules:
         base_failed = (n_words < self.min_words) | (
             100 * measures["n_repeat_words"] > self.max_repeat_percent * n_words
         )
+        by_chance = self.common_words / (8 * math.log(2)) / F.greatest(n_words, F.lit(1))
         diverges = (measures["character_distance"] > self.max_character_distance) | (
-            measures["word_distance"] > self.max_word_distance
+            measures["word_distance"] > F.sqrt(self.max_word_distance**2 + by_chance)
         )
         counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
         return _struct(
@@ -193,7 +200,7 @@ class QualityRules:
 
     def _word_distance(self, words: Column, references: list[LanguageReference]) -> Column:
         vocabulary = sorted({word for reference in references for word in reference.words})
-        hits = F.filter(F.transform(words, lambda word: F.lower(word)), lambda w: w.isin(vocabulary))
+        hits = F.filter(F.transform(words, _bin_of), lambda word: word.isin(vocabulary))
 
         def histogram(hits: Column) -> Column:
             def entry(word: Column) -> Column:
@@ -217,6 +224,10 @@ class QualityRules:
         return F.when(comparable & long_enough, F.array_min(distances))
 
 
+def _bin_of(word: Column) -> Column:
+    return F.when(word.rlike(r"\p{L}"), F.lower(word)).otherwise(NO_LETTERS)
+
+
 def _with_rest(shares: Column) -> Column:
     """Complete a distribution with one bin for everything that it does not list."""
     return F.array_append(shares, F.aggregate(shares, F.lit(1.0), lambda rest, share: rest - share))
