@@ -136,26 +136,38 @@ def is_small(rows: DataFrame) -> bool:
     return plan.stats().sizeInBytes() <= threshold and "Generate " not in plan.treeString()
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether ``rows`` comes from too few and too small files to give every core a task."""
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Shuffle rows evenly into as many tasks as their input fills, and at least one per core."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = max(scans.apply(index).stats().sizeInBytes() for index in range(scans.size()))
-    one_split_per_core = cores * spark._jconf.filesMaxPartitionBytes()
-    return _WORTH_SPREADING_BYTES < size < one_split_per_core and len(rows.inputFiles()) < cores
+    splits = -(-_input_bytes(rows) // spark._jconf.filesMaxPartitionBytes())
+    return rows.repartition(max(splits, spark.sparkContext.defaultParallelism))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Prepare for costly per-row work: deal a small input out to all cores by a unique ``key``.
+    """Prepare for costly per-row work: deal a few small files out to all cores by a unique ``key``.
 
-    Large inputs already have enough tasks and are never shuffled.
+    Larger inputs are left alone: their scan has enough tasks, or has dealt the rows out itself.
     """
-    if leaves_cores_idle(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, key)
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    one_split_per_core = cores * spark._jconf.filesMaxPartitionBytes()
+    if (
+        _WORTH_SPREADING_BYTES < _input_bytes(rows) < one_split_per_core
+        and len(rows.inputFiles()) < cores
+        and "Repartition" not in rows._jdf.queryExecution().optimizedPlan().treeString()
+    ):
+        return rows.repartition(cores, key)
     return rows
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the largest input of ``rows`` whose size Spark knows."""
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [scans.apply(index).stats().sizeInBytes() for index in range(scans.size())]
+    unknown = rows.sparkSession._jconf.defaultSizeInBytes()
+    return max((size for size in sizes if size < unknown), default=0)
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

@@ -3,10 +3,14 @@
 The writers fail if their folder exists; they never replace what is there.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StructField, StructType
 
-from starloom.spec import STRING
+from starloom.runtime import deal_out
+from starloom.spec import BROKEN_LINE, STRING, record
+
+_TEXT_MAP = MapType(STRING, STRING)
 
 # RFC 4180 with a header. No real field equals the null marker, so a bare empty field is read as
 # null and a quoted one as the empty string.
@@ -31,13 +35,44 @@ _CSV_WRITE_OPTIONS = {
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read Parquet files."""
+    """Read Parquet files, which must have all the declared columns."""
+    found = [name.lower() for name in spark.read.options(**options).parquet(path).columns]
+    missing = [name for name in schema.names if name.lower() not in found]
+    if missing:
+        raise ValueError(f"{path} lacks {', '.join(missing)}")
     return spark.read.options(**options).schema(schema).parquet(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read JSON Lines. A line that cannot be parsed gives a row of nulls."""
-    return spark.read.options(**options).schema(schema).json(path)
+    """Read JSON Lines; a line that is cut off or has a value of the wrong type fails the job.
+
+    The keys of a nested object of texts, such as the weekdays of the hours, may be in any case.
+    """
+    reader = spark.read.options(**{"mode": "FAILFAST", **options})
+    as_delivered = {f.name: _TEXT_MAP if _has_texts(f.dataType) else f.dataType for f in schema}
+
+    def entry(column: str, key: str) -> Column:
+        matches = F.map_filter(column, lambda name, _: F.lower(name) == key.lower())
+        return F.get(F.map_values(matches), 0).alias(key)
+
+    nested = {
+        f.name: F.when(F.isnotnull(f.name), F.struct(*[entry(f.name, k) for k in f.dataType.names]))
+        for f in schema
+        if _has_texts(f.dataType)
+    }
+    return reader.schema(record(**as_delivered)).json(path).withColumns(nested)
+
+
+def scan_json_leniently(
+    spark: SparkSession, path: str, schema: StructType, **options: str
+) -> DataFrame:
+    """Like ``scan_json``, but a broken line gives a row with its text in ``broken_line``.
+
+    Spark checks only the fields that a query uses, so store the whole result before using it.
+    """
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": BROKEN_LINE}
+    fields = StructType([*schema, StructField(BROKEN_LINE, STRING)])
+    return scan_json(spark, path, fields, **(lenient | options))
 
 
 def scan_json_array(
@@ -45,11 +80,11 @@ def scan_json_array(
 ) -> DataFrame:
     """Read UTF-8 files that each hold one JSON array of records.
 
-    Such a file cannot be split, so large inputs must come as many files. A broken file fails the
-    job, because all its records would otherwise be lost unnoticed.
+    One task has to parse a whole file, so its records are dealt out before any further work. A
+    broken file fails the job, because all its records would otherwise be lost unnoticed.
     """
-    defaults = {"multiLine": "true", "encoding": "UTF-8", "mode": "FAILFAST"}
-    return scan_json(spark, path, schema, **(defaults | options))
+    defaults = {"multiLine": "true", "encoding": "UTF-8"}
+    return deal_out(scan_json(spark, path, schema, **(defaults | options)))
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -76,3 +111,7 @@ def sink_json(rows: DataFrame, path: str) -> None:
 def sink_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files that ``scan_csv`` reads back unchanged."""
     rows.write.options(**_CSV_WRITE_OPTIONS).csv(path)
+
+
+def _has_texts(kind: DataType) -> bool:
+    return isinstance(kind, StructType) and all(field.dataType == STRING for field in kind)

@@ -1,18 +1,22 @@
 """Where the raw inputs lie, and the frames that jobs read from there."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from starloom.operators.integrity import conform_schema
-from starloom.runtime import materialize
+from starloom.runtime import materialize, materialize_measured
 from starloom.sources import files
 from starloom.sources.schemas import SCHEMAS
 from starloom.sources.table import StoredTable
-from starloom.spec import TableSpec, record
+from starloom.spec import BROKEN_LINE, REJECT_REASON, TableSpec, record
+
+log = logging.getLogger(__name__)
 
 
 class Source(Protocol):
@@ -23,7 +27,7 @@ class Source(Protocol):
         """Whether it is cheap to read some of the columns several times."""
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The input's rows in the declared schema."""
+        """The input's rows in the declared schema, and ``broken_line`` if lines can be broken."""
 
 
 def _scan_stored_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -35,7 +39,7 @@ def _scan_stored_table(spark: SparkSession, path: str, schema: StructType) -> Da
 
 _SCANS = {
     "parquet": files.scan_parquet,
-    "json": files.scan_json,
+    "json": files.scan_json_leniently,
     "json_array": files.scan_json_array,
     "csv": files.scan_csv,
     "table": _scan_stored_table,
@@ -78,8 +82,9 @@ class RenamedSource:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The input's rows in the declared schema."""
-        rows = self.source.read(spark, self._as_named_there(schema)).toDF(*schema.names)
-        return conform_schema(rows, schema)
+        rows = self.source.read(spark, self._as_named_there(schema))
+        fields = StructType([*schema, *rows.schema[len(schema) :]])
+        return conform_schema(rows.toDF(*fields.names), fields)
 
     def _as_named_there(self, kind: DataType) -> DataType:
         if not isinstance(kind, StructType):
@@ -119,18 +124,47 @@ class RawTables:
     def __init__(self, spark: SparkSession, sources: SourcesLike) -> None:
         self._spark = spark
         self._sources = sources if isinstance(sources, Sources) else Sources(str(sources))
+        self._parsed: dict[tuple[str, ...], DataFrame] = {}
+        self._broken_lines: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        """The named input in its declared schema."""
-        return self._sources.locate(name).read(self._spark, SCHEMAS[name])
+        """The named input in its declared schema, without the lines that are broken."""
+        return self._read(name, (), land=False)
 
     def landed(self, name: str, without: Sequence[str] = ()) -> DataFrame:
         """An input for a job that reads it several times, less the columns that it never needs.
 
         Text files are parsed, and database tables fetched, only once.
         """
-        rows = self.read(name).drop(*without)
-        return rows if self._sources.locate(name).columnar else materialize(rows)
+        return self._read(name, without, land=not self._sources.locate(name).columnar)
+
+    def broken_lines(self, name: str) -> DataFrame | None:
+        """The ``line`` and ``reject_reason`` of each line that reading has left out, if any."""
+        return self._broken_lines.get(name)
+
+    def _read(self, name: str, without: Sequence[str], land: bool) -> DataFrame:
+        schema = StructType([column for column in SCHEMAS[name] if column.name not in without])
+        source, key = self._sources.locate(name), (name, *schema.names)
+        if key not in self._parsed:
+            rows = source.read(self._spark, schema)
+            if BROKEN_LINE in rows.columns:
+                rows = self._set_broken_lines_aside(name, rows)
+            elif land:
+                rows = materialize(rows)
+            elif not source.columnar:
+                return rows
+            self._parsed[key] = rows
+        return self._parsed[key]
+
+    def _set_broken_lines_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        rows, found = materialize_measured(rows, broken=F.count(BROKEN_LINE))
+        line = F.col(BROKEN_LINE)
+        if found["broken"]:
+            log.warning("%s: %d lines are cut off or wrongly typed", name, found["broken"])
+            self._broken_lines[name] = rows.where(line.isNotNull()).select(
+                line.alias("line"), F.lit(BROKEN_LINE).alias(REJECT_REASON)
+            )
+        return rows.where(line.isNull()).drop(BROKEN_LINE)
 
     def landed_review_details(self) -> DataFrame:
         """The reviews without their text, for a job that reads them several times."""
@@ -176,6 +210,11 @@ class RawTables:
         """New and edited reviews, some delivered twice or out of order."""
         return self.read("review_feed")
 
+    @property
+    def user_feed(self) -> DataFrame:
+        """New, edited and late-arriving users, some delivered twice or out of order."""
+        return self.read("user_feed")
+
     @property
     def tip_feed(self) -> DataFrame:
         """Later tips as unparsed CSV records."""

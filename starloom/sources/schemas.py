@@ -7,6 +7,8 @@ WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday",
 # Sources and tables list the opening hours in alphabetical order of the weekdays.
 HOURS_COLUMNS = dict.fromkeys(sorted(WEEKDAYS), STRING)
 
+USER_COLUMNS = {"user_id": STRING, "name": STRING, "member_since": TIMESTAMP}
+
 REVIEW_COLUMNS = {
     "review_id": STRING,
     "user_id": STRING,
@@ -32,7 +34,7 @@ RAW_BUSINESS = record(
     hours=record(**HOURS_COLUMNS),
 )
 RAW_CHECKINS = record(business_id=STRING, date=STRING)
-RAW_USERS = record(user_id=STRING, name=STRING, member_since=TIMESTAMP)
+RAW_USERS = record(**USER_COLUMNS)
 RAW_REVIEWS = record(**REVIEW_COLUMNS, text=STRING)
 RAW_TIPS = record(
     user_id=STRING, business_id=STRING, text=STRING, date=STRING, compliment_count=STRING
@@ -40,6 +42,7 @@ RAW_TIPS = record(
 RAW_KEYWORDS = record(review_id=STRING, keywords=STRING_LIST)
 FEED_LINES = record(line_id=LONG, received_at=TIMESTAMP, line=STRING)
 REVIEW_FEED = record(change_id=LONG, changed_at=TIMESTAMP, **REVIEW_COLUMNS)
+USER_FEED = record(change_id=LONG, changed_at=TIMESTAMP, **USER_COLUMNS)
 STOP_WORDS = record(word=STRING)
 
 SCHEMAS = {
@@ -50,6 +53,8 @@ SCHEMAS = {
     "raw_tips": RAW_TIPS,
     "raw_keywords": RAW_KEYWORDS,
     "business_feed": FEED_LINES,
+    "late_business_feed": FEED_LINES,
+    "user_feed": USER_FEED,
     "review_feed": REVIEW_FEED,
     "tip_feed": FEED_LINES,
     "stop_words": STOP_WORDS,

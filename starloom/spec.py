@@ -20,6 +20,9 @@ STRING_LIST = T.ArrayType(STRING)
 REJECT_REASON = "reject_reason"
 DELETED = "deleted"
 
+# The text of a delivered line that is no record of its input, and the reason to refuse it.
+BROKEN_LINE = "broken_line"
+
 
 def record(**columns: T.DataType) -> T.StructType:
     """A schema of nullable columns in the order given."""
@@ -38,12 +41,30 @@ class ForeignKey:
     skewed: bool = True
 
 
+@dataclass(frozen=True)
+class Partitioning:
+    """Lays a table's files out by an integer SQL ``expression`` over one ``column`` of its key."""
+
+    column: str
+    expression: str
+
+    @classmethod
+    def by_year(cls, column: str) -> Self:
+        """For tables whose changes mostly concern recent days."""
+        return cls(column, f"year({column})")
+
+    @classmethod
+    def by_hash(cls, column: str, buckets: int = 16) -> Self:
+        """For tables whose changes name opaque ids."""
+        return cls(column, f"pmod(hash({column}), {buckets})")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """The name, schema and keys of a stored table.
 
     ``grouped_by_key`` says that the rows come from an aggregation by (part of) the primary key,
-    which makes that key free to check.
+    which makes that key free to check, and ``generated_key`` that the load itself numbers them.
     """
 
     name: str
@@ -51,6 +72,8 @@ class TableSpec:
     primary_key: tuple[str, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     grouped_by_key: bool = False
+    generated_key: bool = False
+    partition_by: Partitioning | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -74,4 +97,6 @@ class TableSpec:
             tuple(value["primary_key"]),
             tuple(ForeignKey(**key) for key in value["foreign_keys"]),
             value["grouped_by_key"],
+            value.get("generated_key", False),
+            Partitioning(**value["partition_by"]) if value.get("partition_by") else None,
         )

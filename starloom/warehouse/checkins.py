@@ -4,20 +4,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.conversions import day_start, lenient_timestamp
-from starloom.runtime import leaves_cores_idle
+from starloom.runtime import deal_out
 
-_PIECES_PER_SLICE = 4096
+# About 32,000 characters of whole pieces, and the comma after them.
+_SLICE = r"(?s)([^,]*+.{0,32000}),"
 
 
 def checkin_pieces(checkins: DataFrame) -> DataFrame:
-    """One ``(business_id, piece)`` row for each comma-separated piece, readable or not."""
-    packed = checkins.select("business_id", F.split("date", ",").alias("pieces"))
-    if leaves_cores_idle(checkins):
-        # In a small input, one long row can hold much of the work.
-        cores = checkins.sparkSession.sparkContext.defaultParallelism
-        sliced = packed.select("business_id", F.explode(_slices(F.col("pieces"))).alias("pieces"))
-        packed = sliced.repartition(cores)
-    return packed.select("business_id", F.explode("pieces").alias("piece"))
+    """One ``(business_id, piece)`` row for each comma-separated piece, readable or not.
+
+    One row can hold a large share of all check-ins, so rows are cut into slices and dealt out.
+    """
+    slices = F.regexp_extract_all(F.concat("date", F.lit(",")), F.lit(_SLICE))
+    sliced = deal_out(checkins.select("business_id", F.explode(slices).alias("pieces")))
+    return sliced.select("business_id", F.explode(F.split("pieces", ",")).alias("piece"))
 
 
 def checkin_time(require_time: bool = False) -> Column:
@@ -40,8 +40,3 @@ def extract_checkins(checkins: DataFrame) -> DataFrame:
     """Check-ins for each business and day. Unreadable pieces share a null day with count 0."""
     days = checkin_pieces(checkins).select("business_id", day_start(checkin_time()).alias("date"))
     return days.groupBy("business_id", "date").agg(F.count("date").alias("checkins_count"))
-
-
-def _slices(items: Column) -> Column:
-    starts = F.sequence(F.lit(1), F.array_size(items), F.lit(_PIECES_PER_SLICE))
-    return F.transform(starts, lambda start: F.slice(items, start, _PIECES_PER_SLICE))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.conversions import lenient_int, lenient_timestamp
 from starloom.operators.joins import lookup
+from starloom.runtime import materialize
 from starloom.warehouse.dimensions import distinct_businesses, is_located, located_businesses
 from starloom.warehouse.model import TIPS
 
@@ -31,8 +32,11 @@ def kept_tips(tips: DataFrame, business: DataFrame) -> DataFrame:
 
 
 def extract_tips(tips: DataFrame, business: DataFrame) -> DataFrame:
-    """The kept tips, each with an id that comes from its place in the source; ids have gaps."""
-    numbered = tips.withColumn("tip_id", F.monotonically_increasing_id())
+    """The kept tips, each with an id that comes from its place in the source; ids have gaps.
+
+    The numbered source is written once, which fixes the ids and spares parsing it again.
+    """
+    numbered = materialize(tips.withColumn("tip_id", F.monotonically_increasing_id()))
     return kept_tips(numbered, business).select(*TIPS.columns)
 
 

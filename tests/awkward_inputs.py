@@ -159,6 +159,14 @@ def awkward_inputs(seed: int = 1) -> dict[str, list[dict[str, Any]]]:
         "review_feed": changes + changes[::9],
         "tip_feed": feed([*[csv_line(tip()) for _ in range(150)], *BROKEN_CSV, *BROKEN_CSV[-2:]]),
         "stop_words": [{"word": word} for word in ("the", "and", "of")],
+        "late_business_feed": feed(
+            [*BROKEN_JSON, *[json.dumps(business(key)) for key in ["unknown", "b1", "b2"] * 4]]
+        ),
+        "user_feed": [
+            {"change_id": n % 7, "changed_at": datetime(2025, 1, 3 - n % 7 // 3), "user_id": key}
+            | {"name": f"name {n % 7}" if n % 7 else None}
+            for n, key in enumerate(["u1", "busy", "busy", "busy", "Unknown", "unknown", "new"] * 2)
+        ],
     }
 
 

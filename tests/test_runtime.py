@@ -1,11 +1,14 @@
 """The shared folder, size checks and scoped settings."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.runtime import (
+    Scratch,
     is_small,
     map_concurrently,
     materialize,
@@ -57,3 +60,12 @@ def test_settings_are_put_back(spark):
     with session_settings(spark, {partitions: "3", ansi: "false"}):
         assert spark.conf.get(partitions) == "3"
     assert (spark.conf.get(partitions), spark.conf.get(ansi, None)) == ("8", None)
+
+
+def test_a_scratch_scope_removes_its_own_copies_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with Scratch() as scratch:
+        files = [Path(urlparse(file).path) for file in scratch.keep(lasting).inputFiles()]
+        scratch.release(lasting)
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and lasting.count() == 3

@@ -5,14 +5,16 @@ import json
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from starloom.keyphrases.extractor import KeyphraseExtractor
 from starloom.quality.coverage import PROFILED, profile_source_columns
-from starloom.runtime import small_frame
+from starloom.runtime import session_settings, small_frame
 from starloom.sources.feeds import parse_business_lines, parse_tip_lines
 from starloom.sources.files import scan_csv, scan_json_array, sink_csv, sink_json
 from starloom.sources.raw import FileSource, RawTables, Sources
-from starloom.sources.schemas import FEED_LINES, RAW_KEYWORDS, RAW_TIPS
+from starloom.sources.schemas import FEED_LINES, RAW_KEYWORDS, RAW_REVIEWS, RAW_TIPS
+from starloom.warehouse.checkins import checkin_pieces
 from tests.awkward_inputs import BROKEN_JSON
-from tests.support import assert_same_rows, at, read_input
+from tests.support import assert_same_rows, at, read_input, write_inputs
 
 
 def feed(spark, lines):
@@ -95,3 +97,29 @@ def test_the_column_profile_counts_every_source(spark, awkward):
             counts = len(values), values.count(None), texts.count(""), padded
             expected.append((name, column, *counts, max(map(len, texts), default=None)))
     assert_same_rows(profile_source_columns(spark, awkward), expected)
+
+
+def test_weekdays_may_be_capitalized(spark, tmp_path):
+    (tmp_path / "b.json").write_text('{"business_id": "b", "hours": {"Monday": "9:0-17:0"}}\n{}')
+    sources = Sources(tables={"raw_business": FileSource(str(tmp_path), "json")})
+    hours = RawTables(spark, sources).business.selectExpr("hours.monday", "hours IS NULL")
+    assert_same_rows(hours, [("9:0-17:0", False), (None, True)])
+
+
+def test_a_missing_parquet_column_is_an_error(spark, target):
+    small_frame(spark, [("u", "Ann")], "user_id string, name string").write.parquet(target)
+    with pytest.raises(ValueError, match="lacks member_since"):
+        RawTables(spark, Sources(tables={"raw_users": FileSource(target)})).read("raw_users")
+
+
+def test_one_array_or_one_long_row_beyond_the_split_size_reaches_many_tasks(spark, tmp_path):
+    reviews = [{"review_id": f"r{n}", "text": "thin crust " * 20} for n in range(2000)]
+    (tmp_path / "reviews.json").write_text(json.dumps(reviews))
+    packed = {"business_id": "b", "date": ", ".join(["2020-01-01 09:00:00"] * 50_000)}
+    inputs = write_inputs(tmp_path / "inputs", raw_checkins=[packed])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        texts = scan_json_array(spark, str(tmp_path / "reviews.json"), RAW_REVIEWS)
+        pieces = checkin_pieces(RawTables(spark, inputs).checkins)
+        for rows in (KeyphraseExtractor().scores(texts), pieces):
+            assert rows.selectExpr("spark_partition_id()").distinct().count() > 8
+        assert pieces.count() == 50_000
