@@ -8,7 +8,7 @@ manifest lists that folder. Files are never changed or removed. A table has one
 import logging
 import uuid
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +19,16 @@ from starloom.operators.joins import narrow
 from starloom.operators.ranking import latest_per_key
 from starloom.runtime import list_names, small_frame
 from starloom.sources.journal import Journal
-from starloom.spec import BOOLEAN, DELETED, LONG, REJECT_REASON, STRING, TableSpec
+from starloom.spec import (
+    BOOLEAN,
+    BROKEN_LINE,
+    DELETED,
+    LONG,
+    REJECT_REASON,
+    STRING,
+    Partitioning,
+    TableSpec,
+)
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +36,12 @@ log = logging.getLogger(__name__)
 MAX_PATCHES = 8
 _PATCH_SHARE_WORTH_REWRITING = 0.2
 
+# Beyond this many appended or quarantined folders, the smallest are folded into one.
+MAX_FOLDERS = 16
+
+# The subfolders of a partitioned folder are named "part=<value>".
+_PART = "part"
+
 # A column of the rows of a patch that is greater in later patches.
 _PATCH_NUMBER = "patch_number"
 
@@ -55,6 +70,9 @@ class Staged:
         """The number of rows that go to the quarantine."""
         return sum(self.rejected.values())
 
+    def __add__(self, other: "Staged") -> "Staged":
+        return Staged(self.loaded | other.loaded, self.rejected | other.rejected)
+
 
 @dataclass
 class Manifest:
@@ -118,10 +136,13 @@ class StoredTable:
         """The current rows; the frame is not affected by later changes.
 
         ``matching`` holds distinct values of key columns and narrows the rows to those. That
-        happens at the scans, so a few keys are found without shuffling the table.
+        happens at the scans, so a few keys are found without shuffling the table, and only the
+        partitions that can hold them are read.
         """
         manifest = self.manifest()
-        base = narrow(self._scan(manifest.base, self.spec.schema), matching)
+        base = narrow(
+            self._scan(self._base_folders(manifest, matching), self.spec.schema), matching
+        )
         if not manifest.patches:
             return base
         key = manifest.definition["primary_key"]
@@ -134,25 +155,23 @@ class StoredTable:
         fields = [*(schema or self.spec.schema), StructField(REJECT_REASON, STRING)]
         return self._scan(self.manifest().rejected, StructType(fields))
 
+    def quarantine(self) -> DataFrame:
+        """The quarantined rows with the table's columns and all others that they came with."""
+        stored = self._scan_all_columns(self.manifest().rejected)
+        return self.rejected().limit(0).unionByName(stored, allowMissingColumns=True)
+
     def offered(self) -> DataFrame:
-        """The current and the quarantined rows together."""
-        return self.read().unionByName(self.rejected().drop(REJECT_REASON))
+        """The current and the quarantined rows together, without lines that were no rows."""
+        held = self.rejected().where(F.col(REJECT_REASON) != BROKEN_LINE)
+        return self.read().unionByName(held.drop(REJECT_REASON))
 
     def stage(self, rows: DataFrame) -> Staged:
         """Write and count rows without changing the table, so that they can be audited first."""
-        folder = f"data/{uuid.uuid4().hex}"
-        loaded, rejected = f"{folder}/rejected=false", f"{folder}/rejected=true"
-        seen = Observation()
-        if REJECT_REASON not in rows.columns:
-            rows.observe(seen, F.count("*").alias("all")).write.parquet(f"{self.path}/{loaded}")
-            return Staged({loaded: seen.get["all"]}, {})
-        (
-            rows.observe(seen, F.count("*").alias("all"), F.count(REJECT_REASON).alias("bad"))
-            .withColumn("rejected", F.col(REJECT_REASON).isNotNull())
-            .write.parquet(f"{self.path}/{folder}", partitionBy="rejected")
-        )
-        good, bad = seen.get["all"] - seen.get["bad"], seen.get["bad"]
-        return Staged({loaded: good} if good else {}, {rejected: bad} if bad else {})
+        return self._write(rows, self.spec.partition_by)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The rows that the table will hold once ``staged`` is published."""
+        return self._scan(staged.loaded, self.spec.schema)
 
     def publish(self, staged: Staged, batch: Batch | None = None) -> None:
         """Make staged rows the whole contents of the table and of its quarantine."""
@@ -175,17 +194,22 @@ class StoredTable:
             manifest.base |= staged.loaded
         self._commit(manifest, staged, batch)
 
-    def merge(self, rows: DataFrame, batch: Batch | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, batch: Batch | None = None, new_quarantine: bool = False
+    ) -> None:
         """Update or insert one row per primary key, or delete it where ``deleted`` is true.
 
-        Only the given rows are written, as a patch that reads lay over the older rows.
+        Only the given rows are written, as a patch that reads lay over the older rows. With
+        ``new_quarantine`` the refused ones replace the quarantine and are not added to it.
         """
         if not self.spec.primary_key:
             raise ValueError(f"{self.spec.name} has no primary key to merge on")
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
         manifest = self.manifest()
-        staged = self.stage(rows.withColumn(_PATCH_NUMBER, F.lit(manifest.version).cast(LONG)))
+        staged = self._write(rows.withColumn(_PATCH_NUMBER, F.lit(manifest.version).cast(LONG)))
+        if new_quarantine:
+            manifest.rejected = {}
         if staged.loaded_count:
             manifest.patches |= staged.loaded
         self._commit(manifest, staged, batch)
@@ -194,7 +218,8 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the current rows as one folder, which any Parquet reader can use directly."""
-        manifest, staged = self.manifest(), self.stage(self.read())
+        manifest = self.manifest()
+        staged = self.stage(self._with_recorded_columns(manifest).read())
         manifest.base, manifest.patches = staged.loaded, {}
         self._commit(manifest, staged)
 
@@ -209,6 +234,10 @@ class StoredTable:
         """Where a job notes what it has applied; a replaced or dropped table gets a new one."""
         return f"{self.path}/_{name}/{self.manifest().generation}"
 
+    def companion(self, spec: TableSpec) -> "StoredTable":
+        """A table of notes about this one, which starts empty when this one is replaced."""
+        return StoredTable(self.spark, self.progress_folder(spec.name), spec)
+
     def unused_folders(self) -> list[str]:
         """Data folders of earlier versions and stopped writes, for a retention policy to remove.
 
@@ -220,11 +249,26 @@ class StoredTable:
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in list_names(self.spark, data) if name not in in_use]
 
+    def _write(self, rows: DataFrame, layout: Partitioning | None = None) -> Staged:
+        folder, seen = f"data/{uuid.uuid4().hex}", Observation()
+        loaded, rejected = f"{folder}/rejected=false", f"{folder}/rejected=true"
+        may_refuse = REJECT_REASON in rows.columns
+        is_refused = F.col(REJECT_REASON).isNotNull() if may_refuse else F.lit(False)
+        levels = {"rejected": is_refused} if may_refuse else {}
+        if layout is not None and layout.column in rows.columns:
+            levels[_PART] = F.when(is_refused, 0).otherwise(F.expr(layout.expression))
+        counted = rows.observe(seen, F.count("*").alias("all"), F.count_if(is_refused).alias("bad"))
+        counted.withColumns(levels).write.parquet(
+            f"{self.path}/{folder if may_refuse else loaded}", partitionBy=[*levels] or None
+        )
+        good, bad = seen.get["all"] - seen.get["bad"], seen.get["bad"]
+        return Staged({loaded: good} if good else {}, {rejected: bad} if bad else {})
+
     def _fold_patches(self, manifest: Manifest) -> None:
         if sum(manifest.patches.values()) > _PATCH_SHARE_WORTH_REWRITING * manifest.base_rows:
             self.compact()
             return
-        staged = self.stage(self._latest_patches(manifest))
+        staged = self._write(self._with_recorded_columns(manifest)._latest_patches(manifest))
         manifest.patches = staged.loaded
         self._commit(manifest, staged)
 
@@ -238,12 +282,53 @@ class StoredTable:
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{f}" for f in folders])
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _scan_all_columns(self, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return self._scan(folders, self.spec.schema)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True)
+
+    def _base_folders(self, manifest: Manifest, matching: DataFrame | None) -> list[str]:
+        """The base folders, of which a partitioned one is narrowed to the parts with such keys."""
+        layout = self.spec.partition_by
+        if matching is None or layout is None or layout.column not in matching.columns:
+            return list(manifest.base)
+        parts = matching.select(
+            F.expr(layout.expression)
+        ).distinct().collect() if manifest.base else []
+        wanted, folders = {f"{_PART}={value}" for (value,) in parts}, []
+        for folder in manifest.base:
+            names = list_names(self.spark, f"{self.path}/{folder}")
+            is_partitioned = any(name.startswith(f"{_PART}=") for name in names)
+            folders += [
+                f"{folder}/{n}" for n in names if n in wanted
+            ] if is_partitioned else [folder]
+        return folders
+
+    def _with_recorded_columns(self, manifest: Manifest) -> "StoredTable":
+        """This table with the further columns that other jobs have stored in it."""
+        recorded = TableSpec.from_json(manifest.definition).schema if manifest.definition else []
+        further = [column for column in recorded if column.name not in self.spec.columns]
+        spec = replace(self.spec, schema=StructType([*self.spec.schema, *further]))
+        return StoredTable(self.spark, self.path, spec)
+
+    def _folded(self, folders: dict[str, int]) -> dict[str, int]:
+        """The same rows in at most ``MAX_FOLDERS`` folders; large ones are rarely rewritten."""
+        if len(folders) <= MAX_FOLDERS:
+            return folders
+        by_size = sorted(folders, key=folders.get)
+        small, large = by_size[: MAX_FOLDERS // 2 + 1], by_size[MAX_FOLDERS // 2 + 1 :]
+        staged = self.stage(self._scan_all_columns(small))
+        return {folder: folders[folder] for folder in large} | staged.loaded | staged.rejected
 
     def _commit(self, manifest: Manifest, staged: Staged, batch: Batch | None = None) -> None:
         manifest.version += 1
-        manifest.definition = self.spec.to_json()
-        manifest.rejected |= staged.rejected
+        manifest.definition = self._with_recorded_columns(manifest).spec.to_json()
+        manifest.base = self._folded(manifest.base)
+        manifest.rejected = self._folded(manifest.rejected | staged.rejected)
         if batch is not None:
             manifest.batches[batch.writer] = batch.number
         self._journal.write(manifest.version, asdict(manifest))

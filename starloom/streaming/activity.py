@@ -14,7 +14,7 @@ from starloom.sources.feeds import bad_lines, good_lines, parse_tip_lines
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.sources.schemas import FEED_LINES, RAW_CHECKINS
 from starloom.sources.table import Batch
-from starloom.spec import DATE, LONG, REJECT_REASON, STRING, TableSpec, record
+from starloom.spec import DATE, LONG, REJECT_REASON, STRING, Partitioning, TableSpec, record
 from starloom.streaming.runner import Inbox, added_to_stored, apply_batches
 from starloom.warehouse.checkins import checkin_pieces, checkin_time
 from starloom.warehouse.model import CHECKINS
@@ -28,6 +28,7 @@ DAILY_TIPS = TableSpec(
     "daily_tips",
     record(business_id=STRING, day=DATE, tip_count=LONG, late_count=LONG, compliment_count=LONG),
     primary_key=("business_id", "day"),
+    partition_by=Partitioning.by_year("day"),
 )
 
 

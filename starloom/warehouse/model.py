@@ -9,6 +9,7 @@ from starloom.spec import (
     STRING_LIST,
     TIMESTAMP,
     ForeignKey,
+    Partitioning,
     TableSpec,
     record,
 )
@@ -33,6 +34,7 @@ GEOLOCATION = TableSpec(
     "geolocation",
     record(geolocation_id=INT, state=STRING, city=STRING),
     primary_key=("geolocation_id",),
+    generated_key=True,
 )
 
 USERS = TableSpec("users", RAW_USERS, primary_key=("user_id",))
@@ -43,6 +45,7 @@ CHECKINS = TableSpec(
     primary_key=("business_id", "date"),
     foreign_keys=(ForeignKey("business_id", "business", skewed=False),),
     grouped_by_key=True,
+    partition_by=Partitioning.by_year("date"),
 )
 
 TIPS = TableSpec(
@@ -57,6 +60,7 @@ TIPS = TableSpec(
     ),
     primary_key=("tip_id",),
     foreign_keys=(ForeignKey("business_id", "business"), ForeignKey("user_id", "users")),
+    generated_key=True,
 )
 
 REVIEWS = TableSpec(
@@ -64,6 +68,7 @@ REVIEWS = TableSpec(
     record(**REVIEW_COLUMNS),
     primary_key=("review_id",),
     foreign_keys=(ForeignKey("business_id", "business"), ForeignKey("user_id", "users")),
+    partition_by=Partitioning.by_hash("review_id"),
 )
 
 BUSINESS_FACTS = TableSpec(
@@ -110,3 +115,13 @@ LOAD_STAGES = (
 
 # All tables, parents before children.
 TABLES = tuple(spec for stage in LOAD_STAGES for spec in stage)
+
+# The raw input whose broken lines go to a table's quarantine.
+INPUT_OF_TABLE = {
+    "business": "raw_business",
+    "users": "raw_users",
+    "checkins": "raw_checkins",
+    "tips": "raw_tips",
+    "reviews": "raw_reviews",
+    "business_facts": "raw_keywords",
+}

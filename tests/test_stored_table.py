@@ -1,5 +1,6 @@
 """Stored tables change wholly or not at all."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 from starloom.runtime import small_frame
 from starloom.sources.journal import ConcurrentWriteError, Journal
 from starloom.sources.raw import FileSource
-from starloom.sources.table import MAX_PATCHES, Batch, StoredTable
-from starloom.spec import LONG, STRING, TableSpec, record
+from starloom.sources.table import MAX_FOLDERS, MAX_PATCHES, Batch, StoredTable
+from starloom.spec import LONG, STRING, Partitioning, TableSpec, record
 from tests.support import assert_same_rows
 
 SPEC = TableSpec("things", record(id=LONG, value=STRING), primary_key=("id",))
@@ -95,3 +96,34 @@ def test_a_journal_finds_its_end_and_refuses_a_taken_number(spark, target):
     with pytest.raises(ConcurrentWriteError):
         journal.write(11, {})
     assert journal.read(11) == {"text": "é11"}
+
+
+def test_appended_and_quarantined_folders_do_not_pile_up(spark, table):
+    schema = "id long, value string, note string, reject_reason string"
+    for step in range(10, 60):
+        table.append(
+            small_frame(spark, [(step, "v", None, None), (-step, "v", "n", "bad")], schema)
+        )
+    manifest = table.manifest()
+    assert max(len(manifest.base), len(manifest.rejected)) <= MAX_FOLDERS
+    assert (table.read().count(), manifest.base_rows) == (52, 52)
+    assert table.quarantine().where("note = 'n'").count() == manifest.rejected_rows == 50
+
+
+def test_a_small_batch_reads_only_the_partitions_of_its_keys(spark, target):
+    table = StoredTable(spark, target, replace(SPEC, partition_by=Partitioning.by_hash("id", 20)))
+    table.replace(spark.range(1000).coalesce(1).withColumn("value", F.lit("old")))
+    table.merge(changes(spark, (1, "new", False)))
+    table.compact()
+    found = table.read(matching=spark.range(2))
+    assert_same_rows(found, [(0, "old"), (1, "new")])
+    folders = [{Path(file).parent for file in rows.inputFiles()} for rows in (found, table.read())]
+    assert list(map(len, folders)) == [2, 20]
+
+
+def test_a_writer_that_knows_fewer_columns_does_not_erase_the_others(spark, table):
+    wider = StoredTable(spark, table.path, SPEC.with_columns(note=STRING))
+    wider.append(small_frame(spark, [(3, "c", "kept")], wider.spec.schema))
+    table.append(small_frame(spark, [(4, "d")], SPEC.schema))
+    table.compact()
+    assert_same_rows(StoredTable.open(spark, table.path).read().dropna(), [(3, "c", "kept")])
