@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from starloom.operators.joins import lookup
-from starloom.runtime import is_small, materialize
+from starloom.runtime import is_small, materialize, materialize_measured
 from starloom.spec import REJECT_REASON, ForeignKey, TableSpec
 
 NULL_KEY = "null_key"
@@ -62,15 +62,38 @@ def flag_violations(
     """
     rows = conform_schema(rows, spec.schema)
     key = spec.primary_key
-    flag_surplus = _flag_surplus_in_place if spec.grouped_by_key else _flag_surplus_if_any
+    if spec.generated_key:
+        marked = rows.withColumn("_surplus", F.lit(False))
+    else:
+        marked = (
+            _flag_surplus_in_place if spec.grouped_by_key else _flag_surplus_if_any
+        )(rows, key)
     key_reason = F.when(_has_null(key), NULL_KEY).when(F.col("_surplus"), REPEATED)
-    flagged = flag_surplus(rows, key).withColumn(REJECT_REASON, key_reason)
+    flagged = marked.select(*spec.columns, key_reason.alias(REJECT_REASON))
+    return flag_unknown_parents(flagged, spec, parents, same_keys=rows)
+
+
+def flag_unknown_parents(
+    rows: DataFrame,
+    spec: TableSpec,
+    parents: Mapping[str, DataFrame],
+    same_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Where ``reject_reason`` is null, let it name the first foreign key that a row breaks.
+
+    Where ``rows`` is costly to compute, ``same_keys`` is a cheaper frame with the same references.
+    """
+    flagged, references = rows, rows if same_keys is None else same_keys
     for foreign_key in spec.foreign_keys:
-        unknown = F.when(F.col("_orphan"), f"unknown_{foreign_key.column}")
-        reason = F.coalesce(REJECT_REASON, unknown)
-        matched = _flag_orphans(flagged, rows, parents[foreign_key.parent], foreign_key)
-        flagged = matched.select(*spec.columns, reason.alias(REJECT_REASON))
-    return flagged.select(*spec.columns, REJECT_REASON)
+        reason = F.coalesce(REJECT_REASON, F.when(F.col("_orphan"), unknown_parent(foreign_key)))
+        matched = _flag_orphans(flagged, references, parents[foreign_key.parent], foreign_key)
+        flagged = matched.withColumn(REJECT_REASON, reason).select(*rows.columns)
+    return flagged
+
+
+def unknown_parent(foreign_key: ForeignKey) -> str:
+    """The reason to refuse a row that breaks this key."""
+    return f"unknown_{foreign_key.column}"
 
 
 def _flag_orphans(
@@ -96,22 +119,25 @@ def _flag_surplus_in_place(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _flag_surplus_if_any(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Look at the key columns first, so that a clean table is never shuffled whole.
+    """Look at the key columns first, so that only the rows of repeated keys are copied and ranked.
 
     Of the rows of a repeated key the smallest is kept, which an aggregate finds without bringing
     all of them together.
     """
-    if broken_primary_keys(rows, key).where(F.col("problem") == REPEATED).isEmpty():
+    repeated, found = materialize_measured(
+        broken_primary_keys(rows, key).where(F.col("problem") == REPEATED).select(*key),
+        keys=F.count("*"),
+    )
+    if not found["keys"]:
         return rows.withColumn("_surplus", F.lit(False))
-    numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-    keepers = (
-        numbered.groupBy(*key)
-        .agg(F.min(F.struct(*numbered.columns))["_row"].alias("_keeper"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-        .drop("n")
+    single = lookup(rows, repeated, key, "left_anti").withColumn("_surplus", F.lit(False))
+    rivals = lookup(rows, repeated, key, "left_semi").select(*rows.columns)
+    numbered = materialize(rivals.withColumn("_row", F.monotonically_increasing_id()))
+    keepers = numbered.groupBy(*key).agg(
+        F.min(F.struct(*numbered.columns))["_row"].alias("_keeper")
     )
-    matched = lookup(numbered, keepers, key, "left")
-    return matched.select(*rows.columns, (F.col("_row") != F.col("_keeper")).alias("_surplus"))
+    is_surplus = (F.col("_row") != F.col("_keeper")).alias("_surplus")
+    return lookup(numbered, keepers, key).select(*rows.columns, is_surplus).unionByName(single)
 
 
 def _has_null(key: Sequence[str]) -> Column:

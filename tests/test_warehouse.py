@@ -124,11 +124,16 @@ def test_the_empty_word_can_be_left_out(spark, worked):
 
 
 @pytest.mark.parametrize("name", ["business_year_phrases", "ranked_business_words"])
-def test_busy_businesses_get_the_same_phrases_and_words(either_spark, awkward, monkeypatch, name):
-    monkeypatch.setattr(business_facts, "MAX_GATHERED_LISTS", 4)
+def test_a_busy_business_and_a_review_with_many_lists(either_spark, awkward, name):
     assert_matches_sql(JOBS[name](either_spark, awkward), awkward, name)
 
 
+def test_reviews_meet_their_keywords_in_a_single_join(large_scale_spark, awkward):
+    raw = RawTables(large_scale_spark, awkward)
+    words = business_facts.business_year_words(raw.reviews, raw.keywords)
+    assert words._jdf.queryExecution().executedPlan().toString().count("Join") == 1
+
+
 def test_tips_count_only_in_years_with_reviews_unless_all_years_are_asked_for(spark, worked):
     reviewed = ("u1", 2020, 3, 4.33, 2, 4, 2, 2)
     null_years = [("u2", None, 0, 0.0, 0, 0, 0, 0), ("u3", None, 1, 3.0, 1, 0, 0, 0)]
