@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.incremental.changes import REVIEW_VERSION, VERSIONED_REVIEWS, winning_changes
+from starloom.incremental.changes import CHANGE_VERSION, VERSIONED_REVIEWS, winning_changes
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.warehouse.model import REVIEWS
 from starloom.warehouse.store import Warehouse
@@ -22,7 +22,7 @@ def upsert_reviews(
     if not table.exists():
         table.replace(raw.reviews.select(*REVIEWS.columns))
     for changes in _in_order_of_arrival(raw.landed("review_feed"), batches):
-        winners = winning_changes(table, changes, "review_id", REVIEW_VERSION)
+        winners = winning_changes(table, changes, "review_id", CHANGE_VERSION)
         table.merge(winners.select(*table.spec.columns))
     return table.read().drop("changed_at")
 

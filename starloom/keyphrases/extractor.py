@@ -5,18 +5,19 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import has_words, letter_runs
 from starloom.keyphrases import word_graph
+from starloom.operators.joins import lookup
 from starloom.runtime import spread
 
 MIN_WORDS = 30
 TOP_PHRASES = 10
 
-# The stop words go to every task, so their number is checked.
-MAX_STOP_WORDS = 100_000
+# Up to this many stop words go to every task. A longer list is joined with the texts' words.
+MAX_SHIPPED_STOP_WORDS = 100_000
 
 # The scoring code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(word_graph)
@@ -29,37 +30,49 @@ class KeyphraseExtractor:
     It needs no training: the result for a text depends on that text alone, and not on its case.
     """
 
-    stop_words: tuple[str, ...] = ()
+    stop_words: tuple[str, ...] | DataFrame = ()
     min_words: int = MIN_WORDS
     top_k: int = TOP_PHRASES
 
     @classmethod
     def ignoring(cls, stop_words: DataFrame) -> Self:
         """An extractor that leaves out the words of a stop word table."""
-        rows = stop_words.select("word").take(MAX_STOP_WORDS + 1)
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"a stop word list may have at most {MAX_STOP_WORDS} entries")
-        return cls(tuple(row.word for row in rows))
+        words = stop_words.select("word")
+        rows = words.take(MAX_SHIPPED_STOP_WORDS + 1)
+        return cls(words if len(rows) > MAX_SHIPPED_STOP_WORDS else tuple(row.word for row in rows))
 
     def scores(self, reviews: DataFrame) -> DataFrame:
         """One ``(review_id, position, phrase, score)`` row for each of a review's best phrases."""
-        entries = spread(reviews.select("review_id", "text"), "review_id").select(
-            "review_id", F.posexplode(self._scored(F.col("text"))).alias("index", "entry")
+        entries = self._scored(reviews).select(
+            "review_id", F.posexplode("scored").alias("index", "entry")
         )
         return entries.select("review_id", (F.col("index") + 1).alias("position"), "entry.*")
 
     def keywords(self, reviews: DataFrame) -> DataFrame:
         """One ``(review_id, keywords)`` row for each review; a short text has an empty list."""
-        return spread(reviews.select("review_id", "text"), "review_id").select(
-            "review_id", self._scored(F.col("text"))["phrase"].alias("keywords")
-        )
-
-    def _scored(self, text: Column) -> Column:
-        stop_words, top_k, best_phrases = list(self.stop_words), self.top_k, word_graph.best_phrases
+        return self._scored(reviews).select("review_id", F.col("scored.phrase").alias("keywords"))
+
+    def _scored(self, reviews: DataFrame) -> DataFrame:
+        text = F.col("text")
+        tokens = letter_runs(F.when(has_words(text, self.min_words), text).otherwise(""))
+        rows = spread(reviews.select("review_id", "text"), "review_id").withColumn("tokens", tokens)
+        if isinstance(self.stop_words, DataFrame):
+            rows, shipped = _blank_out(rows, self.stop_words), []
+        else:
+            shipped = list(self.stop_words)
+        top_k, best_phrases = self.top_k, word_graph.best_phrases
 
         @F.arrow_udf("array<struct<phrase: string, score: bigint>>")
         def score_phrases(tokens: pa.Array) -> pa.Array:
-            return best_phrases(tokens, stop_words, top_k)
+            return best_phrases(tokens, shipped, top_k)
+
+        return rows.select("review_id", score_phrases("tokens").alias("scored"))
+
 
-        eligible = F.when(has_words(text, self.min_words), text).otherwise("")
-        return score_phrases(letter_runs(eligible))
+def _blank_out(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """Empty the ``tokens`` that are stop words; they still keep their neighbors apart."""
+    words = rows.select("review_id", F.explode(F.array_distinct("tokens")).alias("word"))
+    stops = lookup(words, stop_words, ["word"], "left_semi")
+    by_review = stops.groupBy("review_id").agg(F.collect_set("word").alias("stops"))
+    blanked = F.transform("tokens", lambda t: F.when(F.array_contains("stops", t), "").otherwise(t))
+    return rows.join(by_review, "review_id", "left").withColumn("tokens", blanked)

@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import word_count
 from starloom.keyphrases.extractor import MIN_WORDS, KeyphraseExtractor
+from starloom.operators.joins import lookup
 from starloom.plans.loads import store_business_facts
 from starloom.runtime import materialize, new_folder, spread
 from starloom.sources.files import scan_json, scan_json_array, sink_json
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.sources.schemas import RAW_KEYWORDS
+from starloom.sources.table import Batch
 from starloom.spec import BOOLEAN, TableSpec
 from starloom.warehouse.store import Warehouse
 
 KEYWORD_LISTS = TableSpec("keyword_lists", RAW_KEYWORDS)
 
+# Marks a table that holds lists from a batch job, which a stream must not add a second time.
+BATCH_OF_OTHER_LISTS = Batch("batch job", 0)
+
 
 def review_word_counts(spark: SparkSession, sources: SourcesLike) -> DataFrame:
     """Count the words of each review and say whether it is long enough for extraction."""
@@ -53,13 +58,16 @@ def backfill_missing_keyphrases(
 ) -> DataFrame:
     """Extract keyphrases for the reviews that have no stored list; return all lists added so.
 
-    The stored lists start as ``raw_keywords``. A null or empty list counts as done, so a second
-    run extracts only for reviews that are new since the first.
+    The lists of ``raw_keywords`` are stored first, for the reviews that have none yet. A null or
+    empty list counts as done, so a second run extracts only for reviews that are new.
     """
     raw = RawTables(spark, sources)
     table = Warehouse(spark, target).table(KEYWORD_LISTS.with_columns(backfilled=BOOLEAN))
-    if not table.exists():
-        table.replace(raw.keywords)
+    delivered = raw.landed("raw_keywords")
+    if table.exists():
+        stored = table.read().select("review_id").distinct()
+        delivered = lookup(delivered, stored, ["review_id"], "left_anti")
+    table.append(delivered, BATCH_OF_OTHER_LISTS)
     reviews = raw.landed("raw_reviews")
     # With the ids found first, no text is shuffled as long as few reviews are missing.
     done = table.read().select("review_id").distinct()
@@ -76,8 +84,9 @@ def business_facts_from_text(
     """Store a keyphrase list for every review, then load the business facts from those lists."""
     raw, warehouse = RawTables(spark, sources), Warehouse(spark, target)
     reviews, lists = raw.landed("raw_reviews"), warehouse.table(KEYWORD_LISTS)
-    lists.replace(KeyphraseExtractor.ignoring(raw.stop_words).keywords(reviews))
-    return store_business_facts(warehouse, raw.business, reviews, lists.read())
+    extracted = KeyphraseExtractor.ignoring(raw.stop_words).keywords(reviews)
+    lists.publish(lists.stage(extracted), BATCH_OF_OTHER_LISTS)
+    return store_business_facts(warehouse, raw, reviews, lists.read())
 
 
 def _write_lists(lists: DataFrame, target: str | None) -> DataFrame:

@@ -1,15 +1,15 @@
 """Jobs that load one warehouse table each.
 
-Each job checks types and keys, replaces its table at ``target``, quarantines the rows that break
-a key and logs how many rows it wrote. References are checked against the raw inputs, so the jobs
-can run in any order. Where a job returns the rows *offered*, the quarantined ones are included.
+Each job checks types and keys, replaces its table at ``target``, quarantines broken lines and rows
+that break a key, and logs how many rows it wrote. References are checked against the raw inputs, so
+the jobs can run in any order. Where a job returns the rows *offered*, the quarantined rows are
+included.
 """
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.runtime import materialize
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.warehouse import model
 from starloom.warehouse.business_facts import business_facts, business_years
@@ -31,22 +31,27 @@ def load_business_dim(
 
     All surplus copies go to the quarantine, and a warning names some of their ids.
     """
-    rows = business_dim(RawTables(spark, sources).business)
-    table = Warehouse(spark, target).load(model.BUSINESS, rows)
+    raw = RawTables(spark, sources)
+    table = Warehouse(spark, target).load(model.BUSINESS, business_dim(raw.business), raw)
     refused = table.manifest().rejected_rows
     if refused:
         examples = table.rejected().select("business_id").take(_IDS_NAMED_IN_WARNING)
         ids = {row.business_id for row in examples}
-        log.warning("business: %d rows have a repeated or null id, such as %s", refused, ids)
+        log.warning("business: %d rows are broken or repeated, such as %s", refused, ids)
     return table.read()
 
 
 def load_geolocation_dim(
     spark: SparkSession, sources: SourcesLike, target: str | None = None
 ) -> DataFrame:
-    """Load every distinct state and non-empty city, numbered in sorted order."""
-    rows = geolocation_dim(RawTables(spark, sources).business)
-    return Warehouse(spark, target).load(model.GEOLOCATION, rows).read()
+    """Load every distinct state and non-empty city, numbered in sorted order.
+
+    Once facts at ``target`` refer to the stored ids, those stay and only new locations are added.
+    """
+    business, warehouse = RawTables(spark, sources).business, Warehouse(spark, target)
+    if not warehouse.table(model.BUSINESS_FACTS).read().isEmpty():
+        return warehouse.add_locations(business)
+    return warehouse.load(model.GEOLOCATION, geolocation_dim(business)).read()
 
 
 def business_location_bridge(spark: SparkSession, sources: SourcesLike) -> DataFrame:
@@ -57,8 +62,8 @@ def business_location_bridge(spark: SparkSession, sources: SourcesLike) -> DataF
 
 def load_users(spark: SparkSession, sources: SourcesLike, target: str | None = None) -> DataFrame:
     """Load the user dimension, unchanged, from files or from a database table."""
-    users = RawTables(spark, sources).landed("raw_users")
-    return Warehouse(spark, target).load(model.USERS, users).read()
+    raw = RawTables(spark, sources)
+    return Warehouse(spark, target).load(model.USERS, raw.landed("raw_users"), raw).read()
 
 
 def load_daily_checkins(
@@ -70,7 +75,7 @@ def load_daily_checkins(
     """
     raw = RawTables(spark, sources)
     rows = extract_checkins(raw.checkins)
-    return Warehouse(spark, target).load(model.CHECKINS, rows, business=raw.business).offered()
+    return Warehouse(spark, target).load(model.CHECKINS, rows, raw, business=raw.business).offered()
 
 
 def load_tips(spark: SparkSession, sources: SourcesLike, target: str | None = None) -> DataFrame:
@@ -79,9 +84,8 @@ def load_tips(spark: SparkSession, sources: SourcesLike, target: str | None = No
     Tips of unknown authors are set aside.
     """
     raw = RawTables(spark, sources)
-    rows = materialize(extract_tips(raw.tips, raw.business))
-    table = Warehouse(spark, target).load(model.TIPS, rows, business=raw.business, users=raw.users)
-    return table.offered()
+    rows, warehouse = extract_tips(raw.tips, raw.business), Warehouse(spark, target)
+    return warehouse.load(model.TIPS, rows, raw, business=raw.business, users=raw.users).offered()
 
 
 def load_reviews(spark: SparkSession, sources: SourcesLike, target: str | None = None) -> DataFrame:
@@ -93,13 +97,15 @@ def load_reviews(spark: SparkSession, sources: SourcesLike, target: str | None =
     raw = RawTables(spark, sources)
     rows = raw.landed_review_details()
     warehouse = Warehouse(spark, target)
-    return warehouse.load(model.REVIEWS, rows, business=raw.business, users=raw.users).offered()
+    return warehouse.load(
+        model.REVIEWS, rows, raw, business=raw.business, users=raw.users
+    ).offered()
 
 
 def business_year_phrases(spark: SparkSession, sources: SourcesLike) -> DataFrame:
     """Summarize each business and year: review count, mean rating and all distinct phrases."""
     raw = RawTables(spark, sources)
-    return business_years(raw.landed_review_details(), raw.keywords)
+    return business_years(raw.landed_review_details(), raw.landed("raw_keywords"))
 
 
 def load_business_facts(
@@ -108,17 +114,19 @@ def load_business_facts(
     """Load the yearly business facts: location, review volume, mean rating and top words."""
     raw = RawTables(spark, sources)
     reviews, keywords = raw.landed_review_details(), raw.landed("raw_keywords")
-    return store_business_facts(Warehouse(spark, target), raw.business, reviews, keywords)
+    return store_business_facts(Warehouse(spark, target), raw, reviews, keywords)
 
 
 def store_business_facts(
-    warehouse: Warehouse, business: DataFrame, reviews: DataFrame, keywords: DataFrame
+    warehouse: Warehouse, raw: RawTables, reviews: DataFrame, keywords: DataFrame
 ) -> DataFrame:
-    """Build, check and store the business facts from the given frames; return the stored rows."""
-    geolocation = geolocation_dim(business)
-    facts = business_facts(business_bridge(business, geolocation), reviews, keywords)
-    table = warehouse.load(model.BUSINESS_FACTS, facts, business=business, geolocation=geolocation)
-    return table.read()
+    """Build, check and store the business facts from the given frames; return the stored rows.
+
+    The facts use the ids of the stored locations, to which missing ones are added first.
+    """
+    parents = {"business": raw.business, "geolocation": warehouse.add_locations(raw.business)}
+    facts = business_facts(business_bridge(**parents), reviews, keywords)
+    return warehouse.load(model.BUSINESS_FACTS, facts, raw, **parents).read()
 
 
 def load_user_facts(
@@ -130,5 +138,6 @@ def load_user_facts(
     """
     raw = RawTables(spark, sources)
     users = raw.landed("raw_users")
-    rows = user_facts(users, raw.reviews, kept_tips(raw.tips.drop("text"), raw.business))
+    tips = kept_tips(raw.landed("raw_tips", without=["text"]), raw.business)
+    rows = user_facts(users, raw.landed_review_details(), tips)
     return Warehouse(spark, target).load(model.USERS_FACTS, rows, users=users).offered()

@@ -12,7 +12,7 @@ from starloom.functions.measures import (
 )
 from starloom.incremental.changes import ReviewLedger, before_and_after
 from starloom.keyphrases.extractor import KeyphraseExtractor
-from starloom.keyphrases.jobs import KEYWORD_LISTS
+from starloom.keyphrases.jobs import BATCH_OF_OTHER_LISTS, KEYWORD_LISTS
 from starloom.operators.combine import union_all
 from starloom.runtime import cached
 from starloom.sources.raw import RawTables, SourcesLike
@@ -153,11 +153,17 @@ def stream_low_rating_bursts(
 def stream_review_keyphrases(
     spark: SparkSession, sources: SourcesLike, inbox: Inbox, target: str | None = None
 ) -> DataFrame:
-    """Append a keyphrase list for each arriving review to the stored lists, and return those."""
+    """Append a keyphrase list for each arriving review to the stored lists, and return those.
+
+    A review for which a batch job has already stored a list is skipped.
+    """
     table = Warehouse(spark, target).table(KEYWORD_LISTS)
     extractor = KeyphraseExtractor.ignoring(RawTables(spark, sources).stop_words)
 
     def apply(reviews: DataFrame, batch: Batch) -> None:
+        if table.has_applied(BATCH_OF_OTHER_LISTS):
+            done = table.read(matching=reviews.select("review_id")).select("review_id").distinct()
+            reviews = reviews.join(done, "review_id", "left_anti")
         table.append(extractor.keywords(reviews), batch)
 
     apply_batches(inbox.read(spark, RAW_REVIEWS).select("review_id", "text"), inbox, table, apply)

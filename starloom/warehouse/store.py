@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from starloom.operators.combine import add_up
 from starloom.operators.integrity import flag_violations
-from starloom.runtime import list_names, new_folder, small_frame
-from starloom.sources.table import StoredTable
+from starloom.runtime import Scratch, list_names, new_folder, small_frame
+from starloom.sources.raw import RawTables
+from starloom.sources.table import Staged, StoredTable
 from starloom.spec import TableSpec
-from starloom.warehouse.model import TABLES
+from starloom.warehouse.dimensions import PLACE, distinct_locations, number_locations
+from starloom.warehouse.model import GEOLOCATION, INPUT_OF_TABLE, TABLES
 
 
 class Warehouse:
@@ -36,12 +38,45 @@ class Warehouse:
                 tables[name] = table
         return tables
 
-    def load(self, spec: TableSpec, rows: DataFrame, **parents: DataFrame) -> StoredTable:
-        """Check types and keys, replace the table with the good rows and quarantine the others."""
+    def stage(
+        self, spec: TableSpec, rows: DataFrame, raw: RawTables | None = None, **parents: DataFrame
+    ) -> Staged:
+        """Check types and keys, and write the good and the refused rows without publishing them.
+
+        The broken lines of the table's input in ``raw`` are among the refused.
+        """
+        table = self.table(spec)
+        staged = table.stage(flag_violations(rows, spec, parents))
+        broken = raw.broken_lines(INPUT_OF_TABLE.get(spec.name)) if raw else None
+        return staged if broken is None else staged + table.stage(broken)
+
+    def load(
+        self, spec: TableSpec, rows: DataFrame, raw: RawTables | None = None, **parents: DataFrame
+    ) -> StoredTable:
+        """``stage`` the rows, and replace the table and its quarantine with them."""
         table = self.table(spec)
-        table.replace(flag_violations(rows, spec, parents))
+        table.publish(self.stage(spec, rows, raw, **parents))
         return table
 
+    def add_locations(self, business: DataFrame) -> DataFrame:
+        """Store the businesses' unseen locations under the next free ids; return all locations.
+
+        Stored ids never change, because facts refer to them.
+        """
+        table, delivered = self.table(GEOLOCATION), distinct_locations(business)
+        if not table.exists():
+            table.replace(number_locations(delivered))
+            return table.read()
+        with Scratch() as scratch:
+            unseen = scratch.keep(delivered.subtract(table.read().select(*PLACE)))
+            if not unseen.isEmpty():
+                table.append(number_locations(unseen, self.last_location_id() + 1))
+        return table.read()
+
+    def last_location_id(self) -> int:
+        """The greatest stored location id, or 0."""
+        return self.table(GEOLOCATION).read().agg(F.max("geolocation_id")).first()[0] or 0
+
     def read_all(self) -> dict[str, DataFrame]:
         """The current rows of the eight tables by name, parents before children."""
         missing = [spec.name for spec in TABLES if not self.table(spec).exists()]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 import regex
 
-from starloom.keyphrases import jobs
+from starloom.keyphrases import extractor, jobs
 from starloom.keyphrases.word_graph import best_phrases
 from starloom.plans.loads import load_business_facts
 from starloom.sources.raw import FileSource, Sources
@@ -102,3 +102,11 @@ def test_a_backfill_adds_only_what_is_missing(either_spark, awkward, target):
         assert_same_rows(jobs.backfill_missing_keyphrases(either_spark, awkward, target), missing)
     stored = Warehouse(either_spark, target).table(jobs.KEYWORD_LISTS)
     assert_same_rows(stored.read(), given + missing)
+
+
+def test_a_stop_word_list_too_long_to_ship_gives_the_same_scores(
+    either_spark, awkward, monkeypatch
+):
+    expected = rows_of(jobs.score_review_keyphrases(either_spark, awkward))
+    monkeypatch.setattr(extractor, "MAX_SHIPPED_STOP_WORDS", 1)
+    assert_same_rows(jobs.score_review_keyphrases(either_spark, awkward), expected)
