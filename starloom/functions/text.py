@@ -18,6 +18,11 @@ def has_words(text: Column, count: int) -> Column:
     return text.isNotNull() & text.rlike(enough)
 
 
+def single_spaced(text: Column) -> Column:
+    """The text with one plain space for each run of white space, and none at its ends."""
+    return F.trim(F.regexp_replace(text, rf"(?U)[{_SEPARATORS}]+", " "))
+
+
 def letter_runs(text: Column, min_letters: int = 1) -> Column:
     """The maximal runs of at least ``min_letters`` letters in the lower-cased text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(rf"\p{{L}}{{{min_letters},}}"), 0)

@@ -1,9 +1,12 @@
 """Reports on business locations that the warehouse accepts but that are probably wrong."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.geo import great_circle_m, is_on_map
+from starloom.functions.text import single_spaced
 from starloom.operators.joins import lookup
 from starloom.operators.ranking import top_k_per_group
 from starloom.sources.raw import RawTables, SourcesLike
@@ -15,7 +18,7 @@ def city_spelling_variants(spark: SparkSession, sources: SourcesLike) -> DataFra
 
     The location dimension compares text exactly, so each variant splits its city's facts.
     """
-    simplified = F.trim(F.regexp_replace(F.lower("city"), r"\s+", " ")).alias("simplified")
+    simplified = single_spaced(F.lower("city")).alias("simplified")
     spellings = (
         located_businesses(RawTables(spark, sources).business, *PLACE)
         .groupBy(*PLACE, simplified)
@@ -33,35 +36,58 @@ def city_spelling_variants(spark: SparkSession, sources: SourcesLike) -> DataFra
 
 
 def misplaced_businesses(
-    spark: SparkSession, sources: SourcesLike, meters: float = 100_000.0
+    spark: SparkSession,
+    sources: SourcesLike,
+    meters: float = 100_000.0,
+    state_meters: float = 1_500_000.0,
 ) -> DataFrame:
     """List businesses whose coordinates are missing, swapped, impossible or far from their city.
 
-    A city's center is the mean of its businesses in the one-degree cell that holds most of them,
-    which wrong coordinates cannot pull away.
+    A center is the mean of the businesses in the fullest one-degree cell, which wrong coordinates
+    cannot pull away. That cell must hold at least two and more than any other, and for a city the
+    majority. A business in a city without a center, or in a blank one, is held against its state's
+    center and ``state_meters``.
     """
-    business = RawTables(spark, sources).business
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    cells = (
-        located_businesses(business, *PLACE, "latitude", "longitude")
-        .where(is_on_map(latitude, longitude))
-        .groupBy(*PLACE, F.floor(latitude).alias("north"), F.floor(longitude).alias("east"))
-        .agg(F.count("*").alias("n"), F.avg(latitude).alias("lat"), F.avg(longitude).alias("lon"))
-    )
-    centers = top_k_per_group(cells, PLACE, [F.desc("n"), "north", "east"], 1)
+    business = RawTables(spark, sources).business
+    places = distinct_businesses(business, *PLACE, "latitude", "longitude")
+    mapped = places.where(is_on_map(latitude, longitude))
+    in_cities = _fullest_cells(mapped.where(single_spaced(F.col("city")) != ""), PLACE)
+    in_states = _fullest_cells(mapped.where(single_spaced(F.col("state")) != ""), ["state"])
+
+    def center(level: str, reach: float) -> Column:
+        limit = [F.lit(reach).alias("reach"), F.lit(f"far_from_{level}").alias("problem")]
+        return F.struct("lat", "lon", *limit).alias(f"{level}_center")
 
-    def fits_city(north: Column, east: Column) -> Column:
-        distance = great_circle_m(north, east, F.col("lat"), F.col("lon"))
-        return is_on_map(north, east) & (distance <= meters)
+    cities = in_cities.where(2 * F.col("n") > F.col("total")).select(*PLACE, center("city", meters))
+    states = in_states.select("state", center("state", state_meters))
+    usual = F.coalesce("city_center", "state_center")
+
+    def fits(north: Column, east: Column) -> Column:
+        distance = great_circle_m(north, east, usual["lat"], usual["lon"])
+        return usual.isNotNull() & is_on_map(north, east) & (distance <= usual["reach"])
 
-    has_center = F.col("lat").isNotNull()
     problem = (
         F.when(latitude.isNull() | longitude.isNull(), "missing")
-        .when(has_center & fits_city(latitude, longitude), None)
-        .when(has_center & fits_city(longitude, latitude), "swapped")
+        .when(fits(latitude, longitude), None)
+        .when(fits(longitude, latitude), "swapped")
         .when(~is_on_map(latitude, longitude), "off_the_map")
-        .when(has_center, "far_from_city")
+        .otherwise(usual["problem"])
     )
-    places = distinct_businesses(business, *PLACE, "latitude", "longitude")
-    judged = lookup(places, centers, PLACE, "left", skewed_like=business)
+    judged = lookup(places, cities, PLACE, "left", skewed_like=business)
+    judged = lookup(judged, states, ["state"], "left", skewed_like=business)
     return judged.select(*places.columns, problem.alias("problem")).dropna(subset="problem")
+
+
+def _fullest_cells(mapped: DataFrame, area: Sequence[str]) -> DataFrame:
+    """Each area's clearly fullest cell, with the mean of its ``n`` of ``total`` businesses."""
+    n, cells = F.col("n"), Window.partitionBy(*area)
+    return (
+        mapped.groupBy(*area, F.floor("latitude"), F.floor("longitude"))
+        .agg(
+            F.count("*").alias("n"), F.avg("latitude").alias("lat"), F.avg("longitude").alias("lon")
+        )
+        .withColumn("total", F.sum(n).over(cells))
+        .withColumn("as_full", F.count("*").over(cells.orderBy(n.desc())))
+        .where((n > 1) & (F.col("as_full") == 1))
+    )
