@@ -7,13 +7,14 @@ form. What is left is a symmetric system ``A x = b`` with one equation for each
 
 import math
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import repeated_lookup
-from starloom.runtime import materialize, materialize_measured
+from starloom.runtime import Scratch, materialize
 from starloom.sources.raw import RawTables, SourcesLike
 
 Step = Callable[[DataFrame], DataFrame]
@@ -31,22 +32,22 @@ def adjusted_business_ratings(
     if penalty <= 0:
         raise ValueError("without a positive penalty the offsets are not unique")
     rated = RawTables(spark, sources).reviews.select("user_id", "business_id", "stars").dropna()
-    pairs, overall = materialize_measured(
-        rated.groupBy("user_id", "business_id").agg(
-            F.count("*").alias("n"), F.sum("stars").alias("star_sum")
-        ),
-        mean=F.try_divide(F.sum("star_sum"), F.sum("n")),
-    )
-    mean = overall["mean"] or 0.0
-    with (
-        repeated_lookup(pairs, ["user_id"]) as with_users,
-        repeated_lookup(pairs, ["business_id"]) as with_businesses,
-    ):
-        equations = _equations(pairs, with_users, mean, penalty)
+    with ExitStack() as stack:
+        scratch = stack.enter_context(Scratch())
+        pairs, overall = scratch.keep_measured(
+            rated.groupBy("user_id", "business_id").agg(
+                F.count("*").alias("n"), F.sum("stars").alias("star_sum")
+            ),
+            mean=F.try_divide(F.sum("star_sum"), F.sum("n")),
+        )
+        mean = overall["mean"] or 0.0
+        with_users = stack.enter_context(repeated_lookup(pairs, ["user_id"]))
+        with_businesses = stack.enter_context(repeated_lookup(pairs, ["business_id"]))
+        equations = scratch.keep(_equations(pairs, with_users, mean, penalty))
         multiply = partial(_multiply, with_users, with_businesses, penalty)
-        offsets = _conjugate_gradients(materialize(equations), multiply, tolerance)
-    adjusted = (mean + F.col("x")).alias("adjusted_stars")
-    return offsets.select("business_id", "review_count", "average_stars", adjusted)
+        offsets = _conjugate_gradients(equations, multiply, tolerance, scratch)
+        adjusted = (mean + F.col("x")).alias("adjusted_stars")
+        return materialize(offsets.select("business_id", "review_count", "average_stars", adjusted))
 
 
 def _equations(pairs: DataFrame, with_users: Step, mean: float, penalty: float) -> DataFrame:
@@ -87,7 +88,9 @@ def _multiply(
     return state.join(echoes, "business_id").withColumn("w", product).drop("echo")
 
 
-def _conjugate_gradients(equations: DataFrame, multiply: Step, tolerance: float) -> DataFrame:
+def _conjugate_gradients(
+    equations: DataFrame, multiply: Step, tolerance: float, scratch: Scratch
+) -> DataFrame:
     """Add the solution ``x``, by the method of Chronopoulos and Gear: one pass per iteration.
 
     ``r`` is the residual, ``z`` the residual over the diagonal, ``p`` the direction and ``s`` is
@@ -95,14 +98,16 @@ def _conjugate_gradients(equations: DataFrame, multiply: Step, tolerance: float)
     """
     x, r, z, w, p, s = map(F.col, "xrzwps")
     state = equations.withColumnRenamed("b", "r").withColumns(dict.fromkeys("xps", F.lit(0.0)))
-    step, previous_rz = 1.0, math.inf
+    step, previous_rz, superseded = 1.0, math.inf, equations
     for _ in range(_MAX_ITERATIONS):
-        state, seen = materialize_measured(
+        state, seen = scratch.keep_measured(
             multiply(state.withColumn("z", r / F.col("diagonal"))),
             rz=F.sum(r * z),
             wz=F.sum(w * z),
             error_bound=F.max(F.abs(r) / F.col("row_sum")),
         )
+        scratch.release(superseded)
+        superseded = state
         if (seen["error_bound"] or 0.0) <= tolerance:
             return state
         carry = seen["rz"] / previous_rz

@@ -1,97 +1,163 @@
-"""Topics of the review keyphrases by latent Dirichlet allocation, one document per business.
+"""Topics of the review keyphrases, fitted by expectation maximization with Dirichlet priors.
 
-Words are hashed to a fixed number of slots. That bounds the model and every document, however
-large the vocabulary is and however many reviews a business has.
+The model is a DataFrame with one row for each word, so the vocabulary can be of any size. Each
+pass joins it to the businesses' words, infers their topics, and sums those up by word again.
 """
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import math
+from collections.abc import Callable
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import sums
 from starloom.functions.text import letter_runs
 from starloom.keyphrases.word_graph import MIN_LETTERS
-from starloom.operators.joins import lookup
-from starloom.operators.ranking import top_k_per_group
-from starloom.runtime import materialize, materialize_measured, small_frame
+from starloom.models import topic_inference
+from starloom.operators.joins import lookup, repeated_lookup
+from starloom.operators.ranking import collect_ranked, top_k_per_group
+from starloom.runtime import Scratch, materialize, small_frame
 from starloom.sources.raw import RawTables, SourcesLike
 
+log = logging.getLogger(__name__)
+
+# The inference code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(topic_inference)
+
 _RESULT = "business_id string, topic int, share double, topic_words array<string>"
 
-_SLOTS = 1 << 13
 _WORDS_PER_TOPIC = 8
+_WORD_PRIOR = 0.01
 
-# Every pass sees all documents, so a few passes with a high learning rate are enough.
-_LDA_SETTINGS = {
-    "maxIter": 10,
-    "subsamplingRate": 1.0,
-    "learningOffset": 0.001,
-    "topicConcentration": 0.01,
-    "seed": 1,
-}
+# A business with more distinct words is cut into several documents, so that no row is unbounded.
+_WORDS_PER_DOCUMENT = 2000
 
 
-def review_topics(spark: SparkSession, sources: SourcesLike, topics: int = 12) -> DataFrame:
+def review_topics(
+    spark: SparkSession,
+    sources: SourcesLike,
+    topics: int = 12,
+    tolerance: float = 0.005,
+    max_passes: int = 200,
+) -> DataFrame:
     """Give each business the ``share`` of every topic in its keyphrases, with the topic's words.
 
-    A business's shares sum to 1. Businesses without a keyphrase word get no row.
+    A business's shares sum to 1. Businesses without a keyphrase word get no row. The fit ends when
+    a pass raises the mean log-likelihood of a word by less than ``tolerance``, and fails if that
+    takes more than ``max_passes``.
     """
-    raw = RawTables(spark, sources)
-    counts, found = materialize_measured(_word_counts(raw), rows=F.count("*"))
-    if not found["rows"]:
-        return small_frame(spark, [], _RESULT)
-    documents = materialize(_documents(counts))
-    model = LDA(k=topics, **_LDA_SETTINGS).fit(documents)
-    shares = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-    labels = F.array(*map(F.lit, _topic_words(model, counts)))
-    mixes = model.transform(documents).select("business_id", shares)
-    return mixes.withColumn("topic_words", labels[F.col("topic")])
-
-
-def _word_counts(raw: RawTables) -> DataFrame:
-    """How often each business's keyphrases use each ``word``, and the word's ``slot``."""
-    subjects = raw.reviews.select("review_id", "business_id").dropna()
+    with Scratch() as scratch:
+        uses, found = scratch.keep_measured(
+            _word_uses(RawTables(spark, sources), scratch), weight=F.sum("weight")
+        )
+        if not found["weight"]:
+            return small_frame(spark, [], _RESULT)
+        model = _Model(uses, topics, scratch)
+        with repeated_lookup(uses, ["word"]) as with_words:
+            fit = -math.inf
+            for number in range(1, max_passes + 1):
+                previous, fit = fit, model.update(model.infer(with_words)) / found["weight"]
+                if fit - previous < tolerance:
+                    log.info("topics: converged after %d passes", number)
+                    return materialize(_shares(model.infer(with_words), model.labels(), topics))
+    raise RuntimeError(f"the topics did not converge within {max_passes} passes")
+
+
+class _Model:
+    """The expected ``counts`` of each ``word`` by topic, and their totals."""
+
+    def __init__(self, uses: DataFrame, topics: int, scratch: Scratch) -> None:
+        self._topics, self._scratch = topics, scratch
+        draws = [F.pmod(F.xxhash64("word", F.lit(topic)), F.lit(1000)) for topic in range(topics)]
+        start = F.array(*[F.col("weight") * (draw / 1000) ** 4 for draw in draws])
+        self._words = uses.withColumns({"counts": start, "log_likelihood": F.lit(0.0)})
+        self.update(self._words)
+
+    def update(self, inferred: DataFrame) -> float:
+        """Take over the sums of the inferred counts; return the log-likelihood behind them."""
+        superseded = self._words
+        self._words, found = self._scratch.keep_measured(
+            inferred.groupBy("word").agg(
+                _summed_counts(self._topics), F.sum("log_likelihood").alias("log_likelihood")
+            ),
+            words=F.count("*"),
+            log_likelihood=F.sum("log_likelihood"),
+            **{str(topic): F.sum(F.col("counts")[topic]) for topic in range(self._topics)},
+        )
+        self._scratch.release(superseded)
+        self._totals = [found[str(t)] + _WORD_PRIOR * found["words"] for t in range(self._topics)]
+        return found["log_likelihood"]
+
+    def infer(self, with_words: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The expected ``counts`` by topic of each business's use of each word."""
+        topics, expected_counts = self._topics, topic_inference.expected_counts
+
+        @F.arrow_udf("log_likelihood double, counts array<array<double>>")
+        def expect(documents: pa.Array) -> pa.Array:
+            return expected_counts(documents, topics)
+
+        entries = F.collect_list(F.struct("word", "weight", "chances")).alias("entries")
+        words = F.arrays_zip(F.col("entries.word"), F.col("inferred.counts"))
+        return (
+            with_words(self._words.select("word", self._chances().alias("chances")))
+            .groupBy("business_id", "document")
+            .agg(entries)
+            .withColumn("inferred", expect("entries"))
+            .select(
+                "business_id",
+                (F.col("inferred.log_likelihood") / F.size("entries")).alias("log_likelihood"),
+                words.alias("words"),
+            )
+            .select("business_id", "log_likelihood", F.inline("words").alias("word", "counts"))
+        )
+
+    def labels(self) -> list[list[str]]:
+        """For each topic, the words that are both common in it and rare in the others."""
+        uses = sum(F.col("counts")[topic] + _WORD_PRIOR for topic in range(self._topics))
+        within = F.col("within")
+        salience = within * F.log(within / (uses / sum(self._totals)))
+        words = self._words.select("*", F.posexplode(self._chances()).alias("topic", "within"))
+        best = top_k_per_group(words, ["topic"], [salience.desc(), "word"], _WORDS_PER_TOPIC)
+        lists = best.groupBy("topic").agg(collect_ranked(F.col("word"), "position"))
+        return [words for _, words in sorted(lists.collect())]
+
+    def _chances(self) -> Column:
+        totals = F.lit(self._totals)
+        return F.zip_with("counts", totals, lambda count, total: (count + _WORD_PRIOR) / total)
+
+
+def _word_uses(raw: RawTables, scratch: Scratch) -> DataFrame:
+    """Each business's words with a logarithmic ``weight``, lest a busy one claim the topics."""
+    subjects = raw.landed_review_details().select("review_id", "business_id").dropna()
     words = letter_runs(F.concat_ws(" ", "keywords"), MIN_LETTERS)
-    counts = (
-        lookup(raw.keywords, subjects, ["review_id"])
+    uses = scratch.keep(
+        lookup(raw.landed("raw_keywords"), subjects, ["review_id"])
         .select("business_id", F.explode(words).alias("word"))
         .groupBy("business_id", "word")
-        .count()
+        .agg((F.log2(F.count("*")) + 1).alias("weight"))
     )
-    hashed = _hashed(counts.withColumn("words", F.array("word")))
-    return hashed.select(*counts.columns, F.unwrap_udt("features")["indices"][0].alias("slot"))
-
-
-def _documents(counts: DataFrame) -> DataFrame:
-    """Word vectors with logarithmic counts, so that one busy business cannot claim the topics."""
-    repeats = (F.floor(F.log2(F.sum("count"))) + 1).cast("int")
-    # Fitting is heavy for the size of a document, so every core gets a share of them.
-    cores = counts.sparkSession.sparkContext.defaultParallelism
-    bags = (
-        counts.groupBy("business_id", "slot")
-        .agg(F.array_repeat(F.min("word"), repeats).alias("words"))
-        .repartition(cores, "business_id")
-        .groupBy("business_id")
-        .agg(F.flatten(F.collect_list("words")).alias("words"))
+    documents = F.ceil(F.count("*") / _WORDS_PER_DOCUMENT).alias("documents")
+    sized = lookup(uses, uses.groupBy("business_id").agg(documents), ["business_id"])
+    document = F.pmod(F.xxhash64("business_id", "word"), "documents")
+    return sized.select(*uses.columns, document.alias("document"))
+
+
+def _shares(inferred: DataFrame, labels: list[list[str]], topics: int) -> DataFrame:
+    total = sum(F.col("counts")[topic] for topic in range(topics))
+    return (
+        inferred.groupBy("business_id")
+        .agg(_summed_counts(topics))
+        .select("business_id", "counts", F.posexplode("counts").alias("topic", "count"))
+        .select(
+            "business_id",
+            "topic",
+            (F.col("count") / total).alias("share"),
+            F.lit(labels)[F.col("topic")].alias("topic_words"),
+        )
     )
-    return _hashed(bags).drop("words")
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    return HashingTF(numFeatures=_SLOTS, inputCol="words", outputCol="features").transform(rows)
-
 
-def _topic_words(model: LDAModel, counts: DataFrame) -> list[list[str]]:
-    """For each topic, the words that are both common in it and rare in the others."""
-    totals = counts.groupBy("slot", "word").agg(*sums("count"))
-    commonest = top_k_per_group(totals, ["slot"], [F.desc("count"), "word"], 1)
-    slots, words = zip(*sorted(commonest.select("slot", "word").collect()), strict=True)
 
-    weights = model.topicsMatrix().toArray()[list(slots)].T
-    within = weights / weights.sum(axis=1, keepdims=True)
-    overall = weights.sum(axis=0) / weights.sum()
-    best = np.argsort(-within * np.log(within / overall), axis=1)[:, :_WORDS_PER_TOPIC]
-    return [[words[index] for index in topic] for topic in best]
+def _summed_counts(topics: int) -> Column:
+    return F.array(*[F.sum(F.col("counts")[topic]) for topic in range(topics)]).alias("counts")

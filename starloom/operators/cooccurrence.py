@@ -3,8 +3,9 @@
 Only users with a bounded number of items are expanded to pairs. The others are *heavy*, and their
 share of a count is looked up for candidate pairs alone. A pair that no light user proposes is
 decided by heavy users only, and to them, items with the same heavy users are twins. So such pairs
-are found by solving the same problem for a few of each set of twins, a far smaller one in which a
-user who has every item is heavy no more.
+are found among a few of each set of twins. That is far less work where heavy users have much in
+common. Where they do not, their pairs still have to be counted, but block by block over the whole
+cluster: no row holds more than a bounded part of a user's items.
 """
 
 from pyspark.sql import DataFrame
@@ -48,12 +49,42 @@ def _best_with_self(edges: DataFrame, k: int, min_shared: int, max_light_items:
         proposed = _best_among_twins(heavy, k, min_shared, max_light_items)
         candidates = materialize(add_up([counts, proposed], _PAIR))
         counts = add_up([candidates, _shared_heavy_users(candidates, heavy)], _PAIR)
+    return _best_both_ways(counts, k, min_shared)
 
+
+def _best_both_ways(counts: DataFrame, k: int, min_shared: int) -> DataFrame:
     mirrored = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
     both_ways = F.inline(F.array_distinct(F.array(F.struct(*_PAIR), mirrored)))
     return _best(counts.where(F.col("shared") >= min_shared).select(both_ways, "shared"), k)
 
 
+def basket_blocks(edges: DataFrame, block_items: int) -> DataFrame:
+    """Each user's ``items`` in ``blocks`` rows of about ``block_items``, numbered by ``block``."""
+    sizes = edges.groupBy("user").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
+    block = F.pmod(F.xxhash64("item"), F.col("blocks")).alias("block")
+    placed = lookup(edges, sizes, ["user"])
+    return placed.groupBy("user", "blocks", block).agg(F.collect_list("item").alias("items"))
+
+
+def _pair_counts_by_blocks(edges: DataFrame, block_items: int) -> DataFrame:
+    """Like ``_pair_counts`` for users of any size; each two blocks of a user meet in some task."""
+    blocks, block = materialize(basket_blocks(edges, block_items)), F.col("block")
+    later, earlier = F.sequence(block, F.col("blocks") - 1), F.sequence(F.lit(0), block)
+    first = blocks.select("user", block.alias("a"), F.explode(later).alias("b"), "items")
+    second = blocks.select("user", F.explode(earlier).alias("a"), block.alias("b"), "items")
+    # The blocks are small for the pairs that they make, so their tasks must not be coalesced.
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first, second = (side.repartition(tasks, "user", "a", "b") for side in (first, second))
+    return (
+        first.join(second.withColumnRenamed("items", "partners").hint("merge"), ["user", "a", "b"])
+        .withColumn("item", F.explode("items"))
+        .withColumn("partner", F.explode("partners"))
+        .where((F.col("a") < F.col("b")) | (F.col("item") <= F.col("partner")))
+        .groupBy(F.least(*_PAIR).alias("item"), F.greatest(*_PAIR).alias("partner"))
+        .agg(F.count("*").alias("shared"))
+    )
+
+
 def _pair_counts(light: DataFrame) -> DataFrame:
     """The ``shared`` light users of each pair with ``item <= partner``."""
     baskets = light.groupBy("user").agg(F.sort_array(F.collect_list("item")).alias("items"))
@@ -79,8 +110,8 @@ def _best_among_twins(heavy: DataFrame, k: int, min_shared: int, max_light_items
     kind = ["users", "hashes"]
     delegates = materialize(top_k_per_group(twins, kind, ["item"], k))
     reduced = materialize(lookup(heavy, delegates.select("item"), ["item"], "left_semi"))
-    # Raising the bound guarantees that the recursion ends.
-    best = _best_with_self(reduced, k, min_shared, 2 * max_light_items).select(*_PAIR)
+    counts = _pair_counts_by_blocks(reduced, max_light_items)
+    best = _best_both_ways(counts, k, min_shared).select(*_PAIR)
     by_kind = best.join(delegates.where(F.col("position") == 1), "item").select(*kind, "partner")
     return lookup(twins, by_kind, kind).select(
         F.least(*_PAIR).alias("item"), F.greatest(*_PAIR).alias("partner")

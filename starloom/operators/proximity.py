@@ -66,12 +66,12 @@ def _linked_cubes(points: DataFrame, reach: float, side: float) -> DataFrame:
         )
         links.append(tested.where("linked").select("a", "b").distinct())
         if not found["undecided"]:
-            break
+            return union_all(links)
         open_pairs = tested.where(undecided).join(links[-1], ["a", "b"], "left_anti")
         points = _points_inside(points, open_pairs, side)
         side /= _CUTS_PER_AXIS
         pairs = _pairs_of_parts(open_pairs, _cubes(points, side))
-    return union_all(links)
+    raise RuntimeError(f"some cubes are still too crowded to compare after {_MAX_DEPTH} cuts")
 
 
 def _cubes(points: DataFrame, side: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """Learned results against exact solutions, held-out data and their own definitions."""
 
 from collections import Counter, defaultdict
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -160,6 +161,18 @@ def test_topics_tell_kinds_of_business_apart(spark, tmp_path):
         assert share > 0.8 and set(words[:4]) == set(kinds[number % 2])
 
 
+def test_topics_keep_every_word_of_a_large_vocabulary_apart(spark, tmp_path):
+    words = ["".join(letters) for letters in product("abcdefghijklmnop", repeat=4)]
+    Random(3).shuffle(words)
+    kinds = words[:26_000], words[26_000:52_000]
+    reviews = [{"review_id": f"r{n}", "business_id": f"b{n}"} for n in range(6)]
+    lists = [{"review_id": f"r{n}", "keywords": kinds[n % 2][2000 * (n // 2) :]} for n in range(6)]
+    inputs = write_inputs(tmp_path, raw_reviews=reviews, raw_keywords=lists)
+    main = review_topics(spark, inputs, topics=2).where("share > 0.9").collect()
+    assert len(main) == 6
+    assert all({*row.topic_words} <= {*kinds[int(row.business_id[1:]) % 2]} for row in main)
+
+
 @pytest.mark.parametrize("inputs", ["sample", "awkward"])
 def test_reviewer_estimates_are_close(spark, request, inputs):
     folder = request.getfixturevalue(inputs)

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from starloom.operators.cooccurrence import top_partners
+from starloom.operators.cooccurrence import basket_blocks, top_partners
 from starloom.reports.neighbors import business_districts, nearby_competitors
 from starloom.runtime import small_frame
 from tests import brute_force
@@ -73,12 +73,7 @@ def test_districts_leave_out_businesses_that_are_not_on_the_map(large_scale_spar
     assert_same_rows(business_districts(large_scale_spark, awkward), expected)
 
 
-@pytest.mark.parametrize("max_light_items", [8, 1000])
-def test_partners_are_exact_whoever_counts_as_heavy(spark, max_light_items):
-    random, items = Random(7), range(60)
-    sizes = [60, 60, 30, 20, 12, 9] + [random.randint(1, 8) for _ in range(25)]
-    edges = [(user, item) for user, size in enumerate(sizes) for item in random.sample(items, size)]
-    edges += [(100, 70), (100, 71), (101, 70), (101, 71), (0, 72), (100, 72)]
+def best_partners(edges):
     users = defaultdict(set)
     for user, item in edges:
         users[item].add(user)
@@ -87,6 +82,22 @@ def test_partners_are_exact_whoever_counts_as_heavy(spark, max_light_items):
         ranked = sorted((-len(own & users[other]), other) for other in users if other != item)
         best = [(other, -shared) for shared, other in ranked if -shared >= 2][:3]
         expected += [(item, *entry, position) for position, entry in enumerate(best, 1)]
+    return expected
 
+
+@pytest.mark.parametrize("max_light_items", [8, 1000])
+def test_partners_are_exact_whoever_counts_as_heavy(spark, max_light_items):
+    random, items = Random(7), range(60)
+    sizes = [60, 60, 30, 20, 12, 9] + [random.randint(1, 8) for _ in range(25)]
+    edges = [(user, item) for user, size in enumerate(sizes) for item in random.sample(items, size)]
+    edges += [(100, 70), (100, 71), (101, 70), (101, 71), (0, 72), (100, 72)]
     frame = small_frame(spark, edges, "user long, item long")
-    assert_same_rows(top_partners(frame, 3, 2, max_light_items), expected)
+    assert_same_rows(top_partners(frame, 3, 2, max_light_items), best_partners(edges))
+
+
+def test_heavy_users_with_unrelated_items_are_paired_up_in_small_blocks(large_scale_spark):
+    random = Random(8)
+    edges = [(user, item) for user in range(20) for item in random.sample(range(400), 100)]
+    frame = small_frame(large_scale_spark, edges, "user long, item long")
+    assert max(len(row["items"]) for row in basket_blocks(frame, 10).collect()) <= 25
+    assert_same_rows(top_partners(frame, 3, 2, max_light_items=10), best_partners(edges))
