@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from starloom.incremental import businesses as business_changes
 from starloom.incremental import facts as fact_changes
-from starloom.incremental import history
+from starloom.incremental import history, update
 from starloom.incremental import reviews as review_changes
 from starloom.incremental import tips as tip_changes
 from starloom.keyphrases import jobs as keyphrases
 from starloom.models import forecast, ratings, recommendations, segments, stars, topics
-from starloom.plans import build, categories, database, feeds, loads, maintenance
+from starloom.plans import build, categories, database, feeds, loads, maintenance, readback, sync
 from starloom.quality import coverage, keys, losses, places
 from starloom.reports import businesses, checkins, locations, neighbors, texts, users, words
 from starloom.streaming import activity as activity_streams
@@ -22,6 +22,9 @@ Job = Callable[..., DataFrame]
 _ALL: tuple[Job, ...] = (
     build.build_warehouse,
     build.resume_warehouse_load,
+    readback.load_from_database_and_files,
+    update.update_warehouse,
+    update.release_quarantined_rows,
     maintenance.reset_warehouse,
     maintenance.describe_warehouse,
     maintenance.compact_warehouse,
@@ -39,7 +42,8 @@ _ALL: tuple[Job, ...] = (
     feeds.parse_business_json,
     feeds.parse_tip_csv,
     database.publish_warehouse_to_database,
-    database.publish_stored_tables,
+    sync.publish_stored_tables,
+    sync.sync_warehouse_to_database,
     database.reset_database,
     database.copy_reviews_between_databases,
     keyphrases.review_word_counts,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.incremental.businesses import LINE_VERSION
-from starloom.incremental.changes import REVIEW_VERSION, overlay_reviews, unseen_lines
+from starloom.incremental.changes import CHANGE_VERSION, overlay_reviews, unseen_lines
 from starloom.operators.as_of import with_version_as_of
 from starloom.operators.combine import union_all
 from starloom.operators.joins import lookup
@@ -64,7 +64,7 @@ def ratings_by_business_version(spark: SparkSession, sources: SourcesLike) -> Da
     updates = good_lines(parse_business_lines(raw.business_feed, TRACKED))
     records = materialize(union_all([updates, distinct_businesses(raw.business, *TRACKED)]))
     versions = business_versions(records)
-    changes = latest_per_key(raw.review_feed, ["review_id"], REVIEW_VERSION)
+    changes = latest_per_key(raw.review_feed, ["review_id"], CHANGE_VERSION)
     reviews = (
         overlay_reviews(raw.reviews, changes)
         .select("review_id", "business_id", "date", "stars")

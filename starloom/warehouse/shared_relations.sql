@@ -35,10 +35,14 @@ review_lengths AS (
     FROM raw_reviews
 ),
 
+business_lines AS (
+    SELECT *, false AS is_late FROM business_feed UNION ALL SELECT *, true FROM late_business_feed
+),
+
 business_fields AS (
-    SELECT line_id, path, json_type(object, '$.' || path) AS kind,
+    SELECT is_late, line_id, path, json_type(object, '$.' || path) AS kind,
         json_extract_string(object, '$.' || path) AS value
-    FROM (SELECT line_id, if(json_valid(line), line, NULL) AS object FROM business_feed),
+    FROM (SELECT *, if(json_valid(line), line, NULL) AS object FROM business_lines),
         unnest([
             'business_id', 'name', 'address', 'city', 'state', 'postal_code', 'latitude',
             'longitude', 'is_open', 'categories', 'hours.monday', 'hours.tuesday',
@@ -46,8 +50,8 @@ business_fields AS (
         ]) AS paths (path)
 ),
 
-business_records AS (
-    SELECT line_id, received_at,
+delivered_businesses AS (
+    SELECT is_late, line_id, received_at,
         texts['business_id'] AS business_id, texts['address'] AS address, texts['city'] AS city,
         texts['state'] AS state, texts['categories'] AS categories, integers['is_open'] AS is_open,
         numbers['latitude'] AS latitude, numbers['longitude'] AS longitude, texts['name'] AS name,
@@ -55,18 +59,35 @@ business_records AS (
         texts['hours.monday'] AS monday, texts['hours.saturday'] AS saturday,
         texts['hours.sunday'] AS sunday, texts['hours.thursday'] AS thursday,
         texts['hours.tuesday'] AS tuesday, texts['hours.wednesday'] AS wednesday
-    FROM business_feed JOIN (
-        SELECT line_id,
+    FROM business_lines JOIN (
+        SELECT is_late, line_id,
             map(list(path), list(if(kind = 'VARCHAR', value, NULL))) AS texts,
             map(list(path), list(if(kind LIKE '%INT', try_cast(value AS BIGINT), NULL)))
                 AS integers,
             map(list(path), list(if(kind LIKE '%INT' OR kind = 'DOUBLE', value::DOUBLE, NULL)))
                 AS numbers
         FROM business_fields
-        GROUP BY line_id) USING (line_id)
+        GROUP BY is_late, line_id) USING (is_late, line_id)
     WHERE texts['business_id'] IS NOT NULL
 ),
 
+business_records AS (SELECT * EXCLUDE (is_late) FROM delivered_businesses WHERE NOT is_late),
+
+all_business_records AS (FROM businesses UNION ALL BY NAME FROM delivered_businesses),
+
+current_users AS (
+    SELECT user_id, name, member_since
+    FROM (FROM raw_users UNION ALL BY NAME FROM user_feed)
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
+),
+
+loaded_reviews AS (
+    SELECT * EXCLUDE (text) FROM raw_reviews
+    WHERE (user_id IS NULL OR user_id IN (SELECT user_id FROM raw_users))
+        AND (business_id IS NULL OR business_id IN (SELECT business_id FROM businesses))
+),
+
 business_versions AS (
     SELECT business_id, (row_number() OVER timeline)::INT AS version, name, address, city, state,
         is_open, received_at AS valid_from, lead(received_at) OVER timeline AS valid_to

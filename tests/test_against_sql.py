@@ -8,7 +8,8 @@ from starloom.catalog import JOBS
 from starloom.plain_sql import plain_sql
 from tests.support import assert_matches_sql
 
-BATCH_JOBS = [name for name in plain_sql() if not name.startswith("stream_")]
+# Jobs that need an inbox or a database are compared where those are set up.
+BATCH_JOBS = [name for name in plain_sql() if not name.startswith(("stream_", "sync_"))]
 
 # The session and the inputs, by the names of their fixtures.
 SETUPS = {"generated": ("spark", "sample"), "awkward": ("large_scale_spark", "awkward")}
