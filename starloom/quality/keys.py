@@ -10,7 +10,6 @@ from starloom.warehouse.checkins import extract_checkins
 from starloom.warehouse.dimensions import business_dim
 from starloom.warehouse.model import BUSINESS, CHECKINS, REVIEWS, TIPS, USERS_FACTS
 from starloom.warehouse.tips import kept_tips
-from starloom.warehouse.user_facts import user_facts
 
 
 def primary_key_violations(spark: SparkSession, sources: SourcesLike) -> DataFrame:
@@ -20,12 +19,12 @@ def primary_key_violations(spark: SparkSession, sources: SourcesLike) -> DataFra
     column. The other four tables get their keys from the load and cannot break them.
     """
     raw = RawTables(spark, sources)
-    tips = kept_tips(raw.tips.drop("text"), raw.business)
+    review_years = raw.reviews.select("user_id", F.year("date").alias("year")).distinct()
     offered = [
         (BUSINESS, business_dim(raw.business)),
         (CHECKINS, extract_checkins(raw.checkins)),
         (REVIEWS, union_all([raw.reviews, raw.review_feed])),
-        (USERS_FACTS, user_facts(raw.users, raw.reviews, tips)),
+        (USERS_FACTS, raw.users.join(review_years, "user_id", "left")),
     ]
     return union_all(
         broken_primary_keys(rows, spec.primary_key).select(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.conversions import lenient_int, lenient_timestamp
 from starloom.operators.combine import add_up, union_all
 from starloom.operators.joins import lookup
+from starloom.runtime import materialize
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.sources.schemas import RAW_TIPS
 from starloom.spec import STRING, TableSpec
@@ -44,10 +45,12 @@ def tip_drop_reasons(
     """Account for every raw tip by its outcome, and store those that are not loaded."""
     raw = RawTables(spark, sources)
     authors = raw.users.select("user_id", F.lit(True).alias("is_known"))
-    judged = with_drop_reason(raw.tips, raw.business)
-    tips = lookup(judged, authors, ["user_id"], "left", skewed_like=raw.tips)
+    delivered = raw.landed("raw_tips")
+    judged = with_drop_reason(delivered, raw.business)
+    tips = lookup(judged, authors, ["user_id"], "left", skewed_like=delivered)
     if_kept = F.when(F.col("is_known"), "loaded").otherwise("unknown_author")
-    outcomes = tips.select(*RAW_TIPS.names, F.coalesce("drop_reason", if_kept).alias("outcome"))
+    outcome = F.coalesce("drop_reason", if_kept).alias("outcome")
+    outcomes = materialize(tips.select(*RAW_TIPS.names, outcome))
     dropped = outcomes.where(F.col("outcome") != "loaded")
     Warehouse(spark, target).table(DROPPED_TIPS).replace(dropped)
     return outcomes.groupBy("outcome").agg(
