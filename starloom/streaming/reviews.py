@@ -16,14 +16,15 @@ from starloom.keyphrases.jobs import BATCH_OF_OTHER_LISTS, KEYWORD_LISTS
 from starloom.operators.combine import union_all
 from starloom.runtime import cached
 from starloom.sources.raw import RawTables, SourcesLike
-from starloom.sources.schemas import RAW_REVIEWS, REVIEW_FEED
+from starloom.sources.schemas import RAW_REVIEWS, REVIEW_COLUMNS, REVIEW_FEED
 from starloom.sources.table import Batch
 from starloom.spec import DELETED, DOUBLE, INT, LONG, STRING, TIMESTAMP, TableSpec, record
 from starloom.streaming.runner import (
     Inbox,
     added_to_stored,
     apply_batches,
-    run_stream,
+    as_stream,
+    run_stateful,
     store_updates,
 )
 from starloom.warehouse.reviews import BUSINESS_YEAR, USER_YEAR, dated_reviews, yearly_rating_sums
@@ -42,6 +43,8 @@ BUSINESS_YEAR_RATINGS = TableSpec(
     primary_key=tuple(BUSINESS_YEAR),
 )
 
+_SOURCE_REVIEWS = TableSpec("source_reviews", record(**REVIEW_COLUMNS))
+
 USER_YEAR_REVIEWS = TableSpec(
     "user_year_reviews",
     record(
@@ -68,14 +71,17 @@ def stream_business_year_ratings(
     """Apply arriving review changes to each business's yearly count and rating; return those.
 
     The ratings start from ``raw_reviews``. An edit takes back what the earlier version added, and
-    a year that is left without reviews is deleted.
+    a year that is left without reviews is deleted. The source's reviews are read once, into keyed
+    state, where a review is looked up when its first change arrives.
     """
     raw, table = RawTables(spark, sources), Warehouse(spark, target).table(BUSINESS_YEAR_RATINGS)
     reviews, has_business = raw.landed_review_details(), F.col("business_id").isNotNull()
     if not table.exists():
         starting = yearly_rating_sums(reviews.where(has_business))
         table.replace(starting.withColumn("stars", mean_stars()))
-    ledger, sign = ReviewLedger(reviews, table), F.col("sign")
+    changes, sign = inbox.read(spark, REVIEW_FEED), F.col("sign")
+    first_seen = changes.select("review_id").dropDuplicates()
+    originals = first_seen.join(as_stream(reviews, table.companion(_SOURCE_REVIEWS)), "review_id")
 
     def update_ratings(pending: DataFrame, batch: Batch) -> None:
         shifts = (
@@ -90,15 +96,16 @@ def stream_business_year_ratings(
         derived = {"stars": mean_stars(), DELETED: F.col("review_count") == 0}
         table.merge(added_to_stored(table, shifts).withColumns(derived), batch)
 
-    def process(changes: DataFrame, number: int) -> None:
-        batch = Batch("stream", number)
-        with cached(ledger.pending(changes)) as pending:
+    def process(rows: DataFrame, number: int) -> None:
+        batch, is_change = Batch("stream", number), F.col("change_id").isNotNull()
+        ledger = ReviewLedger(rows.where(~is_change), table)
+        with cached(rows), cached(ledger.pending(rows.where(is_change))) as pending:
             # After a stop between the two commits, the replay owes only the second.
             if not table.has_applied(batch):
                 update_ratings(pending, batch)
             ledger.record(pending)
 
-    run_stream(inbox.read(spark, REVIEW_FEED), inbox, table, process)
+    run_stateful(union_all([changes, originals]), inbox, table, process, "append")
     return table.read().select(*BUSINESS_YEAR, "review_count", "stars")
 
 

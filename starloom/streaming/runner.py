@@ -28,6 +28,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -80,10 +81,30 @@ def store_updates(
         with cached(updates):
             table.merge(narrow(updates, matching))
 
+    run_stateful(aggregates, inbox, table, merge, "update")
+
+
+def as_stream(rows: DataFrame, copy: StoredTable) -> DataFrame:
+    """A stream whose first batch has all of ``rows``, to fill keyed state; it outlasts restarts."""
+    if not copy.exists():
+        copy.replace(rows)
+    # An empty table has no data folder.
+    folder = next(iter(copy.manifest().base), "data/none*")
+    return rows.sparkSession.readStream.schema(copy.spec.schema).parquet(f"{copy.path}/{folder}")
+
+
+def run_stateful(
+    rows: DataFrame,
+    inbox: Inbox,
+    table: StoredTable,
+    process: Callable[[DataFrame, int], None],
+    mode: str,
+) -> None:
+    """``run_stream`` with its state on disk; ``process`` must compute all rows of each batch."""
     # Every batch commits every state partition, so without a setting there is one for each core.
-    spark = aggregates.sparkSession
+    spark = rows.sparkSession
     partitions = spark.conf.get(_PARTITIONS, str(spark.sparkContext.defaultParallelism))
-    run_stream(aggregates, inbox, table, merge, {**_STATE_SETTINGS, _PARTITIONS: partitions})
+    run_stream(rows, inbox, table, process, {**_STATE_SETTINGS, _PARTITIONS: partitions}, mode)
 
 
 def run_stream(
@@ -92,6 +113,7 @@ def run_stream(
     table: StoredTable,
     process: Callable[[DataFrame, int], None],
     settings: Mapping[str, str] | None = None,
+    mode: str = "update",
 ) -> None:
     """Hand each batch to ``process``, continuing from the progress kept beside ``table``.
 
@@ -99,7 +121,7 @@ def run_stream(
     """
     trigger = {"processingTime": inbox.poll_every} if inbox.poll_every else {"availableNow": True}
     writer = (
-        rows.writeStream.outputMode("update")
+        rows.writeStream.outputMode(mode)
         .option("checkpointLocation", table.progress_folder("stream"))
         .trigger(**trigger)
         .foreachBatch(process)
