@@ -116,7 +116,8 @@ class Partitioning:
         )
         self.leaves.append(sized.where(~too_large).select(*placements.columns))
         if found["to_tile"]:
-            self.leaves.append(self._tiles(sized.where(too_large & ~has_shrunk)).drop("in_core"))
+            tiles = self._tiles(sized.where(too_large & ~has_shrunk))
+            self.leaves.append(_with_region_sizes(tiles).select(*placements.columns))
         if found["to_split"]:
             zones = self._voronoi_zones(sized.where(too_large & has_shrunk))
             parts = self.scratch.keep(_subregions(zones))
@@ -138,7 +139,8 @@ class Partitioning:
             kept = {name: rows[name] for name in ("region", "side", "pairs", *_SET_COLUMNS)}
             return pa.table({**kept, "zone": zones, "windows": listed})
 
-        chunks, draw = F.ceil(F.col("load") / self.max_load), F.xxhash64("region", "set_id")
+        chunks = F.least(F.ceil(F.col("load") / self.max_load), F.col("members"))
+        draw = F.xxhash64("region", "set_id")
         sample = top_k_per_group(members, ["region"], [draw, "set_id"], PIVOT_SAMPLE).drop("position")
         shingles = self.sets.select("set_id", "shingles")
         dealt = members.join(shingles, "set_id").withColumns(
@@ -165,11 +167,12 @@ class Partitioning:
 
 
 def _with_region_sizes(placements: DataFrame) -> DataFrame:
-    """Add the region's ``pairs`` and ``load`` and the load of the own side; drop empty regions."""
+    """Add the sizes of each placement's region and side; drop the regions without a pair."""
     load, side = F.col("n_shingles") + _LOAD_OF_A_MEMBER, F.col("side")
     both, left, right = (F.count_if(side == one).cast("double") for one in (BOTH, LEFT, RIGHT))
     sizes = placements.groupBy("region").agg(
         (both * (both - 1) / 2 + left * right).alias("pairs"),
+        F.count("*").alias("members"),
         F.sum(load).alias("load"),
         F.sum(F.when(side == LEFT, load).otherwise(0)).alias("left_load"),
     )

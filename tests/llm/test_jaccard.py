@@ -78,6 +78,11 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     assert_same_rows(kept.select("doc_id", "text"), firsts)
 
 
+def test_single_documents_may_outweigh_a_region(spark):
+    texts = {cut: " ".join(map(str, range(cut, 5000 + cut))) for cut in (0, 100, 700, 1300)}
+    assert_same_rows(jaccard_components(documents(spark, texts), max_region_load=900), brute_force(texts))
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
