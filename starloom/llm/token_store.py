@@ -50,12 +50,12 @@ def write_token_store(
     table gives a store without documents.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
-    greatest_id = max(end_id, *Tokenizer.from_str(definition.value).get_vocab().values())
-    id_type = "<u2" if greatest_id < 1 << 16 else "<u4"
+    encoder = _Encoder(Path(tokenizer).read_text(encoding="utf-8"))
+    id_type = "<u2" if max(end_id, encoder.greatest_id) < 1 << 16 else "<u4"
+    shared = share(spark, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encode(batches, Tokenizer.from_str(definition.value), end_id)
+        encoded = _encode(batches, shared.value.cache, end_id)
         for first in encoded:
             yield from _fill_shard(chain([first], encoded), folder, id_type, shard_tokens)
 
@@ -124,23 +124,34 @@ def fetch_tokens(keys: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def _encode(
-    batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int
-) -> Iterator[_Encoded]:
-    """Tokenize the first row of each key in batches that are sorted by key."""
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class _Encoder:
+    """A tokenizer and its cache. Each Python worker builds one, and keeps it from task to task."""
+
+    def __init__(self, definition: str) -> None:
+        self._definition = definition
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self.greatest_id = max(self._tokenizer.get_vocab().values())
+        self.cache = WordCache(self._encode_words)
+
+    def __reduce__(self) -> tuple:
+        return _Encoder, (self._definition,)
 
-    def encode_words(words: list[str]) -> list[bytes]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         packed: list[bytes] = []
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL]
-            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            packed += binary_column(np.array(found.ids, TOKEN_ID), offsets).to_pylist()
+            ids = binary_column(np.array(found.ids, TOKEN_ID), offsets)
+            packed += ids.to_numpy(zero_copy_only=False).tolist()
         return packed
 
-    cache, previous = WordCache(encode_words), None
+
+def _encode(batches: Iterator[pa.RecordBatch], cache: WordCache, end_id: int) -> Iterator[_Encoded]:
+    """Tokenize the first row of each key in batches that are sorted by key."""
+    previous = None
     for batch in small_batches(batches):
         keys = batch["doc_id"].to_numpy()
         is_first = np.concatenate([[keys[0] != previous], keys[1:] != keys[:-1]])

@@ -20,26 +20,32 @@ def _bytes_that_end_words() -> np.ndarray:
 
 
 _ENDS_WORD = _bytes_that_end_words()
+_IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
+_PROBE = "One, two.\nThree  four...\n\n  it's 5.5\n"
 
 
 class WordCache:
     """Encodes texts word by word and remembers the words, within a fixed amount of memory.
 
-    A text is cut where a space or line feed follows anything but white space. That changes no id
-    for tokenizers that end a token at the end of a word, as byte-level and word-level BPE do.
+    A text is cut where a space or line feed follows anything but white space, and where a period
+    or comma follows a letter. That changes no id for a tokenizer whose tokens end where words do.
+    One that visibly has other tokens is refused.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[bytes]]) -> None:
         self._encode_words = encode_words
         self._ids: dict[str, bytes] = {}
         self._size = 0
+        if [self.encode(pa.array([_PROBE]))[0].tobytes()] != encode_words([_PROBE]):
+            raise ValueError("the tokenizer has tokens that reach beyond the end of a word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the offsets of the texts among them."""
         data, text_offsets = raw_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        gaps = np.flatnonzero((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-        cuts[gaps[_ENDS_WORD[data[gaps]]] + 1] = True
+        for (one, other), may_precede in ((b" \n", _ENDS_WORD), (b".,", _IS_LETTER)):
+            before = np.flatnonzero((data[1:] == one) | (data[1:] == other))
+            cuts[before[may_precede[data[before]]] + 1] = True
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
 
