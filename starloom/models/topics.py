@@ -70,8 +70,13 @@ class _Model:
 
     def __init__(self, uses: DataFrame, topics: int, scratch: Scratch) -> None:
         self._topics, self._scratch = topics, scratch
-        draws = [F.pmod(F.xxhash64("word", F.lit(topic)), F.lit(1000)) for topic in range(topics)]
-        start = F.array(*[F.col("weight") * (draw / 1000) ** 4 for draw in draws])
+
+        def liking(column: str, topic: int) -> Column:
+            return ((F.pmod(F.xxhash64(column, F.lit(topic)), F.lit(1000)) + 1) / 1000) ** 3
+
+        # Chance by word alone would even out in a large business, and by business in a common word.
+        draws = [liking("word", topic) * liking("business_id", topic) for topic in range(topics)]
+        start = F.array(*[F.col("weight") * draw for draw in draws])
         self._words = uses.withColumns({"counts": start, "log_likelihood": F.lit(0.0)})
         self.update(self._words)
 
