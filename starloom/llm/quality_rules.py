@@ -1,13 +1,12 @@
 """Quality rules that reject texts whose make-up is far from that of every language in the corpus.
 
 Two histograms describe a text: the classes of its characters, and how its words fall on a
-language's commonest words. Each is compared with the nearest language reference by Jensen-Shannon
+language's commonest words and on numbers or marks. Each is compared with the nearest language reference by Jensen-Shannon
 distance. Everything here is built from DataFrame functions and runs in the JVM.
 """
 
-import json
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,17 +18,18 @@ from starloom.llm.text_signals import (
     character_counts,
     duplicate_lines,
     jensen_shannon_distance,
+    letterless_words,
     repeated_words,
     total,
+    word_counts,
 )
 from starloom.operators.ranking import top_k_per_group
 
-# The one bin of the word histogram that takes all numbers and marks.
-NO_LETTERS = ""
-
 # Shares are rounded to this many steps, which bounds the memory of their exact medians.
 _SHARE_STEPS = 2000
-_REFERENCES_TYPE = "array<struct<characters: array<double>, words: map<string, double>>>"
+_REFERENCES_TYPE = """
+    array<struct<characters: array<double>, words: array<string>, shares: array<double>>>
+"""
 
 # The counts that ``QualityRules.assess`` returns, in DuckDB's SQL, as a cross-check.
 BASE_COUNTS_SQL = r"""
@@ -64,11 +64,12 @@ FROM texts LEFT JOIN repeats USING (doc_id)
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """The usual share of each character class, and of each common word, in one language."""
+    """The usual share of each character class, each common word and the words without letters."""
 
     lang: str | None
     characters: list[float]
     words: dict[str, float]
+    letterless: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -107,19 +108,22 @@ class QualityRules:
         words = texts.where(_is_one_of(F.col("lang"), [row.lang for row in languages]))
         counts = (
             words.select("lang", F.explode("words").alias("word"))
-            .groupBy("lang", _bin_of(F.col("word")).alias("word"))
+            .groupBy("lang", F.lower("word").alias("word"))
             .agg(F.count("*").alias("n"))
         )
-        order = [F.col("word") != NO_LETTERS, F.desc("n"), "word"]
+        # Ranking numbers and marks last tests each distinct word once; a filter would test them all.
+        order = [F.col("word").rlike(r"\p{L}").desc(), F.desc("n"), "word"]
         common = top_k_per_group(counts, ["lang"], order, self.common_words)
-        counts_of = {row.lang: {NO_LETTERS: 0} for row in languages}
+        counts_of = {row.lang: {} for row in languages}
         for row in sorted(common.collect(), key=lambda row: row.position):
-            counts_of[row.lang][row.word] = row.n
+            if any(map(str.isalpha, row.word)):
+                counts_of[row.lang][row.word] = row.n
         return [
             LanguageReference(
                 row.lang,
                 [median / max(sum(row.medians), 1) for median in row.medians],
                 {word: n / row.n_words for word, n in counts_of[row.lang].items()},
+                row.letterless / _SHARE_STEPS,
             )
             for row in languages
         ]
@@ -136,16 +140,18 @@ class QualityRules:
         counted = texts.select(
             "lang",
             F.size("words").alias("n_words"),
+            letterless_words(F.col("words")).alias("letterless"),
             F.explode(F.array(character_counts(F.col("words")))).alias("counts"),
         )
         counts = [F.col("counts")[index] for index in range(len(CHARACTER_CLASSES) + 1)]
-        medians = [F.median(F.floor(count / sum(counts) * _SHARE_STEPS)) for count in counts]
+        medians = [_median_share(count, sum(counts)) for count in counts]
         return (
             counted.groupBy("lang")
             .agg(
                 F.count("*").alias("n_texts"),
                 F.sum("n_words").alias("n_words"),
                 F.array(*medians).alias("medians"),
+                _median_share(F.col("letterless"), F.col("n_words")).alias("letterless"),
             )
             .where(F.col("n_texts") >= self.min_reference_texts)
             .orderBy(F.desc("n_texts"), "lang")
@@ -200,32 +206,29 @@ class QualityRules:
 
     def _word_distance(self, words: Column, references: list[LanguageReference]) -> Column:
         vocabulary = sorted({word for reference in references for word in reference.words})
-        hits = F.filter(F.transform(words, _bin_of), lambda word: word.isin(vocabulary))
+        size = F.size(words)
 
-        def histogram(hits: Column) -> Column:
-            def entry(word: Column) -> Column:
-                count = F.size(hits) - F.size(F.array_remove(hits, word))
-                return F.struct(word, count / F.size(words))
+        def distances(counts: Column, letterless: Column) -> Column:
+            def distance(usual: Column) -> Column:
+                own = F.transform(usual["words"], lambda word: F.coalesce(counts[word], F.lit(0)) / size)
+                shares = let(F.array_append(own, letterless / size), _with_rest)
+                return jensen_shannon_distance(shares, _with_rest(usual["shares"]))
 
-            return F.map_from_entries(F.transform(F.array_distinct(hits), entry))
+            return F.transform(_literal(references), distance)
 
-        def distance(own: Column, usual: Column) -> Column:
-            shares = F.transform(F.map_keys(usual), lambda word: F.coalesce(own[word], F.lit(0.0)))
-            return jensen_shannon_distance(let(shares, _with_rest), _with_rest(F.map_values(usual)))
-
-        distances = let(
-            let(hits, histogram),
-            lambda own: F.transform(_literal(references)["words"], lambda usual: distance(own, usual)),
+        to_all = let(
+            word_counts(words, vocabulary),
+            lambda counts: let(letterless_words(words), lambda n: distances(counts, n)),
         )
         # A text in a declared language that has no reference cannot be held to another's words.
         lang = F.col("lang")
         comparable = lang.isNull() | _is_one_of(lang, [reference.lang for reference in references])
         long_enough = F.size(words) >= max(self.word_test_min_words, 1)
-        return F.when(comparable & long_enough, F.array_min(distances))
+        return F.when(comparable & long_enough, F.array_min(to_all))
 
 
-def _bin_of(word: Column) -> Column:
-    return F.when(word.rlike(r"\p{L}"), F.lower(word)).otherwise(NO_LETTERS)
+def _median_share(part: Column, whole: Column) -> Column:
+    return F.median(F.floor(part / whole * _SHARE_STEPS))
 
 
 def _with_rest(shares: Column) -> Column:
@@ -234,7 +237,11 @@ def _with_rest(shares: Column) -> Column:
 
 
 def _literal(references: list[LanguageReference]) -> Column:
-    return F.from_json(F.lit(json.dumps([asdict(item) for item in references])), _REFERENCES_TYPE)
+    entries = [
+        F.struct(*map(F.lit, (item.characters, [*item.words], [*item.words.values(), item.letterless])))
+        for item in references
+    ]
+    return F.array(*entries).cast(_REFERENCES_TYPE)
 
 
 def _is_one_of(value: Column, choices: list[str | None]) -> Column:

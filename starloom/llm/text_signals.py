@@ -46,29 +46,68 @@ def duplicate_lines(text: Column) -> Column:
     return let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
+def letterless_words(words: Column) -> Column:
+    """The number of words that are only digits or marks."""
+    spaced = F.concat(F.lit(" "), F.concat_ws(" ", words), F.lit(" "))
+    return F.regexp_count(spaced, F.lit(r" [^\p{L} ]++(?= )"))
+
+
+def word_counts(words: Column, vocabulary: list[str]) -> Column:
+    """A map of how often each word of a small vocabulary occurs, in any case, if it does."""
+    hits = F.filter(words, lambda word: F.lower(word).isin(vocabulary))
+
+    def run_lengths(ordered: Column) -> Column:
+        def entries(ends: Column) -> Column:
+            def entry(end: Column, run: Column) -> Column:
+                return F.struct(ordered[end], end - F.coalesce(F.get(ends, run - 1), F.lit(-1)))
+
+            return F.map_from_entries(F.transform(ends, entry))
+
+        ends = F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
+        return let(F.array_compact(ends), entries)
+
+    return let(F.sort_array(F.transform(hits, lambda word: F.lower(word))), run_lengths)
+
+
 def repeated_words(words: Column) -> Column:
-    """The number of words that lie in a window of five words which the text has more than once."""
-    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    windows = F.transform(
-        starts, lambda start: F.concat_ws(" ", *[words[start + i] for i in range(REPEAT_WINDOW)])
-    )
+    """The number of words that lie in a window of five words which the text has more than once.
+
+    Windows are compared by 64-bit hashes.
+    """
 
     def covered(windows: Column) -> Column:
         # Most texts repeat nothing, and a hash set shows that faster than a sort.
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        placed = F.transform(windows, lambda text, i: F.struct(text.alias("text"), i.alias("start")))
+        placed = F.transform(windows, lambda key, i: F.struct(key.alias("key"), i.alias("start")))
         return F.when(all_differ, 0).otherwise(let(F.sort_array(placed), _words_in_equal_windows))
 
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, covered)).otherwise(0)
+    return F.when(F.size(words) > REPEAT_WINDOW, let(_window_hashes(words), covered)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A window is known by the word pairs at its first, third and fourth word."""
+    n_words = F.size(words)
+
+    def of_pairs(pairs: Column) -> Column:
+        hashes, *others = [F.slice(pairs, at, n_words - REPEAT_WINDOW + 1) for at in (1, 3, 4)]
+        for other in others:
+            hashes = F.zip_with(hashes, other, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
+        return hashes
+
+    return let(F.zip_with(words, F.slice(words, 2, n_words), lambda a, b: F.xxhash64(a, b)), of_pairs)
 
 
 def _words_in_equal_windows(ordered: Column) -> Column:
     def has_twin(window: Column, i: Column) -> Column:
-        return window["text"].isin(F.get(ordered, i - 1)["text"], F.get(ordered, i + 1)["text"])
+        return window["key"].isin(F.get(ordered, i - 1)["key"], F.get(ordered, i + 1)["key"])
+
+    def span(starts: Column) -> Column:
+        def newly_covered(start: Column, i: Column) -> Column:
+            return F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))
+
+        return total(F.transform(starts, newly_covered))
 
-    starts = F.filter(ordered, has_twin)["start"]
-    positions = F.transform(starts, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-    return F.size(F.array_distinct(F.flatten(positions)))
+    return let(F.sort_array(F.filter(ordered, has_twin)["start"]), span)
 
 
 def jensen_shannon_distance(shares: Column, reference: Column) -> Column:

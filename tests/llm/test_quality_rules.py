@@ -70,7 +70,7 @@ def test_distances_are_those_to_the_nearest_reference(spark):
     own = [count / 15 for count in (10, 1, 1, 1, 1, 1)]
     assert row.character_distance == pytest.approx(textbook_distance(own, near.characters))
     assert row.word_distance == pytest.approx(
-        textbook_distance([2 / 6, 1 / 6, 0, 3 / 6], [0.2, 0.1, 0.1, 0.6])
+        textbook_distance([2 / 6, 1 / 6, 0, 2 / 6, 1 / 6], [0.2, 0.1, 0.1, 0, 0.6])
     )
 
 
