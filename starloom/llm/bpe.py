@@ -20,6 +20,7 @@ from tokenizers import Tokenizer
 
 from starloom.llm.batches import binary_column, raw_bytes, small_batches, text_slices
 from starloom.llm.bpe_merges import split_word
+from starloom.llm.corpus import share
 from starloom.llm.word_cache import TOKEN_ID, WordCache
 
 _UNSUPPORTED_OPTIONS = (
@@ -38,20 +39,18 @@ def encode_documents(docs: DataFrame, tokenizer: Path | str, decoded: bool = Fal
     and has no tokens. A special token that is spelled out in a text becomes its id; none is added.
     Other columns are ignored.
     """
-    definition = _shared_definition(docs, tokenizer)
+    codec = _shared_codec(docs, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(definition.value)
-        cache = WordCache(codec.encode_words)
         for batch in small_batches(batches):
-            ids, offsets = cache.encode(batch["text"])
+            ids, offsets = codec.value.encode(batch["text"])
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_tokens": np.diff(offsets),
                 "ids": binary_column(ids, offsets),
             }
             if decoded:
-                columns["decoded"] = codec.decode(columns["ids"])
+                columns["decoded"] = codec.value.decode(columns["ids"])
             yield pa.record_batch(columns)
 
     schema = "doc_id long, n_tokens long, ids binary" + (", decoded string" if decoded else "")
@@ -60,30 +59,24 @@ def encode_documents(docs: DataFrame, tokenizer: Path | str, decoded: bool = Fal
 
 def decode_documents(encoded: DataFrame, tokenizer: Path | str) -> DataFrame:
     """``doc_id`` and the ``decoded`` text of each row's packed ``ids``; null ids give no text."""
-    definition = _shared_definition(encoded, tokenizer)
+    codec = _shared_codec(encoded, tokenizer)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(definition.value)
         for batch in batches:
             for rows in text_slices(batch["ids"]):
-                texts = codec.decode(batch["ids"][rows])
+                texts = codec.value.decode(batch["ids"][rows])
                 yield pa.record_batch({"doc_id": batch["doc_id"][rows], "decoded": texts})
 
     rows = encoded.select(F.col("doc_id").cast("long"), "ids")
     return rows.mapInArrow(decode, "doc_id long, decoded string")
 
 
-def _shared_definition(rows: DataFrame, tokenizer: Path | str) -> Broadcast:
-    """The text of the vocabulary file, whose size does not depend on the data."""
-    definition = Path(tokenizer).read_text(encoding="utf-8")
-    model = json.loads(definition)["model"]
-    if model["type"] != "BPE" or any(map(model.get, _UNSUPPORTED_OPTIONS)):
-        raise ValueError(f"{tokenizer} must hold a BPE model without {_UNSUPPORTED_OPTIONS}")
-    return rows.sparkSession.sparkContext.broadcast(definition)
+def _shared_codec(rows: DataFrame, tokenizer: Path | str) -> Broadcast:
+    return share(rows.sparkSession, Codec(Path(tokenizer).read_text(encoding="utf-8")))
 
 
 class Codec:
-    """One vocabulary inside a task.
+    """One vocabulary. Each Python worker builds it once, and keeps its cache from task to task.
 
     The file's own normalizer and pre-tokenizer find the words, so that their Unicode tables
     apply; the merges are made by ``split_word``.
@@ -92,6 +85,9 @@ class Codec:
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
         model = settings["model"]
+        if model["type"] != "BPE" or any(map(model.get, _UNSUPPORTED_OPTIONS)):
+            raise ValueError(f"the vocabulary must be a BPE model without {_UNSUPPORTED_OPTIONS}")
+        self._definition = definition
         self._ids = model["vocab"]
         self._suffix = model.get("end_of_word_suffix") or ""
         self._ranks = {
@@ -109,10 +105,14 @@ class Codec:
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._find_words = steps.pre_tokenizer.pre_tokenize_str
         self._decoder = steps.decoder
+        self._cache = WordCache(self._encode_pieces)
 
-    def encode_words(self, pieces: list[str]) -> list[bytes]:
-        """The packed ids of each piece of text."""
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._encode, pieces)]
+    def __reduce__(self) -> tuple:
+        return Codec, (self._definition,)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and the offsets of the texts among them."""
+        return self._cache.encode(texts)
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The text of each list of ids; without a decoder in the file, its tokens between spaces."""
@@ -124,6 +124,9 @@ class Codec:
             return pc.binary_join(tokens, " ")
         return pa.array([self._decoder.decode(text.as_py()) for text in tokens], pa.string())
 
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._encode, pieces)]
+
     def _encode(self, piece: str) -> list[int]:
         ids = []
         for part in self._around_special.split(piece):

@@ -14,7 +14,6 @@ from starloom.llm.bpe import Codec, decode_documents, encode_documents
 from starloom.llm.bpe_merges import merge_by_heap, merge_by_scanning
 from starloom.llm.corpus import tokenizer_file
 from starloom.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY, bpe_digests
-from starloom.llm.word_cache import WordCache
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same_rows, read_input
 
@@ -25,7 +24,7 @@ TEXTS = st.lists(PIECES | st.text(st.characters(codec="utf-8"), max_size=4)).map
 @pytest.fixture(scope="module", params=[WORD_VOCABULARY, BYTE_VOCABULARY])
 def vocabulary(request):
     path = tokenizer_file(request.param)
-    return path, Tokenizer.from_file(str(path)), WordCache(Codec(path.read_text()).encode_words)
+    return path, Tokenizer.from_file(str(path)), Codec(path.read_text(encoding="utf-8"))
 
 
 def round_trip(library, text):
@@ -57,8 +56,8 @@ def test_odd_rows(spark, vocabulary):
 @settings(max_examples=500, deadline=None, database=None)
 @given(text=TEXTS)
 def test_any_text(vocabulary, text):
-    _, library, cache = vocabulary
-    assert cache.encode(pa.array([text]))[0].tobytes() == round_trip(library, text)[1]
+    _, library, codec = vocabulary
+    assert codec.encode(pa.array([text]))[0].tobytes() == round_trip(library, text)[1]
 
 
 @settings(deadline=None, database=None)
