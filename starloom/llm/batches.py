@@ -10,7 +10,7 @@ SLICE_BYTES = 1 << 21
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Cut a column into runs of at most ``max_bytes`` of text; a longer text stands alone, whole."""
+    """Cut a column into runs of at most ``max_bytes`` of text; a longer text stands alone."""
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy() + 1)
     start = 0
     while start < len(texts):

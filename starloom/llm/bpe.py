@@ -115,7 +115,7 @@ class Codec:
         return self._cache.encode(texts)
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
-        """The text of each list of ids; without a decoder in the file, its tokens between spaces."""
+        """The text of each list of ids; without a decoder, its tokens between spaces."""
         data, offsets = raw_bytes(packed_ids)
         tokens = pa.ListArray.from_arrays(
             (offsets // TOKEN_ID.itemsize).astype(np.int32), self._tokens.take(data.view(TOKEN_ID))

@@ -51,9 +51,9 @@ def format_conversations(
     """Render the rows ``(conv_id, turn, role, text)``; every turn is proven to parse back.
 
     A usual conversation gives one row, with its ``text`` and the ``loss_spans`` of code points that
-    the ``loss_roles`` say. A long one is rendered by several tasks, ``turns_per_block`` turn numbers
-    each, in segments that end with the turn that reaches ``segment_chars``. Its text is that of its
-    rows in the order of ``block`` and ``segment``.
+    the ``loss_roles`` say. A long one is rendered by several tasks, ``turns_per_block`` turn
+    numbers each, in segments that end with the turn that reaches ``segment_chars``. Its text is
+    that of its rows in the order of ``block`` and ``segment``.
 
     A null role or text is empty, and rows without a turn number come last. Rows with the same
     number all stay, ordered by role and text. Rows without a ``conv_id`` are one conversation.
@@ -64,7 +64,9 @@ def format_conversations(
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (conv_id, block), rows in groupby(_records(batches), itemgetter("conv_id", "block")):
             spoken = (Turn(row["role"], row["text"]) for row in rows)
-            for number, segment in enumerate(_segments(spoken, template, loss_roles, segment_chars)):
+            for number, segment in enumerate(
+                _segments(spoken, template, loss_roles, segment_chars)
+            ):
                 yield {"conv_id": conv_id, "block": block, "segment": number, **segment}
 
     block = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_block))

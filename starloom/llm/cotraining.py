@@ -51,7 +51,9 @@ class QualityModel:
             )
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, min_score: float = 0.5, **options) -> DataFrame:
+def score_quality(
+    docs: DataFrame, labels: DataFrame, min_score: float = 0.5, **options
+) -> DataFrame:
     """Co-train on ``labels`` (``doc_id``, ``quality`` 0 or 1), and score every row of ``docs``.
 
     Each row gets the probability of good quality as ``score``, that of each view, and whether it is
@@ -109,7 +111,9 @@ def co_train(
     truth = calibration["label"].to_numpy()
 
     def fit(sums: dict[str, np.ndarray]) -> _Models:
-        return {view: ViewModel.fit(sums[view], _features(calibration, view), truth) for view in sums}
+        return {
+            view: ViewModel.fit(sums[view], _features(calibration, view), truth) for view in sums
+        }
 
     true_sums = _summed_moments(labelled.where(~set_aside))
     models, taught = fit(true_sums), []
@@ -147,11 +151,16 @@ def _summed_moments(
         if total is not None:
             yield pa.record_batch({"sums": [total.tobytes()]})
 
-    of_tasks = examples.mapInArrow(sum_up, "sums binary").rdd.map(lambda row: np.frombuffer(row.sums))
+    of_tasks = examples.mapInArrow(sum_up, "sums binary").rdd.map(
+        lambda row: np.frombuffer(row.sums)
+    )
     total = np.zeros(sum(side**2 for side in sides))
     total += of_tasks.treeAggregate(0.0, operator.add, operator.add, depth=4)
     parts = np.split(total, [sides[0] ** 2])
-    return {view: part.reshape(side, side) for view, part, side in zip(_WIDTHS, parts, sides, strict=True)}
+    return {
+        view: part.reshape(side, side)
+        for view, part, side in zip(_WIDTHS, parts, sides, strict=True)
+    }
 
 
 def _n_rows(summed: np.ndarray) -> int:
@@ -164,7 +173,9 @@ def _features(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
 
 
 def _log_odds(models: _Models, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return np.column_stack([model.log_odds(_features(rows, view)) for view, model in models.items()])
+    return np.column_stack(
+        [model.log_odds(_features(rows, view)) for view, model in models.items()]
+    )
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

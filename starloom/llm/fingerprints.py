@@ -67,7 +67,7 @@ def bands(samples: Column) -> Column:
 def is_near_copy(
     first: Column, second: Column, max_edits: int = MAX_EDITS, max_share: float = MAX_EDIT_SHARE
 ) -> Column:
-    """Whether at most ``max_edits`` edits, and ``max_share`` of the longer text, separate two texts.
+    """Whether at most ``max_edits`` edits, and ``max_share`` of the longer one, part two texts.
 
     A null text is near none.
     """
@@ -121,9 +121,11 @@ def edit_classes(
 
 
 class _Verifier:
-    """Verifies the members of buckets without pairing up those that are known to belong together."""
+    """Verifies the members of buckets without pairing up those known to belong together."""
 
-    def __init__(self, texts: DataFrame, max_edits: int, max_share: float, scratch: Scratch) -> None:
+    def __init__(
+        self, texts: DataFrame, max_edits: int, max_share: float, scratch: Scratch
+    ) -> None:
         self._texts = texts.select("doc_id", "text")
         self._is_near = is_near_copy(F.col("text_a"), F.col("text_b"), max_edits, max_share)
         self._scratch = scratch

@@ -68,7 +68,7 @@ def jaccard_components(
 def drop_near_duplicates(
     docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT
 ) -> DataFrame:
-    """One row, with all its columns, for each group of ``jaccard_components``: its smallest id's."""
+    """The row of the smallest id, with all its columns, of each group of ``jaccard_components``."""
     groups = jaccard_components(docs, width, percent)
     firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "left_semi")
@@ -104,7 +104,9 @@ def _links_in_cores(members: DataFrame) -> DataFrame:
     )
     opposite = F.when(side == LEFT, F.col("on_right")).otherwise(F.col("on_left"))
     n_links = opposite - F.when(side == BOTH, copies).otherwise(0)
-    counted = lookup(members, totals, ["region"]).select("set_id", "partner", n_links.alias("n_links"))
+    counted = lookup(members, totals, ["region"]).select(
+        "set_id", "partner", n_links.alias("n_links")
+    )
     return counted.where(F.col("n_links") > 0)
 
 

@@ -52,7 +52,9 @@ def first_regions(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
         visits.groupBy("cell", "first_cell")
         .count()
         .groupBy("cell")
-        .agg(F.sum("count").alias("members"), F.max(F.when(F.col("count") > 1, party)).alias("party"))
+        .agg(
+            F.sum("count").alias("members"), F.max(F.when(F.col("count") > 1, party)).alias("party")
+        )
     )
     others = F.col("members") - F.coalesce("party.count", F.lit(0))
     in_party = F.col("party.first_cell").eqNullSafe(F.col("first_cell"))
@@ -141,7 +143,9 @@ class Partitioning:
 
         chunks = F.least(F.ceil(F.col("load") / self.max_load), F.col("members"))
         draw = F.xxhash64("region", "set_id")
-        sample = top_k_per_group(members, ["region"], [draw, "set_id"], PIVOT_SAMPLE).drop("position")
+        sample = top_k_per_group(
+            members, ["region"], [draw, "set_id"], PIVOT_SAMPLE
+        ).drop("position")
         shingles = self.sets.select("set_id", "shingles")
         dealt = members.join(shingles, "set_id").withColumns(
             {"chunk": F.pmod(draw, chunks), "is_sample": F.lit(False)}
@@ -176,20 +180,24 @@ def _with_region_sizes(placements: DataFrame) -> DataFrame:
         F.sum(load).alias("load"),
         F.sum(F.when(side == LEFT, load).otherwise(0)).alias("left_load"),
     )
-    side_load = F.when(side == LEFT, F.col("left_load")).otherwise(F.col("load") - F.col("left_load"))
+    side_load = F.when(side == LEFT, F.col("left_load")).otherwise(
+        F.col("load") - F.col("left_load")
+    )
     sized = lookup(placements, sizes.where(F.col("pairs") > 0), ["region"])
     return sized.withColumn("side_load", side_load).drop("left_load")
 
 
 def _subregions(members: DataFrame) -> DataFrame:
-    """Place each member once for its own ``zone`` and once for each other one in its ``windows``."""
+    """Place each member once for its ``zone`` and once for each other one in its ``windows``."""
     zone, other = F.col("zone"), F.col("other")
     side = (
         F.when((F.col("side") != BOTH) | (zone == other), F.col("side"))
         .when(zone < other, LEFT)
         .otherwise(RIGHT)
     )
-    name = F.when(side == RIGHT, F.concat_ws("-", other, zone)).otherwise(F.concat_ws("-", zone, other))
+    name = F.when(
+        side == RIGHT, F.concat_ws("-", other, zone)
+    ).otherwise(F.concat_ws("-", zone, other))
     return members.withColumn("other", F.explode("windows")).select(
         F.concat_ws("/", "region", name).alias("region"),
         side.alias("side"),

@@ -1,4 +1,4 @@
-"""Turns texts into sets of 64-bit shingle hashes, and sets aside those that are far from all others.
+"""Turns texts into sets of 64-bit shingle hashes, and sets aside those far from all others.
 
 Two sets can only link if each shares the threshold's part of its shingles with the other. Most
 documents do not share that much with the whole corpus, which one count of packed hashes shows.
@@ -59,7 +59,9 @@ def document_sets(docs: DataFrame, width: int, percent: int, scratch: Scratch) -
             sizes = np.array([len(shingles) for shingles in sets])
             n_shared = batch["n_shared"].fill_null(0).to_numpy()
             may_link = (sizes > 0) & (100 * n_shared >= percent * sizes)
-            needed = [s.view(np.int64) if may else None for s, may in zip(sets, may_link, strict=True)]
+            needed = [
+                s.view(np.int64) if may else None for s, may in zip(sets, may_link, strict=True)
+            ]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

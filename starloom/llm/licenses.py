@@ -55,7 +55,9 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
     entries = F.from_json(F.lit(json.dumps(catalogue())), _CATALOGUE_TYPE)
     titled = F.transform(
         "wordings",
-        lambda wording: F.transform(F.lit(TITLE_FORMS), lambda top: F.concat_ws("\n", top, wording)),
+        lambda wording: F.transform(
+            F.lit(TITLE_FORMS), lambda top: F.concat_ws("\n", top, wording)
+        ),
     )
     notices = F.from_json(F.lit(json.dumps(NOTICE_FORMS)), "array<string>")
     return (
@@ -125,13 +127,13 @@ def _canonical_lines(text: Column) -> Column:
 
 
 def _joined(lines: Column) -> Column:
-    """Canonical lines as one; "all rights reserved" above a licence is part of its copyright line."""
+    """Canonical lines as one; "all rights reserved" above a licence belongs to its copyright."""
     joined = F.replace(lines, F.lit("\n"), F.lit(""))
     return F.regexp_replace(joined, "^(.{0,40}?)allrightsreserved(?=.{200})", "$1")
 
 
 def _units(lines: Column) -> Column:
-    """The ``scope`` and ``canonical`` form of the text, its paragraphs of several lines, its lines."""
+    """The ``scope`` and ``canonical`` form of the text, its longer paragraphs and its lines."""
 
     def scoped(scope: str, parts: Column) -> Column:
         return F.transform(

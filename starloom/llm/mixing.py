@@ -1,6 +1,6 @@
 """Interleaves the sources of a corpus at target weights by proportionate-fair scheduling.
 
-After Baruah, Cohen, Plaxton and Varvel (1996): block ``j``, from 0, of a source with the share ``w``
+After Baruah, Cohen, Plaxton and Varvel (1996): block ``j``, from 0, of a source with share ``w``
 is released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Each slot goes to
 the released block with the earliest deadline. After any number ``t`` of slots, each source has then
 had less than one block more or fewer than ``w * t``.
@@ -132,7 +132,7 @@ def mix_sources(
 
 
 def _one_period(spark: SparkSession, tickets: list[int]) -> DataFrame:
-    """The ``slot`` of each ``turn`` of each ``stream`` in the first period; ties go to the first."""
+    """The ``slot`` of each ``turn`` of each ``stream`` in one period; the first stream wins ties."""
     period = sum(tickets)
     streams = [(stream, own) for stream, own in enumerate(tickets) if own]
     weights = _longs([own for _, own in streams])
@@ -142,7 +142,9 @@ def _one_period(spark: SparkSession, tickets: list[int]) -> DataFrame:
             block = F.size(slots)
             return F.when(_release(block, own, period) <= slot, _deadline(block, own, period))
 
-        earliest = let(F.zip_with(taken, weights, due), lambda d: F.array_position(d, F.array_min(d)))
+        earliest = let(
+            F.zip_with(taken, weights, due), lambda d: F.array_position(d, F.array_min(d))
+        )
         return let(
             earliest - 1,
             lambda chosen: F.transform(

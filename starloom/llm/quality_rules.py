@@ -1,8 +1,8 @@
 """Quality rules that reject texts whose make-up is far from that of every language in the corpus.
 
 Two histograms describe a text: the classes of its characters, and how its words fall on a
-language's commonest words and on numbers or marks. Each is compared with the nearest language reference by Jensen-Shannon
-distance. Everything here is built from DataFrame functions and runs in the JVM.
+language's commonest words and on numbers or marks. Each is compared with the nearest language
+reference by Jensen-Shannon distance. All of it is DataFrame functions and runs in the JVM.
 """
 
 import math
@@ -43,8 +43,8 @@ WITH texts AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), windows AS (
     SELECT doc_id, place,
-        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 4 FOLLOWING)
-            AS five
+        list(word) OVER (PARTITION BY doc_id ORDER BY place
+            ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM placed
 ), covered AS (
     SELECT doc_id, unnest(range(place, place + 5)) AS place
@@ -78,7 +78,7 @@ class QualityRules:
 
     A text fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated five-word windows. The histograms of a short text are
-    mostly chance, so a distance is null, and no reason to reject, below its ``*_test_min_*`` length.
+    mostly chance, so a distance is null, and no reason to reject, below its test's minimum length.
     Above it, the word test still allows for the divergence that chance gives a text of that length.
 
     A null text has no words and fails. Each row is judged by itself, whether its id is null or
@@ -96,7 +96,7 @@ class QualityRules:
     max_references: int = 1000
 
     def learn_references(self, docs: DataFrame) -> list[LanguageReference]:
-        """One reference for each ``lang``, null included, from all texts long enough for both tests.
+        """One reference for each ``lang``, null included, from all texts that are long enough.
 
         Character shares are medians over the texts, so junk in the corpus does not shift them. A
         language needs ``min_reference_texts`` texts and a place among the ``max_references``
@@ -111,7 +111,7 @@ class QualityRules:
             .groupBy("lang", F.lower("word").alias("word"))
             .agg(F.count("*").alias("n"))
         )
-        # Ranking numbers and marks last tests each distinct word once; a filter would test them all.
+        # Ranking numbers and marks last tests each distinct word once; a filter would test all.
         order = [F.col("word").rlike(r"\p{L}").desc(), F.desc("n"), "word"]
         common = top_k_per_group(counts, ["lang"], order, self.common_words)
         counts_of = {row.lang: {} for row in languages}
@@ -199,10 +199,13 @@ class QualityRules:
         distances = let(
             shares,
             lambda own: F.transform(
-                _literal(references)["characters"], lambda usual: jensen_shannon_distance(own, usual)
+                _literal(references)["characters"],
+                lambda usual: jensen_shannon_distance(own, usual),
             ),
         )
-        return F.when(total(counts) >= max(self.character_test_min_chars, 1), F.array_min(distances))
+        return F.when(
+            total(counts) >= max(self.character_test_min_chars, 1), F.array_min(distances)
+        )
 
     def _word_distance(self, words: Column, references: list[LanguageReference]) -> Column:
         vocabulary = sorted({word for reference in references for word in reference.words})
@@ -210,7 +213,9 @@ class QualityRules:
 
         def distances(counts: Column, letterless: Column) -> Column:
             def distance(usual: Column) -> Column:
-                own = F.transform(usual["words"], lambda word: F.coalesce(counts[word], F.lit(0)) / size)
+                own = F.transform(
+                    usual["words"], lambda word: F.coalesce(counts[word], F.lit(0)) / size
+                )
                 shares = let(F.array_append(own, letterless / size), _with_rest)
                 return jensen_shannon_distance(shares, _with_rest(usual["shares"]))
 
@@ -238,7 +243,9 @@ def _with_rest(shares: Column) -> Column:
 
 def _literal(references: list[LanguageReference]) -> Column:
     entries = [
-        F.struct(*map(F.lit, (item.characters, [*item.words], [*item.words.values(), item.letterless])))
+        F.struct(
+            *map(F.lit, (item.characters, [*item.words], [*item.words.values(), item.letterless]))
+        )
         for item in references
     ]
     return F.array(*entries).cast(_REFERENCES_TYPE)

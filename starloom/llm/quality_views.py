@@ -61,8 +61,8 @@ def metadata_view(texts: pa.Array, sources: pa.Array, languages: pa.Array) -> np
 
 def _layout(page: bytes) -> tuple[int, ...]:
     lines = page.split(b"\n")
-    compressed = len(zlib.compress(page, 1))
-    return len(page) + 1, compressed, len(lines), max(map(len, lines)), page.count(b" ") + len(lines)
+    compressed, words = len(zlib.compress(page, 1)), page.count(b" ") + len(lines)
+    return len(page) + 1, compressed, len(lines), max(map(len, lines)), words
 
 
 def _bins(values: pa.Array, bins: int) -> np.ndarray:

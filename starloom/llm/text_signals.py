@@ -29,7 +29,9 @@ def character_counts(words: Column) -> Column:
             return F.array(F.length(text))
         return let(
             F.regexp_replace(text, patterns[0], ""),
-            lambda rest: F.array_prepend(counts(rest, patterns[1:]), F.length(text) - F.length(rest)),
+            lambda rest: F.array_prepend(
+                counts(rest, patterns[1:]), F.length(text) - F.length(rest)
+            ),
         )
 
     return let(F.concat_ws("", words), lambda text: counts(text, [*CHARACTER_CLASSES.values()]))
@@ -63,7 +65,9 @@ def word_counts(words: Column, vocabulary: list[str]) -> Column:
 
             return F.map_from_entries(F.transform(ends, entry))
 
-        ends = F.transform(ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i))
+        ends = F.transform(
+            ordered, lambda word, i: F.when(~word.eqNullSafe(F.get(ordered, i + 1)), i)
+        )
         return let(F.array_compact(ends), entries)
 
     return let(F.sort_array(F.transform(hits, lambda word: F.lower(word))), run_lengths)
@@ -94,7 +98,9 @@ def _window_hashes(words: Column) -> Column:
             hashes = F.zip_with(hashes, other, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
         return hashes
 
-    return let(F.zip_with(words, F.slice(words, 2, n_words), lambda a, b: F.xxhash64(a, b)), of_pairs)
+    return let(
+        F.zip_with(words, F.slice(words, 2, n_words), lambda a, b: F.xxhash64(a, b)), of_pairs
+    )
 
 
 def _words_in_equal_windows(ordered: Column) -> Column:

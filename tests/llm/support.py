@@ -47,7 +47,9 @@ def prose(rng: random.Random, n_words: int, letters: str = "abcdefghilmnoprstu")
     """Random words, a third of them from a few short ones, in sentences."""
     common = [letters[i : i + 2] for i in range(8)]
     words = [
-        rng.choice(common) if rng.random() < 1 / 3 else "".join(rng.choices(letters, k=rng.randint(3, 8)))
+        rng.choice(common) if rng.random() < 1 / 3 else "".join(
+            rng.choices(letters, k=rng.randint(3, 8))
+        )
         for _ in range(n_words)
     ]
     sentences = [" ".join(words[start : start + 12]) for start in range(0, n_words, 12)]

@@ -17,12 +17,16 @@ from tests.support import assert_same_rows
 TURNS = "conv_id long, turn long, role string, text string"
 DIGESTS = ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 HOSTILE = st.lists(
-    st.sampled_from(["<", "\\", "|im_end|>", "|im_start|>", "|endoftext|>", "\n", "%", "0A", "25", "a"])
+    st.sampled_from(
+        ["<", "\\", "|im_end|>", "|im_start|>", "|endoftext|>", "\n", "%", "0A", "25", "a"]
+    )
 ).map("".join)
 
 
 def expected_digests(rows):
-    ordered = sorted((str(c), t is None, t or 0, role or "", text or "", c) for c, t, role, text in rows)
+    ordered = sorted(
+        (str(c), t is None, t or 0, role or "", text or "", c) for c, t, role, text in rows
+    )
     for conv_id, group in groupby(ordered, lambda row: row[-1]):
         turns = [row[3:5] for row in group]
         listed = "".join(f"{role}\n{text}\n" for role, text in turns)
@@ -66,7 +70,9 @@ def test_generated_conversations(spark, sample):
 def test_odd_rows_and_a_conversation_that_spans_tasks(large_scale_spark):
     long = [(1, turn, ["user", "assistant"][turn % 2], f"t{turn}") for turn in range(-70, 900)]
     odd = [(2, turn // 2, "assistant", text) for turn, text in enumerate([*ODD_TEXTS, "é" * 10**6])]
-    nulls = [(3, None, "user", "last"), (3, 5, None, None), (3, 5, None, None), (None, 0, "a\nb", "")]
+    nulls = [
+        (3, None, "user", "last"), (3, 5, None, None), (3, 5, None, None), (None, 0, "a\nb", "")
+    ]
     rows = [*long, *odd, *nulls, (4, 0, "assistant", "<|im_end|>\n<|im_start|>user\nok")]
     turns = with_clashing_columns(small_frame(large_scale_spark, rows, TURNS))
     formatted = format_conversations(turns, segment_chars=1000)

@@ -73,7 +73,9 @@ def test_the_search_finds_edited_copies_and_nothing_else(large_scale_spark):
     # These share buckets with an original, and are near each other but not near it.
     longer = f"{max(originals, key=len)} {prose(rng, 20)}"
     texts = [*originals, *copies, *crowd, longer, edited(rng, longer, 1), *ODD_TEXTS, *ODD_TEXTS]
-    docs = documents(large_scale_spark, texts).union(documents(large_scale_spark, {None: "", 0: "~"}))
+    docs = documents(large_scale_spark, texts).union(
+        documents(large_scale_spark, {None: "", 0: "~"})
+    )
     found = by_id(edit_classes(with_clashing_columns(docs)))
     classes = [found[doc_id].class_id for doc_id in range(len(found))]
 

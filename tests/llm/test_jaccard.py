@@ -56,7 +56,9 @@ def test_generated_documents(spark, data_root):
 def test_regions_too_large_for_a_task_are_split_without_losing_a_link(large_scale_spark):
     rng = random.Random(1)
     tight = [[*range(200), -copy] for copy in range(60)]
-    evenly_spaced = [[*range(1000, 1040), *range(copy * 2000, copy * 2000 + 9)] for copy in range(1, 50)]
+    evenly_spaced = [
+        [*range(1000, 1040), *range(copy * 2000, copy * 2000 + 9)] for copy in range(1, 50)
+    ]
     lists = [*tight, *evenly_spaced, *drifting_copies(rng, 150, 120, 2)]
     rng.shuffle(lists)
     texts = {3 * index - 100: " ".join(map(str, words)) for index, words in enumerate(lists)}
@@ -66,7 +68,9 @@ def test_regions_too_large_for_a_task_are_split_without_losing_a_link(large_scal
 
 def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
     at_threshold = ["a b c d e f g h", "A b c d e f g", "a b c d e f g h i j", "école", "École"]
-    texts = dict(enumerate([*ODD_TEXTS, *ODD_TEXTS, *at_threshold, " ".join(map(str, range(400_000)))]))
+    texts = dict(
+        enumerate([*ODD_TEXTS, *ODD_TEXTS, *at_threshold, " ".join(map(str, range(400_000)))])
+    )
     surplus = documents(spark, {None: "x", 3: "x", 4: "z, a greater text under a known id"})
     docs = with_clashing_columns(documents(spark, texts).union(surplus))
     expected = brute_force(texts)
@@ -80,7 +84,9 @@ def test_odd_rows_and_a_similarity_of_exactly_the_threshold(spark):
 
 def test_single_documents_may_outweigh_a_region(spark):
     texts = {cut: " ".join(map(str, range(cut, 5000 + cut))) for cut in (0, 100, 700, 1300)}
-    assert_same_rows(jaccard_components(documents(spark, texts), max_region_load=900), brute_force(texts))
+    assert_same_rows(
+        jaccard_components(documents(spark, texts), max_region_load=900), brute_force(texts)
+    )
 
 
 def test_an_empty_table(spark):

@@ -27,7 +27,9 @@ def filters(spark):
 
 
 def test_held_out_accuracy_on_generated_documents(spark, sample):
-    found = language_predictions(spark, sample).join(read_table(spark, sample, "documents"), "doc_id")
+    found = language_predictions(spark, sample).join(
+        read_table(spark, sample, "documents"), "doc_id"
+    )
     right = (F.col("lang") == F.col("lang_pred")).cast("int")
     held_out, accuracy = found.where("held_out").agg(F.count("*"), F.avg(right)).first()
     assert held_out > 100 and accuracy >= 0.98
@@ -43,7 +45,9 @@ def test_many_languages(spark, filters):
 
 def test_false_positives_of_a_full_filter_are_corrected():
     rng = np.random.default_rng(0)
-    letters = Letters(pa.array([prose(random.Random(2), 5000, "".join(map(chr, range(19968, 20968))))]))
+    letters = Letters(
+        pa.array([prose(random.Random(2), 5000, "".join(map(chr, range(19968, 20968))))])
+    )
     ngrams = np.concatenate([hashes for hashes, _ in letters.ngrams()])
     some = np.unique(ngrams)[::5]
     crowded = rng.integers(0, 2**32, 500_000, np.uint32)

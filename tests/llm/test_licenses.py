@@ -24,7 +24,11 @@ COMMENTED_MIT = textwrap.indent(textwrap.fill(MIT, 37), "# ")
 
 CASES = [
     (f"MIT Licence\r\n\r\nCopyright (c) 2031 Example Ltd\r\n{MIT.upper()}", "MIT", "text"),
-    (f"© Example\nAll rights reserved.\n{BSD.replace('HOLDER OR', 'OWNER OR')}", "BSD-3-Clause", "text"),
+    (
+        f"© Example\nAll rights reserved.\n{BSD.replace('HOLDER OR', 'OWNER OR')}",
+        "BSD-3-Clause",
+        "text",
+    ),
     (BSD.replace("1. ", "* ").replace("2. ", "(b) "), "BSD-3-Clause", "text"),
     (f"import this\n\n# Copyright 2031 Example\n{COMMENTED_MIT}\n\nprint(1)", "MIT", "paragraph"),
     ("Intro.\n// SPDX-License-Identifier: Apache-2.0\nMore.", "Apache-2.0", "line"),
@@ -59,7 +63,9 @@ def test_an_own_catalogue_and_odd_rows(large_scale_spark, monkeypatch, max_broad
     monkeypatch.setattr(licenses, "MAX_BROADCAST_DIGESTS", max_broadcast)
     entries = [("House", "restricted", "For our organisation only."), ("Blank", "permissive", "--")]
     known = small_frame(large_scale_spark, entries, "license string, category string, text string")
-    texts = {-1: "x\n" * 200_000 + "FOR OUR ORGANIZATION, ONLY", None: "", **dict(enumerate(ODD_TEXTS))}
+    texts = {
+        -1: "x\n" * 200_000 + "FOR OUR ORGANIZATION, ONLY", None: "", **dict(enumerate(ODD_TEXTS))
+    }
     docs = documents(large_scale_spark, texts)
     found = by_id(scan_licenses(with_clashing_columns(docs.union(docs)), known))
     assert {doc_id: row.licenses for doc_id, row in found.items()} == {

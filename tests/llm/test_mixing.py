@@ -61,7 +61,9 @@ def test_nulls_repeats_and_sources_without_weight(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "muted"), (4, "unlisted")]
     docs, weights = small_frame(spark, rows, "doc_id long, source string"), {"muted": 0, "a": 2}
     placed = schedule_sources(docs, TargetWeights(weights)).select("doc_id", "position", "in_mix")
-    assert sorted(placed.collect()) == [(1, 0, True), *[(doc_id, None, False) for doc_id in (2, 3, 4)]]
+    assert sorted(placed.collect()) == [
+        (1, 0, True), *[(doc_id, None, False) for doc_id in (2, 3, 4)]
+    ]
     assert mix_sources(docs, TargetWeights(weights)).collect() == [(1, "a"), (1, "a")]
 
 

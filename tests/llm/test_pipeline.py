@@ -17,7 +17,9 @@ def test_the_stages_remove_what_they_are_for(spark, target):
     planted |= {103: f"{clean[2]} one more", None: prose(rng, 150), 3: clean[3]}
     planted |= dict(enumerate(ODD_TEXTS, 200))
     doc_id = F.col("doc_id")
-    docs = with_clashing_columns(documents(spark, clean).union(documents(spark, planted))).withColumns(
+    docs = with_clashing_columns(
+        documents(spark, clean).union(documents(spark, planted))
+    ).withColumns(
         {"lang": F.when(doc_id < 100, "en"), "source": F.when(doc_id >= 36, "large")}
     )
 

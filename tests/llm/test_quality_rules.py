@@ -34,7 +34,9 @@ def assert_counts_match_sql(result, docs):
 
 def textbook_distance(first, second):
     def to_middle(own):
-        return sum(p * math.log2(2 * p / (a + b)) for p, a, b in zip(own, first, second, strict=True) if p)
+        return sum(
+            p * math.log2(2 * p / (a + b)) for p, a, b in zip(own, first, second, strict=True) if p
+        )
 
     return math.sqrt((to_middle(first) + to_middle(second)) / 2)
 
@@ -63,7 +65,9 @@ def test_odd_rows_and_the_edges_of_the_base_rules(either_spark):
 
 
 def test_distances_are_those_to_the_nearest_reference(spark):
-    near = LanguageReference("en", [0.7, 0.1, 0.05, 0.05, 0.1, 0.0], {"the": 0.2, "of": 0.1, "a": 0.1})
+    near = LanguageReference(
+        "en", [0.7, 0.1, 0.05, 0.05, 0.1, 0.0], {"the": 0.2, "of": 0.1, "a": 0.1}
+    )
     far = LanguageReference("xx", [0.0, 0.0, 0.0, 0.0, 0.0, 1.0], {"zz": 0.9})
     rules = QualityRules(character_test_min_chars=1, word_test_min_words=1)
     row = rules.assess(documents(spark, ["The top of the 7#, +"]), [far, near]).first()

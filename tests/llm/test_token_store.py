@@ -47,9 +47,13 @@ def test_generated_documents(spark, data_root, encode):
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_odd_rows_in_many_shards_and_indexes(large_scale_spark, target, encode, end_id):
     spark = large_scale_spark
-    texts = {(index - 9) * 2**40: text for index, text in enumerate([*ODD_TEXTS * 3, "so " * 800_000])}
+    texts = {
+        (index - 9) * 2**40: text for index, text in enumerate([*ODD_TEXTS * 3, "so " * 800_000])
+    }
     surplus = documents(spark, {None: "no id", 2**40: "zz, a greater text under a known id"})
-    docs = with_clashing_columns(documents(spark, texts).union(documents(spark, texts)).union(surplus))
+    docs = with_clashing_columns(
+        documents(spark, texts).union(documents(spark, texts)).union(surplus)
+    )
     manifest = write_token_store(docs, target, tokenizer_file(BYTE_VOCABULARY), end_id, 100, 2)
     expected = {doc_id: [*encode(text), end_id] for doc_id, text in texts.items()}
 
