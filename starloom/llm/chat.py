@@ -64,9 +64,8 @@ def format_conversations(
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (conv_id, block), rows in groupby(_records(batches), itemgetter("conv_id", "block")):
             spoken = (Turn(row["role"], row["text"]) for row in rows)
-            for number, segment in enumerate(
-                _segments(spoken, template, loss_roles, segment_chars)
-            ):
+            segments = _segments(spoken, template, loss_roles, segment_chars)
+            for number, segment in enumerate(segments):
                 yield {"conv_id": conv_id, "block": block, "segment": number, **segment}
 
     block = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_block))

@@ -151,9 +151,8 @@ def _summed_moments(
         if total is not None:
             yield pa.record_batch({"sums": [total.tobytes()]})
 
-    of_tasks = examples.mapInArrow(sum_up, "sums binary").rdd.map(
-        lambda row: np.frombuffer(row.sums)
-    )
+    packed = examples.mapInArrow(sum_up, "sums binary")
+    of_tasks = packed.rdd.map(lambda row: np.frombuffer(row.sums))
     total = np.zeros(sum(side**2 for side in sides))
     total += of_tasks.treeAggregate(0.0, operator.add, operator.add, depth=4)
     parts = np.split(total, [sides[0] ** 2])

@@ -104,10 +104,8 @@ def _links_in_cores(members: DataFrame) -> DataFrame:
     )
     opposite = F.when(side == LEFT, F.col("on_right")).otherwise(F.col("on_left"))
     n_links = opposite - F.when(side == BOTH, copies).otherwise(0)
-    counted = lookup(members, totals, ["region"]).select(
-        "set_id", "partner", n_links.alias("n_links")
-    )
-    return counted.where(F.col("n_links") > 0)
+    linked = lookup(members, totals, ["region"]).where(n_links > 0)
+    return linked.select("set_id", "partner", n_links.alias("n_links"))
 
 
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:

@@ -143,9 +143,7 @@ class Partitioning:
 
         chunks = F.least(F.ceil(F.col("load") / self.max_load), F.col("members"))
         draw = F.xxhash64("region", "set_id")
-        sample = top_k_per_group(
-            members, ["region"], [draw, "set_id"], PIVOT_SAMPLE
-        ).drop("position")
+        sample = top_k_per_group(members, ["region"], [draw, "set_id"], PIVOT_SAMPLE)
         shingles = self.sets.select("set_id", "shingles")
         dealt = members.join(shingles, "set_id").withColumns(
             {"chunk": F.pmod(draw, chunks), "is_sample": F.lit(False)}
@@ -153,7 +151,7 @@ class Partitioning:
         copied = sample.join(shingles, "set_id").withColumns(
             {"chunk": F.explode(F.sequence(F.lit(0), chunks - 1)), "is_sample": F.lit(True)}
         )
-        groups = dealt.unionByName(copied).groupBy("region", "chunk")
+        groups = dealt.unionByName(copied.drop("position")).groupBy("region", "chunk")
         return groups.applyInArrow(measure, _ZONES_SCHEMA)
 
     def _tiles(self, members: DataFrame) -> DataFrame:
@@ -180,9 +178,8 @@ def _with_region_sizes(placements: DataFrame) -> DataFrame:
         F.sum(load).alias("load"),
         F.sum(F.when(side == LEFT, load).otherwise(0)).alias("left_load"),
     )
-    side_load = F.when(side == LEFT, F.col("left_load")).otherwise(
-        F.col("load") - F.col("left_load")
-    )
+    left_load = F.col("left_load")
+    side_load = F.when(side == LEFT, left_load).otherwise(F.col("load") - left_load)
     sized = lookup(placements, sizes.where(F.col("pairs") > 0), ["region"])
     return sized.withColumn("side_load", side_load).drop("left_load")
 
@@ -195,9 +192,8 @@ def _subregions(members: DataFrame) -> DataFrame:
         .when(zone < other, LEFT)
         .otherwise(RIGHT)
     )
-    name = F.when(
-        side == RIGHT, F.concat_ws("-", other, zone)
-    ).otherwise(F.concat_ws("-", zone, other))
+    left_and_right = F.when(side == RIGHT, F.array(other, zone)).otherwise(F.array(zone, other))
+    name = F.array_join(left_and_right.cast("array<string>"), "-")
     return members.withColumn("other", F.explode("windows")).select(
         F.concat_ws("/", "region", name).alias("region"),
         side.alias("side"),

@@ -132,7 +132,7 @@ def mix_sources(
 
 
 def _one_period(spark: SparkSession, tickets: list[int]) -> DataFrame:
-    """The ``slot`` of each ``turn`` of each ``stream`` in one period; the first stream wins ties."""
+    """The ``slot`` of each ``turn`` of each ``stream`` in a period; the first wins ties."""
     period = sum(tickets)
     streams = [(stream, own) for stream, own in enumerate(tickets) if own]
     weights = _longs([own for _, own in streams])

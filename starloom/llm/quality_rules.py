@@ -203,9 +203,8 @@ class QualityRules:
                 lambda usual: jensen_shannon_distance(own, usual),
             ),
         )
-        return F.when(
-            total(counts) >= max(self.character_test_min_chars, 1), F.array_min(distances)
-        )
+        long_enough = total(counts) >= max(self.character_test_min_chars, 1)
+        return F.when(long_enough, F.array_min(distances))
 
     def _word_distance(self, words: Column, references: list[LanguageReference]) -> Column:
         vocabulary = sorted({word for reference in references for word in reference.words})

@@ -98,9 +98,8 @@ def _window_hashes(words: Column) -> Column:
             hashes = F.zip_with(hashes, other, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
         return hashes
 
-    return let(
-        F.zip_with(words, F.slice(words, 2, n_words), lambda a, b: F.xxhash64(a, b)), of_pairs
-    )
+    following = F.slice(words, 2, n_words)
+    return let(F.zip_with(words, following, lambda a, b: F.xxhash64(a, b)), of_pairs)
 
 
 def _words_in_equal_windows(ordered: Column) -> Column:
