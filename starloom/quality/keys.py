@@ -47,7 +47,7 @@ def foreign_key_violations(spark: SparkSession, sources: SourcesLike) -> DataFra
     offered = [
         (CHECKINS, extract_checkins(raw.checkins)),
         (REVIEWS, raw.reviews),
-        (TIPS, kept_tips(raw.tips.drop("text"), raw.business)),
+        (TIPS, kept_tips(raw.landed("raw_tips", without=["text"]), raw.business)),
     ]
     return union_all(
         broken_foreign_keys(rows, parents[key.parent], key.column).select(
