@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.incremental.changes import CHANGE_VERSION, VERSIONED_REVIEWS, winning_changes
+from starloom.incremental.changes import CHANGE_VERSION, VERSIONED_REVIEWS, newer_than
+from starloom.runtime import Scratch
 from starloom.sources.raw import RawTables, SourcesLike
 from starloom.warehouse.model import REVIEWS
 from starloom.warehouse.store import Warehouse
@@ -15,27 +16,28 @@ def upsert_reviews(
     """Let each review's latest change replace or add its row; return the stored table.
 
     A missing table is first loaded from ``raw_reviews``. The feed is applied in ``batches`` steps
-    in order of arrival, each committed as a whole, so a stop costs at most one step. References
-    are not checked, since a review may arrive before its user or business.
+    in order of arrival, each committed as a whole, so a stop costs at most one step. The stored
+    table is searched once for all steps. References are not checked, since a review may arrive
+    before its user or business.
     """
     raw, table = RawTables(spark, sources), Warehouse(spark, target).table(VERSIONED_REVIEWS)
     if not table.exists():
         table.replace(raw.reviews.select(*REVIEWS.columns))
-    for changes in _in_order_of_arrival(raw.landed("review_feed"), batches):
-        winners = winning_changes(table, changes, "review_id", CHANGE_VERSION)
-        table.merge(winners.select(*table.spec.columns))
+    feed, change_id = raw.landed("review_feed"), F.col("change_id")
+    with Scratch() as scratch:
+        touched = scratch.keep(table.read(matching=feed.select("review_id").distinct()))
+        for first, last in _in_order_of_arrival(feed, batches):
+            so_far = newer_than(touched, feed.where(change_id <= last), "review_id", CHANGE_VERSION)
+            table.merge(so_far.where(change_id >= first).select(*table.spec.columns))
     return table.read().drop("changed_at")
 
 
-def _in_order_of_arrival(feed: DataFrame, batches: int) -> list[DataFrame]:
-    """Cut the whole feed into equally wide ranges of ``change_id``."""
+def _in_order_of_arrival(feed: DataFrame, batches: int) -> list[tuple[int, int]]:
+    """The first and last ``change_id`` of equally wide ranges that cover the whole feed."""
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
     first, last = feed.agg(F.min("change_id"), F.max("change_id")).first()
     if first is None:
         return []
     width = (last - first) // batches + 1
-    return [
-        feed.where(F.col("change_id").between(start, min(start + width - 1, last)))
-        for start in range(first, last + 1, width)
-    ]
+    return [(start, min(start + width - 1, last)) for start in range(first, last + 1, width)]
