@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from starloom.llm.batches import binary_column, offsets_of, small_batches
+from starloom.llm.batches import binary_column, offsets_of, raw_bytes, small_batches
 from starloom.llm.corpus import identified_texts, share
 from starloom.llm.token_files import Manifest, TokenReader, create_file, write_index
 from starloom.llm.word_cache import TOKEN_ID, WordCache
@@ -132,21 +133,38 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.greatest_id = max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.greatest_id = max(vocabulary.values())
+        # In a byte-level vocabulary, each character of a token stands for one byte of the text.
+        self._is_byte_level = (
+            isinstance(self._tokenizer.pre_tokenizer, ByteLevel)
+            and self._tokenizer.normalizer is None
+        )
+        self._token_bytes = np.zeros(self.greatest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.cache = WordCache(self._encode_words)
 
     def __reduce__(self) -> tuple:
         return _Encoder, (self._definition,)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        packed: list[bytes] = []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(found.word_ids, np.arange(len(some) + 1))
-            ids = binary_column(np.array(found.ids, TOKEN_ID), offsets)
-            packed += ids.to_numpy(zero_copy_only=False).tolist()
-        return packed
+        """A call costs more than a word, so words that would be cut apart again are joined."""
+        spaced = [word for word in words if word[0] in " \n" and not word[-1].isspace()]
+        packed: dict[str, bytes] = {}
+        for start in range(0, len(spaced) if self._is_byte_level else 0, _WORDS_PER_CALL):
+            some = spaced[start : start + _WORDS_PER_CALL]
+            ids = self._ids("".join(some))
+            token_starts, word_starts = offsets_of(
+                self._token_bytes[ids]
+            ), raw_bytes(pa.array(some))[1]
+            if token_starts[-1] == word_starts[-1]:
+                by_word = binary_column(ids, np.searchsorted(token_starts, word_starts))
+                packed.update(zip(some, by_word.to_numpy(zero_copy_only=False), strict=True))
+        return [packed.get(word) or self._ids(word).tobytes() for word in words]
+
+    def _ids(self, text: str) -> np.ndarray:
+        (found,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, TOKEN_ID)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], cache: WordCache, end_id: int) -> Iterator[_Encoded]:
