@@ -14,7 +14,8 @@ from starloom.operators.components import connected_components
 from starloom.operators.joins import lookup
 from starloom.runtime import Scratch, session_settings, spread
 
-WORD = r"[^\x20\x09-\x0D]+"
+# In Java, white space is exactly the space and U+0009 to U+000D.
+WORD = r"\S++"
 FOLDS = 5
 HELD_OUT_FOLD = 0
 
@@ -64,7 +65,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def classes_of(links: DataFrame) -> DataFrame:
-    """Each ``node`` that an ``(a, b)`` link joins to another, and the smallest that it can reach."""
+    """Each ``node`` that an ``(a, b)`` link joins to another, and the smallest it can reach."""
     components = connected_components(links)
     smallest = components.groupBy("component").agg(F.min("node").alias("class_id"))
     return lookup(components, smallest, ["component"]).select("node", "class_id")
