@@ -5,7 +5,7 @@ from typing import Self
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import has_words, letter_runs
@@ -43,30 +43,30 @@ class KeyphraseExtractor:
 
     def scores(self, reviews: DataFrame) -> DataFrame:
         """One ``(review_id, position, phrase, score)`` row for each of a review's best phrases."""
-        entries = self._scored(reviews).select(
-            "review_id", F.posexplode("scored").alias("index", "entry")
+        entries = self._tokens(reviews).select(
+            "review_id", F.posexplode(self._scored()).alias("index", "entry")
         )
         return entries.select("review_id", (F.col("index") + 1).alias("position"), "entry.*")
 
     def keywords(self, reviews: DataFrame) -> DataFrame:
         """One ``(review_id, keywords)`` row for each review; a short text has an empty list."""
-        return self._scored(reviews).select("review_id", F.col("scored.phrase").alias("keywords"))
+        return self._tokens(reviews).select("review_id", self._scored()["phrase"].alias("keywords"))
 
-    def _scored(self, reviews: DataFrame) -> DataFrame:
+    def _tokens(self, reviews: DataFrame) -> DataFrame:
         text = F.col("text")
         tokens = letter_runs(F.when(has_words(text, self.min_words), text).otherwise(""))
         rows = spread(reviews.select("review_id", "text"), "review_id").withColumn("tokens", tokens)
-        if isinstance(self.stop_words, DataFrame):
-            rows, shipped = _blank_out(rows, self.stop_words), []
-        else:
-            shipped = list(self.stop_words)
+        return _blank_out(rows, self.stop_words) if isinstance(self.stop_words, DataFrame) else rows
+
+    def _scored(self) -> Column:
+        shipped = [] if isinstance(self.stop_words, DataFrame) else list(self.stop_words)
         top_k, best_phrases = self.top_k, word_graph.best_phrases
 
         @F.arrow_udf("array<struct<phrase: string, score: bigint>>")
         def score_phrases(tokens: pa.Array) -> pa.Array:
             return best_phrases(tokens, shipped, top_k)
 
-        return rows.select("review_id", score_phrases("tokens").alias("scored"))
+        return score_phrases("tokens")
 
 
 def _blank_out(rows: DataFrame, stop_words: DataFrame) -> DataFrame:

@@ -113,9 +113,8 @@ class _Model:
             .select(
                 "business_id",
                 (F.col("inferred.log_likelihood") / F.size("entries")).alias("log_likelihood"),
-                words.alias("words"),
+                F.inline(words).alias("word", "counts"),
             )
-            .select("business_id", "log_likelihood", F.inline("words").alias("word", "counts"))
         )
 
     def labels(self) -> list[list[str]]:

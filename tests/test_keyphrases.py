@@ -110,3 +110,8 @@ def test_a_stop_word_list_too_long_to_ship_gives_the_same_scores(
     expected = rows_of(jobs.score_review_keyphrases(either_spark, awkward))
     monkeypatch.setattr(extractor, "MAX_SHIPPED_STOP_WORDS", 1)
     assert_same_rows(jobs.score_review_keyphrases(either_spark, awkward), expected)
+
+
+def test_each_text_is_scored_once(spark, sample):
+    plan = jobs.score_review_keyphrases(spark, sample)._jdf.queryExecution().executedPlan()
+    assert plan.toString().count("ArrowEvalPython") == 1
