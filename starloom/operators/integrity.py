@@ -64,10 +64,10 @@ def flag_violations(
     key = spec.primary_key
     if spec.generated_key:
         marked = rows.withColumn("_surplus", F.lit(False))
+    elif spec.grouped_by_key or is_small(rows):
+        marked = _flag_surplus_in_place(rows, key)
     else:
-        marked = (
-            _flag_surplus_in_place if spec.grouped_by_key else _flag_surplus_if_any
-        )(rows, key)
+        marked = _flag_surplus_if_any(rows, key)
     key_reason = F.when(_has_null(key), NULL_KEY).when(F.col("_surplus"), REPEATED)
     flagged = marked.select(*spec.columns, key_reason.alias(REJECT_REASON))
     return flag_unknown_parents(flagged, spec, parents, same_keys=rows)
@@ -113,8 +113,8 @@ def _flag_orphans(
 
 
 def _flag_surplus_in_place(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """An aggregate has no hot key and is already partitioned by its key."""
-    occurrence = F.row_number().over(Window.partitionBy(*key).orderBy(*key))
+    """For a small table, or an aggregate, which is already partitioned by its key."""
+    occurrence = F.row_number().over(Window.partitionBy(*key).orderBy(*rows.columns))
     return rows.withColumn("_surplus", occurrence > 1)
 
 

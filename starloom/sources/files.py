@@ -3,11 +3,14 @@
 The writers fail if their folder exists; they never replace what is there.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StructField, StructType
 
-from starloom.runtime import deal_out
+from starloom.runtime import deal_out, hadoop_path
 from starloom.spec import BROKEN_LINE, STRING, record
 
 _TEXT_MAP = MapType(STRING, STRING)
@@ -35,12 +38,14 @@ _CSV_WRITE_OPTIONS = {
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Read Parquet files, which must have all the declared columns."""
-    found = [name.lower() for name in spark.read.options(**options).parquet(path).columns]
-    missing = [name for name in schema.names if name.lower() not in found]
-    if missing:
-        raise ValueError(f"{path} lacks {', '.join(missing)}")
-    return spark.read.options(**options).schema(schema).parquet(path)
+    """Read Parquet files, of which the first is checked to have all the declared columns."""
+    rows = spark.read.options(**options).schema(schema).parquet(path)
+    for file in rows._jdf.inputFiles()[:1]:
+        found = _parquet_columns(spark, unquote(file))
+        missing = [name for name in schema.names if name.lower() not in found]
+        if missing:
+            raise ValueError(f"{path} lacks {', '.join(missing)}")
+    return rows
 
 
 def scan_json(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
@@ -113,5 +118,13 @@ def sink_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV_WRITE_OPTIONS).csv(path)
 
 
+def _parquet_columns(spark: SparkSession, file: str) -> list[str]:
+    """The columns of a file and of its partition folders, in lower case; found without a job."""
+    reader = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), hadoop_path(spark, file)[1])
+    stored = [field.getName() for field in footer.getFileMetaData().getSchema().getFields()]
+    return [name.lower() for name in [*stored, *re.findall(r"/([^/=]+)=", file)]]
+
+
 def _has_texts(kind: DataType) -> bool:
     return isinstance(kind, StructType) and all(field.dataType == STRING for field in kind)

@@ -68,7 +68,6 @@ REVIEWS = TableSpec(
     record(**REVIEW_COLUMNS),
     primary_key=("review_id",),
     foreign_keys=(ForeignKey("business_id", "business"), ForeignKey("user_id", "users")),
-    partition_by=Partitioning.by_hash("review_id"),
 )
 
 BUSINESS_FACTS = TableSpec(
