@@ -75,7 +75,7 @@ def _shared_codec(rows: DataFrame, tokenizer: Path | str) -> Broadcast:
     return share(rows.sparkSession, Codec(Path(tokenizer).read_text(encoding="utf-8")))
 
 
-class Codec:
+class Codec(WordCache):
     """One vocabulary. Each Python worker builds it once, and keeps its cache from task to task.
 
     The file's own normalizer and pre-tokenizer find the words, so that their Unicode tables
@@ -105,14 +105,14 @@ class Codec:
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._find_words = steps.pre_tokenizer.pre_tokenize_str
         self._decoder = steps.decoder
-        self._cache = WordCache(self._encode_pieces)
+        super().__init__()
 
     def __reduce__(self) -> tuple:
         return Codec, (self._definition,)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one after another, and the offsets of the texts among them."""
-        return self._cache.encode(texts)
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word."""
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._encode, words)]
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
         """The text of each list of ids; without a decoder, its tokens between spaces."""
@@ -124,9 +124,6 @@ class Codec:
             return pc.binary_join(tokens, " ")
         return pa.array([self._decoder.decode(text.as_py()) for text in tokens], pa.string())
 
-    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [struct.pack(f"<{len(ids)}I", *ids) for ids in map(self._encode, pieces)]
-
     def _encode(self, piece: str) -> list[int]:
         ids = []
         for part in self._around_special.split(piece):

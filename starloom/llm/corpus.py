@@ -19,7 +19,10 @@ WORD = r"\S++"
 FOLDS = 5
 HELD_OUT_FOLD = 0
 
-_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WORKSPACE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -91,7 +94,7 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a job of several corpus-sized steps.
 
     The shuffle files of a step are freed once its result is written, so the job needs disk for
-    its largest step and not for the sum of them.
+    its largest step and not for the sum of them. Small Arrow batches spare memory off the heap.
     """
-    with session_settings(spark, _FREE_SHUFFLES_EARLY), Scratch() as scratch:
+    with session_settings(spark, _WORKSPACE_SETTINGS), Scratch() as scratch:
         yield scratch

@@ -56,7 +56,7 @@ def write_token_store(
     shared = share(spark, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _encode(batches, shared.value.cache, end_id)
+        encoded = _encode(batches, shared.value, end_id)
         for first in encoded:
             yield from _fill_shard(chain([first], encoded), folder, id_type, shard_tokens)
 
@@ -125,7 +125,7 @@ def fetch_tokens(keys: DataFrame, folder: str) -> DataFrame:
     )
 
 
-class _Encoder:
+class _Encoder(WordCache):
     """A tokenizer and its cache. Each Python worker builds one, and keeps it from task to task."""
 
     def __init__(self, definition: str) -> None:
@@ -142,12 +142,12 @@ class _Encoder:
         )
         self._token_bytes = np.zeros(self.greatest_id + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.cache = WordCache(self._encode_words)
+        super().__init__()
 
     def __reduce__(self) -> tuple:
         return _Encoder, (self._definition,)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """A call costs more than a word, so words that would be cut apart again are joined."""
         spaced = [word for word in words if word[0] in " \n" and not word[-1].isspace()]
         packed: dict[str, bytes] = {}

@@ -1,6 +1,6 @@
 """Tokenizes columns of text by encoding each distinct word once."""
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
 _PROBE = "One, two.\nThree  four...\n\n  it's 5.5\n"
 
 
-class WordCache:
+class WordCache(ABC):
     """Encodes texts word by word and remembers the words, within a fixed amount of memory.
 
     A text is cut where a space or line feed follows anything but white space, and where a period
@@ -32,13 +32,16 @@ class WordCache:
     One that visibly has other tokens is refused.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]) -> None:
-        self._encode_words = encode_words
-        self._ids: dict[str, bytes] = {}
+    def __init__(self) -> None:
+        self._cached: dict[str, bytes] = {}
         self._size = 0
-        if [self.encode(pa.array([_PROBE]))[0].tobytes()] != encode_words([_PROBE]):
+        if [self.encode(pa.array([_PROBE]))[0].tobytes()] != self.encode_words([_PROBE]):
             raise ValueError("the tokenizer has tokens that reach beyond the end of a word")
 
+    @abstractmethod
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word."""
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the offsets of the texts among them."""
         data, text_offsets = raw_bytes(texts)
@@ -57,9 +60,9 @@ class WordCache:
 
     def _look_up(self, words: list[str]) -> pa.Array:
         if self._size > _MAX_CACHED_BYTES:
-            self._ids, self._size = {}, 0
-        if unseen := [word for word in words if word not in self._ids]:
-            ids = self._encode_words(unseen)
-            self._ids.update(zip(unseen, ids, strict=True))
+            self._cached, self._size = {}, 0
+        if unseen := [word for word in words if word not in self._cached]:
+            ids = self.encode_words(unseen)
+            self._cached.update(zip(unseen, ids, strict=True))
             self._size += _BYTES_PER_ENTRY * len(ids) + sum(map(len, unseen)) + sum(map(len, ids))
-        return pa.array(map(self._ids.__getitem__, words), pa.binary(), size=len(words))
+        return pa.array(map(self._cached.__getitem__, words), pa.binary(), size=len(words))
