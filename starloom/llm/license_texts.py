@@ -1,4 +1,4 @@
-"""The built-in catalogue: short licences in full, standard headers, and one-line notices."""
+"""The built-in catalogue: short licences in full, digests of long ones, headers and notices."""
 
 from itertools import product
 
@@ -105,6 +105,30 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": ("restricted", "Attribution-NonCommercial-NoDerivatives"),
 }
 
+# By category and SPDX id, the ``digest`` that ``scan_licenses`` gives each long licence's whole
+# text as Debian ships it in /usr/share/common-licenses.
+WHOLE_TEXT_DIGESTS = {
+    "public_domain": {
+        "CC0-1.0": "3f9ef3dc2b126f1deab15deef5653df09f5d6642121f23795e9dc8903cb9c57c",
+    },
+    "permissive": {
+        "Apache-2.0": "45932509c4efb0a0d123e788b6190fb88cd4f828cd0f04d11e70243e8ada3166",
+    },
+    "copyleft": {
+        "Artistic-1.0-Perl": "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+        "GFDL-1.2": "1a6fc6bb3844d52e7795e3bf7202a687bed12d3051aa7f33e91b09b8bb1faa9b",
+        "GFDL-1.3": "3c393542a1ac584f2ba32d9bf432ca444d99cf710c07da0b12517928b79389e2",
+        "GPL-1.0": "ab13ba9b353be9e8ed6ea71c3bd55a202f6699ed5e634a001594068c10db7895",
+        "GPL-2.0": "0afa81124092908564ed189638116d64f259f000d3623b0b480bfc89ba86b528",
+        "GPL-3.0": "855be35f6fc69200c88726c912f617822f07597086bf8d5d478b13bfcdfcf54a",
+        "LGPL-2.0": "42ae11ad86646e76f294e876ee1ffe06d316315706d154b1e08f8c66efcf3c52",
+        "LGPL-2.1": "41f4d7e27dd539fb6da42aff257851bdcd1bc0949a542df96892e4f240cc79e0",
+        "LGPL-3.0": "c5827aee274a62149a79a22556f6bc4ef548bb510b8012aa1af0367cf43ab513",
+        "MPL-1.1": "7cfbad552491e27debb848031fefe69e8aa203833387cab12363e660d76971d6",
+        "MPL-2.0": "612f3d54bc6165dc8e36cefabd668f5af0b1f3e4c8de2fb8c81b9b07bb96aaa4",
+    },
+}
+
 # A one-line notice takes one choice from each of these.
 _NOTICE_PARTS = (
     ("", "This work is ", "This project is ", "This software is ", "Text is "),

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.corpus import let
-from starloom.llm.license_texts import CATEGORIES, NOTICE_FORMS, TITLE_FORMS, catalogue
+from starloom.llm.license_texts import (
+    CATEGORIES,
+    NOTICE_FORMS,
+    TITLE_FORMS,
+    WHOLE_TEXT_DIGESTS,
+    catalogue,
+)
 from starloom.operators.joins import lookup
 from starloom.runtime import materialize_measured
 
@@ -51,6 +57,18 @@ _CATALOGUE_TYPE = """
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
+    """The ``license`` and ``category`` of each known ``text``, or ``digest`` of a long text."""
+    long_texts = [
+        F.struct(*map(F.lit, (spdx, category, digest)))
+        for category, digests in WHOLE_TEXT_DIGESTS.items()
+        for spdx, digest in digests.items()
+    ]
+    digests = spark.range(1, numPartitions=1).select(F.inline(F.array(*long_texts)))
+    digests = digests.toDF("license", "category", "digest")
+    return _built_in_texts(spark).unionByName(digests, allowMissingColumns=True)
+
+
+def _built_in_texts(spark: SparkSession) -> DataFrame:
     """One ``(license, category, text)`` row for each known wording, title and form of notice."""
     entries = F.from_json(F.lit(json.dumps(catalogue())), _CATALOGUE_TYPE)
     titled = F.transform(
@@ -72,20 +90,22 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Match each document against ``known`` licences, by default the built-in ones.
 
-    ``known`` has the columns of ``built_in_licenses``. The result has one row for each ``doc_id``:
-    the ``digest`` of its canonical text, all ``licenses`` found, and the ``license``, ``category``
-    and ``scope`` of the deciding match. That is the one of the widest scope, and among those the
-    most restrictive; it is null, and the list empty, if nothing matches.
+    ``known`` has ``license``, ``category`` and a ``text`` or its ``digest``. The result has one row
+    for each ``doc_id``: the ``digest`` of its canonical text, all ``licenses`` found, and the
+    ``license``, ``category`` and ``scope`` of the deciding match. That is the one of the widest
+    scope, and among those the most restrictive; it is null, and the list empty, if nothing matches.
 
     A null text is empty and matches nothing. Rows with the same id, or with none, pool their
     matches and keep the smallest digest. Other columns are ignored.
     """
     known = built_in_licenses(docs.sparkSession) if known is None else known
+    absent = [name for name in ("text", "digest") if name not in known.columns]
+    known = known.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     canonical = _joined(_canonical_lines(F.col("text")))
+    of_text = let(canonical, lambda text: F.when(text != "", F.sha2(text, 256)))
     digests, size = materialize_measured(
-        known.select("license", "category", F.explode(F.array(canonical)).alias("canonical"))
-        .where(F.col("canonical") != "")
-        .select("license", "category", F.sha2("canonical", 256).alias("digest"))
+        known.select("license", "category", F.coalesce(of_text, "digest").alias("digest"))
+        .dropna(subset="digest")
         .distinct(),
         rows=F.count("*"),
     )

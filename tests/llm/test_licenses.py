@@ -1,11 +1,12 @@
 """Licence lookups on hand-worked texts. The copyright holders are made up."""
 
 import textwrap
+from pathlib import Path
 
 import pytest
 
 from starloom.llm import licenses
-from starloom.llm.license_texts import RIGHTS_RESERVED, catalogue
+from starloom.llm.license_texts import RIGHTS_RESERVED, WHOLE_TEXT_DIGESTS, catalogue
 from starloom.llm.licenses import scan_licenses
 from starloom.llm.queries import document_licenses
 from starloom.runtime import small_frame
@@ -18,6 +19,7 @@ from tests.llm.support import (
 )
 from tests.support import read_input
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
 WORDINGS = {entry["license"]: entry["wordings"] for entry in catalogue()}
 MIT, BSD = WORDINGS["MIT"][0], WORDINGS["BSD-3-Clause"][0]
 COMMENTED_MIT = textwrap.indent(textwrap.fill(MIT, 37), "# ")
@@ -51,6 +53,27 @@ def test_only_what_does_not_matter_is_ignored(either_spark):
     assert found[1].digest == found[2].digest
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of Debian")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = [spdx for digests in WHOLE_TEXT_DIGESTS.values() for spdx in digests]
+    files = [(spdx, spdx.removesuffix(".0"), spdx.split("-")[0]) for spdx in names]
+    paths = [next(filter(Path.exists, map(SYSTEM_LICENSES.joinpath, own))) for own in files]
+    texts = [path.read_text(encoding="utf-8") for path in paths]
+    restyled = [f"Copyright 2031 Example\n{text.replace('icense', 'ICENCE')}" for text in texts]
+    amended = [f"{text} Not for resale." for text in texts]
+    found = by_id(scan_licenses(documents(spark, [*texts, *restyled, *amended])))
+    whole = [row.license if row.scope == "text" else None for _, row in sorted(found.items())]
+    assert whole == [*names, *names, *[None] * len(names)]
+
+
+def test_a_catalogue_of_digests_alone(spark):
+    docs = documents(spark, ["For our organisation only.", "FOR OUR ORGANIZATION ONLY", "For all."])
+    entry = ("House", "restricted", by_id(scan_licenses(docs))[0].digest)
+    known = small_frame(spark, [entry], "license string, category string, digest string")
+    found = by_id(scan_licenses(docs, known))
+    assert [found[doc_id].license for doc_id in range(3)] == ["House", "House", None]
+
+
 def test_generated_documents(spark, sample):
     found = by_id(document_licenses(spark, sample))
     for row in read_input(sample, "documents"):
