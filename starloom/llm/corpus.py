@@ -62,6 +62,12 @@ def fold_of(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % FOLDS
 
 
+def is_one_of(value: Column, choices: list[str | None]) -> Column:
+    """Like ``isin``, but null is a value like any other."""
+    named = [choice for choice in choices if choice is not None]
+    return F.when(value.isNull(), None in choices).otherwise(value.isin(named))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, even if a lambda refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import let, words_of
+from starloom.llm.common_words import commonest_words, worded_texts
+from starloom.llm.corpus import is_one_of, let, words_of
 from starloom.llm.text_signals import (
     CHARACTER_CLASSES,
     SYMBOL_CLASS,
@@ -23,7 +24,6 @@ from starloom.llm.text_signals import (
     total,
     word_counts,
 )
-from starloom.operators.ranking import top_k_per_group
 
 # Shares are rounded to this many steps, which bounds the memory of their exact medians.
 _SHARE_STEPS = 2000
@@ -102,22 +102,10 @@ class QualityRules:
         language needs ``min_reference_texts`` texts and a place among the ``max_references``
         largest. The texts of other languages still take the character test.
         """
-        texts = docs.select("lang", F.explode(F.array(words_of(F.col("text")))).alias("words"))
-        texts = texts.where(F.size("words") >= max(self.word_test_min_words, 1))
-        languages = self._character_profiles(texts).collect()
-        words = texts.where(_is_one_of(F.col("lang"), [row.lang for row in languages]))
-        counts = (
-            words.select("lang", F.explode("words").alias("word"))
-            .groupBy("lang", F.lower("word").alias("word"))
-            .agg(F.count("*").alias("n"))
-        )
-        # Ranking numbers and marks last tests each distinct word once; a filter would test all.
-        order = [F.col("word").rlike(r"\p{L}").desc(), F.desc("n"), "word"]
-        common = top_k_per_group(counts, ["lang"], order, self.common_words)
-        counts_of = {row.lang: {} for row in languages}
-        for row in sorted(common.collect(), key=lambda row: row.position):
-            if any(map(str.isalpha, row.word)):
-                counts_of[row.lang][row.word] = row.n
+        min_words = self.word_test_min_words
+        languages = self._character_profiles(worded_texts(docs, min_words)).collect()
+        names = [row.lang for row in languages]
+        counts_of = commonest_words(docs, names, self.common_words, min_words)
         return [
             LanguageReference(
                 row.lang,
@@ -226,7 +214,7 @@ class QualityRules:
         )
         # A text in a declared language that has no reference cannot be held to another's words.
         lang = F.col("lang")
-        comparable = lang.isNull() | _is_one_of(lang, [reference.lang for reference in references])
+        comparable = lang.isNull() | is_one_of(lang, [reference.lang for reference in references])
         long_enough = F.size(words) >= max(self.word_test_min_words, 1)
         return F.when(comparable & long_enough, F.array_min(to_all))
 
@@ -250,10 +238,5 @@ def _literal(references: list[LanguageReference]) -> Column:
     return F.array(*entries).cast(_REFERENCES_TYPE)
 
 
-def _is_one_of(value: Column, choices: list[str | None]) -> Column:
-    named = [choice for choice in choices if choice is not None]
-    return F.when(value.isNull(), None in choices).otherwise(value.isin(named))
-
-
 def _struct(**fields: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])

@@ -56,7 +56,11 @@ def letterless_words(words: Column) -> Column:
 
 def word_counts(words: Column, vocabulary: list[str]) -> Column:
     """A map of how often each word of a small vocabulary occurs, in any case, if it does."""
-    hits = F.filter(words, lambda word: F.lower(word).isin(vocabulary))
+    # Lower-casing is costly beyond ASCII and never shortens a word, so long ones skip it.
+    longest = max(map(len, vocabulary), default=0)
+    hits = F.filter(
+        words, lambda word: (F.length(word) <= longest) & F.lower(word).isin(vocabulary)
+    )
 
     def run_lengths(ordered: Column) -> Column:
         def entries(ends: Column) -> Column:
