@@ -21,15 +21,24 @@ def _bytes_that_end_words() -> np.ndarray:
 
 _ENDS_WORD = _bytes_that_end_words()
 _IS_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
-_PROBE = "One, two.\nThree  four...\n\n  it's 5.5\n"
+_IS_GAP = np.isin(np.arange(256), list(b" \n"))
+_MAY_START_WORD = _IS_GAP | np.isin(np.arange(256), list(b".,!?;:#$%&*"))
+_PROBE = "One, two.\nThree  four...\n\n  it's 5.5\nCafé, é a!! b? c; d: e# f$ g% h& i**\n"
+
+
+def _follows_letter(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether the UTF-8 before each place ends in a letter of ASCII or in one from À to ÿ."""
+    last, lead = data[places - 1], data[np.maximum(places - 2, 0)]
+    is_accented = (lead == "À".encode()[0]) & ~np.isin(last, list("×÷".encode()))
+    return _IS_LETTER[last] | is_accented
 
 
 class WordCache(ABC):
     """Encodes texts word by word and remembers the words, within a fixed amount of memory.
 
-    A text is cut where a space or line feed follows anything but white space, and where a period
-    or comma follows a letter. That changes no id for a tokenizer whose tokens end where words do.
-    One that visibly has other tokens is refused.
+    A text is cut where a space or line feed follows anything but white space, and where a common
+    mark follows a letter. That changes no id for a tokenizer whose tokens end where words do. One
+    that visibly has other tokens is refused.
     """
 
     def __init__(self) -> None:
@@ -46,9 +55,9 @@ class WordCache(ABC):
         """The ids of all texts, one after another, and the offsets of the texts among them."""
         data, text_offsets = raw_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        for (one, other), may_precede in ((b" \n", _ENDS_WORD), (b".,", _IS_LETTER)):
-            before = np.flatnonzero((data[1:] == one) | (data[1:] == other))
-            cuts[before[may_precede[data[before]]] + 1] = True
+        places = np.flatnonzero(_MAY_START_WORD.take(data[1:])) + 1
+        ends_a_word = _IS_GAP[data[places]] & _ENDS_WORD[data[places - 1]]
+        cuts[places[ends_a_word | _follows_letter(data, places)]] = True
         cuts[text_offsets] = True
         word_offsets = np.flatnonzero(cuts)
 

@@ -60,6 +60,14 @@ def test_any_text(vocabulary, text):
     assert codec.encode(pa.array([text]))[0].tobytes() == round_trip(library, text)[1]
 
 
+def test_no_cut_before_a_mark_or_gap_changes_an_id(vocabulary):
+    _, library, codec = vocabulary
+    endings = [*map(chr, range(0x250)), "\u2003", "\u2028", "\u3000", "\u20e9"]
+    for mark in " \n.,!?;:#$%&*":
+        text = "".join(f"{ending}{mark}{mark}'s a" for ending in endings)
+        assert codec.encode(pa.array([text]))[0].tobytes() == round_trip(library, text)[1]
+
+
 @settings(deadline=None, database=None)
 @given(st.text("ab", min_size=1, max_size=40), st.randoms())
 def test_the_heap_merges_like_the_scan(word, rng):
