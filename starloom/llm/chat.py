@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -24,6 +24,7 @@ _SEGMENTS = pa.schema(
         "segment": pa.int64(),
         "text": pa.string(),
         "loss_spans": pa.list_(_SPAN),
+        "is_whole": pa.bool_(),
     }
 )
 _DIGESTS = pa.schema(
@@ -50,10 +51,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render the rows ``(conv_id, turn, role, text)``; every turn is proven to parse back.
 
-    A usual conversation gives one row, with its ``text`` and the ``loss_spans`` of code points that
-    the ``loss_roles`` say. A long one is rendered by several tasks, ``turns_per_block`` turn
-    numbers each, in segments that end with the turn that reaches ``segment_chars``. Its text is
-    that of its rows in the order of ``block`` and ``segment``.
+    A usual conversation gives one row, marked ``is_whole``, with its ``text`` and the
+    ``loss_spans`` of code points that the ``loss_roles`` say. A long one is rendered by several
+    tasks, ``turns_per_block`` turn numbers each, in segments that end with the turn that reaches
+    ``segment_chars``. Its text is that of its rows in the order of ``block`` and ``segment``.
 
     A null role or text is empty, and rows without a turn number come last. Rows with the same
     number all stay, ordered by role and text. Rows without a ``conv_id`` are one conversation.
@@ -63,19 +64,27 @@ def format_conversations(
 
     def render(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for (conv_id, block), rows in groupby(_records(batches), itemgetter("conv_id", "block")):
-            spoken = (Turn(row["role"], row["text"]) for row in rows)
+            first = next(rows)
+            is_continued = first["role"] is None
+            said = rows if is_continued else chain([first], rows)
+            spoken = (Turn(row["role"], row["text"]) for row in said)
             segments = _segments(spoken, template, loss_roles, segment_chars)
             for number, segment in enumerate(segments):
-                yield {"conv_id": conv_id, "block": block, "segment": number, **segment}
+                is_last = not is_continued and len(segment["text"]) < segment_chars
+                place = {"conv_id": conv_id, "block": block, "segment": number}
+                yield {**place, **segment, "is_whole": block == number == 0 and is_last}
 
     block = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_block))
+    placed = turns.select(
+        F.col("conv_id").cast("long"),
+        F.coalesce(block, F.lit(_LAST_BLOCK)).alias("block"),
+        "turn",
+        *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
+    )
+    # A row without turn and role sorts first, and tells block 0 that it is not the only one.
+    continued = placed.where("block != 0").select("conv_id", F.lit(0).alias("block")).distinct()
     return (
-        turns.select(
-            F.col("conv_id").cast("long"),
-            F.coalesce(block, F.lit(_LAST_BLOCK)).alias("block"),
-            "turn",
-            *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")],
-        )
+        placed.unionByName(continued, allowMissingColumns=True)
         .repartition("conv_id", "block")
         .sortWithinPartitions("conv_id", "block", "turn", "role", "text")
         .mapInArrow(lambda rows: _batches(render(rows), _SEGMENTS), from_arrow_schema(_SEGMENTS))
@@ -86,8 +95,9 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate | None = N
     """Parse the output of ``format_conversations`` and checksum each conversation, for audits.
 
     ``turns_sha256`` covers the role and text of each turn, each followed by a line feed.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A digest is
-    sequential, so a conversation streams through one task, one segment at a time.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A whole
+    conversation is read where it lies. A digest is sequential, so the rows of a longer one are
+    shuffled and stream through one task, one segment at a time.
     """
     template = template or ChatTemplate()
 
@@ -95,11 +105,13 @@ def digest_conversations(formatted: DataFrame, template: ChatTemplate | None = N
         for conv_id, segments in groupby(_records(batches), itemgetter("conv_id")):
             yield {"conv_id": conv_id, **_digest(segments, template)}
 
-    return (
-        formatted.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "block", "segment")
-        .mapInArrow(lambda rows: _batches(digest(rows), _DIGESTS), from_arrow_schema(_DIGESTS))
-    )
+    def digests_of(segments: DataFrame) -> DataFrame:
+        schema = from_arrow_schema(_DIGESTS)
+        return segments.mapInArrow(lambda rows: _batches(digest(rows), _DIGESTS), schema)
+
+    parts = formatted.where("NOT is_whole").repartition("conv_id")
+    in_order = parts.sortWithinPartitions("conv_id", "block", "segment")
+    return digests_of(formatted.where("is_whole")).union(digests_of(in_order))
 
 
 def _segments(

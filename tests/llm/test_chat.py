@@ -80,5 +80,14 @@ def test_odd_rows_and_a_conversation_that_spans_tasks(large_scale_spark):
     assert_same_rows(digest_conversations(formatted).select(*DIGESTS), expected_digests(rows))
 
 
+def test_only_a_conversation_in_one_row_is_whole(spark):
+    numbers = {1: [0, 3], 2: [0, 4], 3: [0, None], 4: [4, 8], 5: [0] * 20, None: [-4, 0]}
+    rows = [(conv_id, turn, "assistant", "ok") for conv_id, own in numbers.items() for turn in own]
+    turns = small_frame(spark, rows, TURNS)
+    formatted = format_conversations(turns, turns_per_block=4, segment_chars=200)
+    assert_same_rows(formatted.where("is_whole").select("conv_id"), [(1,)])
+    assert_same_rows(digest_conversations(formatted).select(*DIGESTS), expected_digests(rows))
+
+
 def test_an_empty_table(spark):
     assert digest_conversations(format_conversations(small_frame(spark, [], TURNS))).isEmpty()
