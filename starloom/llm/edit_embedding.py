@@ -6,6 +6,8 @@ All texts share the bits. So two walks that an edit has put out of step soon mee
 write the same, and texts at edit distance ``k`` give outputs that differ in ``O(k²)`` places.
 """
 
+from math import isqrt
+
 import numpy as np
 
 from starloom.llm.batches import code_points, mix, offsets_of
@@ -18,6 +20,7 @@ _END = 0
 _SYMBOLS = 255
 _STEPS_PER_TABLE = 4096
 _STEPS_BETWEEN_CHECKS = 128
+_COLUMNS_PER_WINDOW = 128
 
 
 def sketch(texts: list[str], seed: int = 0) -> np.ndarray:
@@ -52,7 +55,60 @@ def sketch(texts: list[str], seed: int = 0) -> np.ndarray:
 
 
 def within_edits(first: str, second: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, by Ukkonen's diagonal method."""
+    """Whether the Levenshtein distance is at most ``limit``; exact for any length and limit."""
+    if abs(len(first) - len(second)) > limit:
+        return False
+    # Diagonals cost the square of the edits and bit vectors the length, so few edits go first.
+    few = min(limit, isqrt(len(first)) // 4)
+    if _within_by_diagonals(first, second, few):
+        return True
+    return few < limit and _within_by_bit_vectors(first, second, limit)
+
+
+def _within_by_bit_vectors(first: str, second: str, limit: int) -> bool:
+    """Myers' bit-parallel method, on the window of rows that ``limit`` edits can reach.
+
+    ``top`` is the distance above the window, and the bits of ``rises`` and ``falls`` tell where it
+    changes down the current column. It never falls along a diagonal, which allows an early end.
+    """
+    points, surplus = code_points(first), len(first) - len(second)
+    above, below = (limit - surplus) // 2, (limit + surplus) // 2
+    top = low = high = rises = falls = 0
+
+    def distance_at(row: int) -> int:
+        upper = (1 << (row - low)) - 1
+        return top + (rises & upper).bit_count() - (falls & upper).bit_count()
+
+    for start in range(0, len(second), _COLUMNS_PER_WINDOW):
+        columns = second[start : start + _COLUMNS_PER_WINDOW]
+        end = start + len(columns)
+        new_low, new_high = max(start - above, 0), min(end + below, len(first))
+        top = distance_at(new_low)
+        rises |= ((1 << (new_high - high)) - 1) << (high - low)
+        rises, falls = rises >> (new_low - low), falls >> (new_low - low)
+        low, high = new_low, new_high
+        window, places = (1 << (high - low)) - 1, _places(columns, points[low:high])
+        for character in columns:
+            matches = places[character] | falls
+            level = (((matches & rises) + rises) ^ rises) | matches
+            grows = (falls | (window ^ (level | rises))) << 1 | 1
+            rises = ((level & rises) << 1 | (window ^ (level | grows))) & window
+            falls = level & grows & window
+        top += len(columns)
+        if end + surplus >= 0 and distance_at(end + surplus) > limit:
+            return False
+    return True
+
+
+def _places(characters: str, points: np.ndarray) -> dict[str, int]:
+    """For each of the characters, a number with a bit set for each place that holds it."""
+    distinct = "".join(set(characters))
+    bits = np.packbits(code_points(distinct)[:, None] == points, axis=1, bitorder="little")
+    return {c: int.from_bytes(row, "little") for c, row in zip(distinct, bits, strict=True)}
+
+
+def _within_by_diagonals(first: str, second: str, limit: int) -> bool:
+    """Ukkonen's method, which follows each diagonal as far as each number of edits reaches."""
     goal = len(second) - len(first)
     reached: dict[int, int] = {0: -1}
     for edits in range(limit + 1):

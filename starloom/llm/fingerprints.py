@@ -18,7 +18,6 @@ from starloom.runtime import Scratch, materialize
 
 BANDS_PER_WALK = 6
 BAND_SAMPLES = 8
-MAX_EDITS = 64
 MAX_EDIT_SHARE = 0.1
 
 # All texts of a slice walk together, so large slices share the cost of a step more widely.
@@ -64,10 +63,8 @@ def bands(samples: Column) -> Column:
     return F.array(*keys)
 
 
-def is_near_copy(
-    first: Column, second: Column, max_edits: int = MAX_EDITS, max_share: float = MAX_EDIT_SHARE
-) -> Column:
-    """Whether at most ``max_edits`` edits, and ``max_share`` of the longer one, part two texts.
+def is_near_copy(first: Column, second: Column, *, max_share: float = MAX_EDIT_SHARE) -> Column:
+    """Whether the edits that part two texts are at most ``max_share`` of the longer one's length.
 
     A null text is near none.
     """
@@ -76,14 +73,12 @@ def is_near_copy(
     def verify(a: str | None, b: str | None) -> bool:
         if a is None or b is None:
             return False
-        return within_edits(a, b, min(max_edits, int(max_share * max(len(a), len(b)))))
+        return within_edits(a, b, int(max_share * max(len(a), len(b))))
 
     return verify(first, second)
 
 
-def edit_classes(
-    docs: DataFrame, max_edits: int = MAX_EDITS, max_share: float = MAX_EDIT_SHARE
-) -> DataFrame:
+def edit_classes(docs: DataFrame, *, max_share: float = MAX_EDIT_SHARE) -> DataFrame:
     """Give each ``doc_id`` its ``fingerprint`` and the smallest id that near copies lead to.
 
     No link is false, since each is verified on the texts. One is missed only if its texts share no
@@ -111,7 +106,7 @@ def edit_classes(
         # A text this short is allowed no edit, even towards a longer one.
         editable = originals.where((F.col("n_chars") + 1) * max_share >= 1)
         members = editable.select("node", F.explode(bands(F.col("fingerprint"))).alias("bucket"))
-        verifier = _Verifier(described, max_edits, max_share, scratch)
+        verifier = _Verifier(described, max_share, scratch)
         classes = verifier.classes(scratch.keep(members))
         named = originals.join(classes, "node", "left").select(
             "digest", F.coalesce("class_id", "node").alias("class_id")
@@ -123,11 +118,9 @@ def edit_classes(
 class _Verifier:
     """Verifies the members of buckets without pairing up those known to belong together."""
 
-    def __init__(
-        self, texts: DataFrame, max_edits: int, max_share: float, scratch: Scratch
-    ) -> None:
+    def __init__(self, texts: DataFrame, max_share: float, scratch: Scratch) -> None:
         self._texts = texts.select("doc_id", "text")
-        self._is_near = is_near_copy(F.col("text_a"), F.col("text_b"), max_edits, max_share)
+        self._is_near = is_near_copy(F.col("text_a"), F.col("text_b"), max_share=max_share)
         self._scratch = scratch
 
     def classes(self, members: DataFrame) -> DataFrame:

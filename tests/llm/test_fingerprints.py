@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starloom.llm.edit_embedding import sketch, within_edits
-from starloom.llm.fingerprints import edit_classes, fingerprint, likeness
+from starloom.llm.fingerprints import edit_classes, fingerprint, is_near_copy, likeness
 from starloom.runtime import small_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -36,6 +36,28 @@ def test_verification_is_exact(first, second, limit):
     assert within_edits(first, second, limit) == (levenshtein(first, second) <= limit)
 
 
+def test_verification_is_exact_at_the_limit_for_longer_texts():
+    rng = random.Random(3)
+    for _ in range(40):
+        text = "".join(rng.choices(rng.choice(["ab", "abcdé日😀 "]), k=rng.randint(200, 450)))
+        copy = edited(rng, text, rng.randint(1, 90))[rng.choice([0, 30, 150]) :]
+        copy += text[: rng.choice([0, 40])]
+        distance = levenshtein(text, copy)
+        for pair in ((text, copy), (copy, text)):
+            verdicts = [within_edits(*pair, distance + spare) for spare in (-1, 0, 1)]
+            assert verdicts == [False, True, True]
+
+
+def test_the_edit_limit_follows_the_length_of_a_long_text(spark):
+    rng = random.Random(4)
+    text = prose(rng, 3000)[:10_000]
+    # Made-up corruption: 2% of the characters, exactly a tenth, and one more than a tenth.
+    tenth = "".join("#" if at % 10 == 5 else character for at, character in enumerate(text))
+    copies = documents(spark, [edited(rng, text, 200), tenth, f"#{tenth[1:]}"])
+    found = by_id(copies.withColumn("near", is_near_copy(F.lit(text), F.col("text"))))
+    assert [found[index].near for index in range(3)] == [True, True, False]
+
+
 def test_a_fingerprint_does_not_depend_on_its_batch():
     texts = [text or "" for text in ODD_TEXTS]
     assert (sketch(texts) == np.vstack([sketch([text]) for text in texts])).all()
@@ -70,9 +92,12 @@ def test_the_search_finds_edited_copies_and_nothing_else(large_scale_spark):
     originals = [prose(rng, rng.randint(30, 300)) for _ in range(100)]
     copies = [edited(rng, text, rng.randint(1, 6)) for text in originals]
     crowd = [edited(rng, originals[0], 1) for _ in range(100)]
-    # These share buckets with an original, and are near each other but not near it.
-    longer = f"{max(originals, key=len)} {prose(rng, 20)}"
-    texts = [*originals, *copies, *crowd, longer, edited(rng, longer, 1), *ODD_TEXTS, *ODD_TEXTS]
+    # Both pairs share buckets with an original. The first adds under a tenth to it; the second adds
+    # more, so its texts are near each other but not near the original.
+    longest = max(originals, key=len)
+    longer, farther = f"{longest} {prose(rng, 20)}", f"{longest} {prose(rng, 60)}"
+    extended = [longer, edited(rng, longer, 1), farther, edited(rng, farther, 1)]
+    texts = [*originals, *copies, *crowd, *extended, *ODD_TEXTS, *ODD_TEXTS]
     docs = documents(large_scale_spark, texts).union(
         documents(large_scale_spark, {None: "", 0: "~"})
     )
@@ -82,8 +107,8 @@ def test_the_search_finds_edited_copies_and_nothing_else(large_scale_spark):
     assert classes[:100] == list(range(100))
     assert all(class_id in (index, 100 + index) for index, class_id in enumerate(classes[100:200]))
     assert sum(class_id < 100 for class_id in classes[100:200]) >= 90
-    assert classes[200:302] == [0] * 100 + [300, 300]
-    assert classes[302:] == [302, 302, *range(304, 302 + len(ODD_TEXTS))] * 2
+    assert classes[200:304] == [0] * 100 + [originals.index(longest)] * 2 + [302, 302]
+    assert classes[304:] == [304, 304, *range(306, 304 + len(ODD_TEXTS))] * 2
 
 
 def test_an_empty_table(spark):
