@@ -5,25 +5,33 @@ is released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)`
 the released block with the earliest deadline. After any number ``t`` of slots, each source has then
 had less than one block more or fewer than ``w * t``.
 
-With whole-number weights the schedule repeats after as many slots as they add up to. So one period
-is worked out once, and every block finds its slot by arithmetic and a join, all in DataFrame
-functions. No source passes through a single task.
+Sources of equal weight take turns in one stream, which keeps that bound for each of them, however
+many they are. With whole-number weights the schedule of the streams repeats after as many slots as
+they add up to. So at most one period is worked out in sequence, and every block finds its slot by
+arithmetic and a join, all in DataFrame functions. No source passes through a single task.
 """
 
-from bisect import bisect_left
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
-from math import gcd
+from functools import reduce
+from heapq import heappop, heappush
+from itertools import accumulate, islice
+from math import gcd, isfinite
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import let
-from starloom.operators.ranking import number_rows
+from starloom.operators.joins import lookup
+from starloom.operators.ranking import number_rows, rank_in_group
+from starloom.runtime import materialize, small_frame
 
 BLOCK_SIZE = 4
 MAX_PERIOD = 10_000
 
+# The lightest stream gets so many slots in a period, so rounding moves no weight by over 0.1%.
+_LEAST_TICKETS = 1000
+_TURNS_PER_WRITE = 200_000
+
 
 @dataclass(frozen=True)
 class TargetWeights:
@@ -41,30 +49,25 @@ class TargetWeights:
         return tickets
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, tail_share: float = 0.1, resolution: int = 1000
-) -> TargetWeights:
-    """Weights in proportion to a power of the sources' sizes, which holds back the large ones.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, tail_share: float = 0.1) -> DataFrame:
+    """A ``weight`` for each ``source`` by a power of its size, which holds back the large ones.
 
     The smallest sources, which together have under ``tail_share`` of the documents, are drawn from
-    no faster than the next larger one, or they would run out and end the mixture early. Sources
-    with less than one in ``resolution`` documents count as the others, so that at most
-    ``resolution`` rows leave the executors.
+    no faster than the next larger one, or they would run out and end the mixture early. Null is a
+    source like any other. Only the distinct sizes leave the executors, and ``n`` documents have
+    fewer than ``sqrt(2 * n)`` of them.
     """
-    n_docs = docs.count()
-    large = F.col("source").isNotNull() & (F.col("count") * resolution >= n_docs)
-    listed = dict(sorted(docs.groupBy("source").count().where(large).collect()))
-    if not listed:
-        return TargetWeights({}, others=1)
-    sizes = [*listed.values(), n_docs - sum(listed.values())]
-    beyond_tail = sorted(sizes)[bisect_left([*accumulate(sorted(sizes))], tail_share * n_docs)]
-    tempered = [size * max(size, beyond_tail, 1) ** (exponent - 1) for size in sizes]
-    *weights, others = [int(round(resolution * size / sum(tempered), 6)) for size in tempered]
-    return TargetWeights(dict(zip(listed, weights, strict=True)), others)
+    sizes, size = materialize(docs.groupBy("source").count()), F.col("count")
+    by_size = sorted(sizes.groupBy(size).agg(F.sum(size)).collect())
+    up_to = dict(zip([own for own, _ in by_size], accumulate(n for _, n in by_size), strict=True))
+    in_tail = tail_share * sum(n for _, n in by_size)
+    beyond_tail = next((own for own, n in up_to.items() if n >= in_tail), 1)
+    weight = size * F.greatest(size, F.lit(beyond_tail)) ** (exponent - 1)
+    return sizes.select("source", weight.alias("weight"))
 
 
 def schedule_sources(
-    docs: DataFrame, weights: TargetWeights, block_size: int = BLOCK_SIZE, seed: int = 0
+    docs: DataFrame, weights: TargetWeights | DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0
 ) -> DataFrame:
     """Give each document its place in the mixture.
 
@@ -75,43 +78,51 @@ def schedule_sources(
 
     There is one row for each distinct ``doc_id`` and ``source``; rows without an id are left out
     and other columns are ignored. A source of weight 0 has null places and is not in the mix. A
-    source that has a weight but no documents ends the mixture at its first slot.
+    source that has a weight but no documents ends the mixture at its first slot. A frame of weights
+    has one row with a ``weight`` for each ``source``, and those that it lacks have weight 0.
     """
-    tickets = weights.tickets()
-    period, others = sum(tickets), len(tickets) - 1
-    listed = F.array_position(F.lit([*weights.by_source]).cast("array<string>"), F.col("source"))
-    streams = (
-        docs.select("doc_id", "source")
-        .dropna(subset="doc_id")
-        .distinct()
-        .withColumn("stream", F.when(listed > 0, listed - 1).otherwise(others).cast("int"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    rows = docs.select("doc_id", "source").dropna(subset="doc_id").distinct()
+    if isinstance(weights, TargetWeights):
+        seating = _seat_listed(docs.sparkSession, weights)
+    else:
+        seating = _seat_by_weight(weights)
+    period = sum(seating.tickets)
+
+    drawn = rows.withColumns({"owner": seating.owner, "draw": F.xxhash64(F.lit(seed), "doc_id")})
+    numbered = number_rows(drawn, ["owner", "draw", "doc_id", "source"], "number", start=0)
+    spans = numbered.groupBy("owner").agg(F.min("number").alias("first"), F.count("*").alias("n"))
+    owners = materialize(seating.seats.join(spans, "owner", "left").fillna({"n": 0}))
+
+    def turn_of(block: Column) -> Column:
+        return block * F.col("n_seats") + F.col("seat")
+
+    missed = turn_of(_div(F.col("n") + block_size - 1, F.lit(block_size)))
+    ends = owners.groupBy("stream", "tickets").agg(
+        F.min(missed).alias("first_missed"), F.max(missed).alias("last_missed")
     )
-    numbered = number_rows(streams, ["stream", "draw", "doc_id", "source"], "number", start=0)
-    counted = dict(numbered.groupBy("stream").count().collect())
-    sizes = [counted.get(stream, 0) for stream in range(len(tickets))]
+    last_turns = dict(ends.select("stream", "last_missed").collect())
+    turns = _one_period(docs.sparkSession, seating.tickets, last_turns)
 
-    turns = _one_period(docs.sparkSession, tickets)
-    own_tickets = F.nullif(_of_stream(tickets), F.lit(0))
+    def with_slot(blocks: DataFrame, turn: Column) -> DataFrame:
+        placed = blocks.withColumn("turn", turn % F.col("tickets"))
+        slot = _div(turn, F.col("tickets")) * period + F.col("slot")
+        return lookup(placed, turns, ["stream", "turn"], "left").withColumn("slot", slot)
 
-    def with_slot(blocks: DataFrame) -> DataFrame:
-        placed = blocks.withColumn("turn", F.col("block") % own_tickets)
-        slot = _div(F.col("block"), own_tickets) * period + F.col("slot")
-        return placed.join(F.broadcast(turns), ["stream", "turn"], "left").withColumn("slot", slot)
+    end = with_slot(ends, F.col("first_missed")).agg(F.min("slot")).first()[0]
 
-    missing_blocks = docs.sparkSession.range(1).select(
-        F.posexplode(_longs([-(-size // block_size) for size in sizes])).alias("stream", "block")
+    rank, block = F.col("number") - F.col("first"), F.col("block")
+    blocks = lookup(numbered, owners, ["owner"], "left").withColumn(
+        "block", _div(rank, F.lit(block_size))
     )
-    end = with_slot(missing_blocks).agg(F.min("slot")).first()[0]
-
-    rank = F.col("number") - _of_stream([sum(sizes[:stream]) for stream in range(len(sizes))])
-    return with_slot(numbered.withColumn("block", _div(rank, F.lit(block_size)))).select(
+    # Its product with a block number can exceed 64 bits.
+    own_period = F.col("n_seats").cast("decimal(38, 0)") * period
+    return with_slot(blocks, turn_of(block)).select(
         "doc_id",
         "source",
-        (_of_stream(tickets) / period).alias("target_share"),
+        F.coalesce(F.col("tickets") / own_period.cast("double"), F.lit(0.0)).alias("target_share"),
         "block",
-        _release(F.col("block"), own_tickets, period).alias("release"),
-        _deadline(F.col("block"), own_tickets, period).alias("deadline"),
+        _release(block, F.col("tickets"), own_period).alias("release"),
+        _deadline(block, F.col("tickets"), own_period).alias("deadline"),
         "slot",
         (F.col("slot") * block_size + rank % block_size).alias("position"),
         F.coalesce(F.col("slot") < end, F.lit(False)).alias("in_mix"),
@@ -119,7 +130,7 @@ def schedule_sources(
 
 
 def mix_sources(
-    docs: DataFrame, weights: TargetWeights, block_size: int = BLOCK_SIZE, seed: int = 0
+    docs: DataFrame, weights: TargetWeights | DataFrame, block_size: int = BLOCK_SIZE, seed: int = 0
 ) -> DataFrame:
     """The rows that are in the mixture, with all their columns, sorted into its order.
 
@@ -131,52 +142,89 @@ def mix_sources(
     return rows.join(places.select(key, "position"), "key").orderBy("position").select("row.*")
 
 
-def _one_period(spark: SparkSession, tickets: list[int]) -> DataFrame:
-    """The ``slot`` of each ``turn`` of each ``stream`` in a period; the first wins ties."""
-    period = sum(tickets)
-    streams = [(stream, own) for stream, own in enumerate(tickets) if own]
-    weights = _longs([own for _, own in streams])
-
-    def fill(taken: Column, slot: Column) -> Column:
-        def due(slots: Column, own: Column) -> Column:
-            block = F.size(slots)
-            return F.when(_release(block, own, period) <= slot, _deadline(block, own, period))
-
-        earliest = let(
-            F.zip_with(taken, weights, due), lambda d: F.array_position(d, F.array_min(d))
-        )
-        return let(
-            earliest - 1,
-            lambda chosen: F.transform(
-                taken, lambda own, i: F.when(i == chosen, F.array_append(own, slot)).otherwise(own)
-            ),
-        )
-
-    nothing_taken = F.array_repeat(F.array().cast("array<int>"), len(streams))
-    taken = F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), nothing_taken, fill)
-    by_stream = F.map_from_arrays(F.lit([stream for stream, _ in streams]), taken)
-    return (
-        spark.range(1, numPartitions=1)
-        .select(F.explode_outer(by_stream).alias("stream", "slots"))
-        .select("stream", F.posexplode("slots").alias("turn", "slot"))
+@dataclass(frozen=True)
+class _Seating:
+    """Who takes which turns of which stream.
+
+    ``owner`` names, never by null, the weight that a document counts towards. ``seats`` gives each
+    owner its ``stream`` and ``seat`` there, with the stream's ``n_seats`` and ``tickets``.
+    """
+
+    owner: Column
+    seats: DataFrame
+    tickets: list[int]
+
+
+def _seat_listed(spark: SparkSession, weights: TargetWeights) -> _Seating:
+    """A stream for each listed source, and one for the others."""
+    tickets = weights.tickets()
+    listed = F.array_position(F.lit([*weights.by_source]).cast("array<string>"), F.col("source"))
+    owner = F.when(listed > 0, listed - 1).otherwise(len(tickets) - 1).cast("int")
+    seats = [(stream, stream, 0, 1, own) for stream, own in enumerate(tickets) if own]
+    schema = "owner int, stream int, seat long, n_seats long, tickets long"
+    return _Seating(owner, small_frame(spark, seats, schema), tickets)
+
+
+def _seat_by_weight(weights: DataFrame) -> _Seating:
+    """A stream for each distinct weight, lightest first, with a seat for each of its sources."""
+    owner = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(""))
+    weighted = weights.select(owner.alias("owner"), F.col("weight").cast("double")).where(
+        "weight != 0"
+    )
+    classes = sorted(weighted.groupBy("weight").count().collect())
+    totals = [weight * n_seats for weight, n_seats in classes]
+    if not all(isfinite(total) and total > 0 for total in totals):
+        raise ValueError("weights must be finite and must not be negative")
+    lightest = min(totals, default=1)
+    tickets = [int(round(_LEAST_TICKETS * total / lightest, 6)) for total in totals]
+    streams = small_frame(
+        weights.sparkSession,
+        [(stream, *row, tickets[stream]) for stream, row in enumerate(classes)],
+        "stream int, weight double, n_seats long, tickets long",
     )
+    members = weighted.join(F.broadcast(streams), "weight").drop("weight")
+    seats = rank_in_group(members, ["stream"], [F.xxhash64("owner"), "owner"], "seat")
+    return _Seating(owner, seats.withColumn("seat", F.col("seat") - 1), tickets)
+
+
+def _one_period(spark: SparkSession, tickets: list[int], last_turns: dict[int, int]) -> DataFrame:
+    """The ``slot`` of each ``turn`` of each ``stream`` in a period, written out piece by piece."""
+    schema, turns = "stream int, turn long, slot long", _earliest_first(tickets, last_turns)
+    pieces = iter(lambda: [*islice(turns, _TURNS_PER_WRITE)], [])
+    written = (materialize(small_frame(spark, piece, schema)) for piece in pieces)
+    return reduce(lambda done, piece: done.union(piece), written, small_frame(spark, [], schema))
+
 
+def _earliest_first(
+    tickets: list[int], last_turns: dict[int, int]
+) -> Iterator[tuple[int, int, int]]:
+    """Stream, turn and slot by earliest deadline; the first stream wins ties.
 
-def _release(block: Column, tickets: Column, period: int) -> Column:
+    A stream leaves after its last turn, so a long period costs no more than there are blocks.
+    """
+    period, slot = sum(tickets), 0
+    waiting = [(0, stream, 0) for stream in sorted(last_turns)]
+    released: list[tuple[int, int, int]] = []
+    while waiting or released:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, stream, turn = heappop(waiting)
+            heappush(released, (-(-(turn + 1) * period // tickets[stream]), stream, turn))
+        _, stream, turn = heappop(released)
+        yield stream, turn, slot
+        if turn < min(tickets[stream] - 1, last_turns[stream]):
+            heappush(waiting, ((turn + 1) * period // tickets[stream], stream, turn + 1))
+        slot += 1
+
+
+def _release(block: Column, tickets: Column, period: Column) -> Column:
     return _div(block * period, tickets)
 
 
-def _deadline(block: Column, tickets: Column, period: int) -> Column:
+def _deadline(block: Column, tickets: Column, period: Column) -> Column:
     return _div((block + 1) * period + tickets - 1, tickets)
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
-
-
-def _longs(values: list[int]) -> Column:
-    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
-
-
-def _of_stream(values: list[int]) -> Column:
-    return _longs(values)[F.col("stream")]

@@ -49,7 +49,8 @@ def test_no_source_is_ever_a_whole_block_off_its_share(spark, weights):
 def test_tempering_holds_back_a_large_source_and_a_tiny_one_does_not_end_the_mix(either_spark):
     docs = corpus(either_spark, {"hot": 3600, "b": 1600, "c": 1600, "tiny": 1, None: 40})
     weights = tempered_weights(docs)
-    assert weights == TargetWeights({"b": 283, "c": 283, "hot": 425}, others=7)
+    expected = {"hot": 60, "b": 40, "c": 40, "tiny": 1 / 40, None: 1}
+    assert dict(weights.collect()) == pytest.approx(expected)
     mixed = mix_sources(with_clashing_columns(docs), weights)
     assert mixed.columns == with_clashing_columns(docs).columns
     sources = [row.source for row in mixed.collect()]
@@ -57,6 +58,34 @@ def test_tempering_holds_back_a_large_source_and_a_tiny_one_does_not_end_the_mix
     assert abs(sources[:400].count("hot") - 400 * 425 / 998) < 4
 
 
+@pytest.mark.parametrize("large", [{"hot": 10_000, "warm": 900, None: 77}, {}])
+def test_each_of_thousands_of_sources_keeps_its_own_share(either_spark, large):
+    sizes = large | {f"small{index}": 4 + index % 7 for index in range(3000)}
+    docs = corpus(either_spark, sizes)
+    result = schedule_sources(docs, tempered_weights(docs, tail_share=0), block_size=1)
+    assert_runs_in_the_jvm(result)
+    rows = sorted(result.collect(), key=lambda row: row.slot)
+    assert len({row.slot for row in rows}) == len(rows) == sum(sizes.values())
+
+    total, done = sum(size**0.5 for size in sizes.values()), Counter()
+    for row in rows:
+        assert abs(row.target_share * total / sizes[row.source] ** 0.5 - 1) < 0.001
+        assert row.block == done[row.source] and row.release <= row.slot < row.deadline
+        assert abs(row.block - row.target_share * row.slot) < 1
+        assert abs(row.block + 1 - row.target_share * (row.slot + 1)) < 1
+        done[row.source] += 1
+    mixed = [row for row in rows if row.in_mix]
+    assert [row.slot for row in mixed] == list(range(len(mixed)))
+    assert {row.source for row in mixed} == set(sizes)
+
+
+def test_a_hot_source_is_held_back_beside_a_long_tail(spark):
+    docs = corpus(spark, {"hot": 20_000} | {f"small{index}": 4 for index in range(10_000)})
+    kept = Counter(row.source for row in mix_sources(docs, tempered_weights(docs)).collect())
+    assert abs(kept.pop("hot") - 4 * (20_000 / 4) ** 0.5) < 4
+    assert kept.total() == 40_000
+
+
 def test_nulls_repeats_and_sources_without_weight(spark):
     rows = [(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "muted"), (4, "unlisted")]
     docs, weights = small_frame(spark, rows, "doc_id long, source string"), {"muted": 0, "a": 2}
