@@ -1,6 +1,7 @@
 """Fingerprints that stay close under a few character edits, and a search for such near copies.
 
 The search follows EmbedJoin (Zhang and Zhang, KDD 2017): embed, bucket by sampled bands, verify.
+Walks lose each other when edits are many, so bands of gram min-hashes propose pairs as well.
 """
 
 import random
@@ -10,19 +11,24 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.batches import binary_rows, text_slices
+from starloom.llm.batches import binary_rows, raw_bytes, text_slices
 from starloom.llm.corpus import classes_of, let, one_text_per_id, workspace
 from starloom.llm.edit_embedding import SAMPLES_PER_WALK, UNSAMPLED, WALKS, sketch, within_edits
-from starloom.operators.joins import lookup
+from starloom.llm.gram_sketch import MIN_HASH, MIN_HASHES, least_agreement, min_hashes
+from starloom.operators.joins import lookup, narrow
 from starloom.runtime import Scratch, materialize
 
 BANDS_PER_WALK = 6
 BAND_SAMPLES = 8
+BAND_MIN_HASHES = 3
 MAX_EDIT_SHARE = 0.1
 
 # All texts of a slice walk together, so large slices share the cost of a step more widely.
 _WALKING_BYTES = 12 << 20
 
+# So many min-hashes tell a chance meeting in a bucket from a pair whose texts are worth fetching.
+_SCREENED_MIN_HASHES = 128
+
 
 def fingerprint(text: Column, seed: int = 0) -> Column:
     """128 bytes that depend on nothing but the whole text and the seed; a null text is empty."""
@@ -81,8 +87,10 @@ def is_near_copy(first: Column, second: Column, *, max_share: float = MAX_EDIT_S
 def edit_classes(docs: DataFrame, *, max_share: float = MAX_EDIT_SHARE) -> DataFrame:
     """Give each ``doc_id`` its ``fingerprint`` and the smallest id that near copies lead to.
 
-    No link is false, since each is verified on the texts. One is missed only if its texts share no
-    band, which grows likelier with the square of their distance.
+    Near copies are at most ``max_share`` of the longer text apart, however many edits that is. No
+    link is false, since each is verified on the texts. One is missed if its texts share no band, or
+    by chance too few min-hashes. That befalls under one in ten pairs with a tenth of the characters
+    edited at random, and grows likelier if so many edits are evenly spaced, or with a larger share.
 
     A null text is empty, and equal texts are always one ``class_id``. A row without an id is left
     out, and of rows with the same id the one with the smallest text counts. Other columns are
@@ -96,18 +104,20 @@ def edit_classes(docs: DataFrame, *, max_share: float = MAX_EDIT_SHARE) -> DataF
                 text.alias("text"),
                 F.sha2(text, 256).alias("digest"),
                 fingerprint(text).alias("fingerprint"),
+                _gram_sketch(text).alias("grams"),
             )
         )
         originals = scratch.keep(
-            described.groupBy("digest", "fingerprint", F.length("text").alias("n_chars")).agg(
-                F.min("doc_id").alias("node")
-            )
+            described.withColumn("n_chars", F.length("text"))
+            .groupBy("digest", "fingerprint", "grams", "n_chars")
+            .agg(F.min("doc_id").alias("node"))
         )
         # A text this short is allowed no edit, even towards a longer one.
         editable = originals.where((F.col("n_chars") + 1) * max_share >= 1)
-        members = editable.select("node", F.explode(bands(F.col("fingerprint"))).alias("bucket"))
+        buckets = F.concat(bands(F.col("fingerprint")), _gram_bands(F.col("grams")))
+        members = editable.select("node", "n_chars", F.explode(buckets).alias("bucket"))
         verifier = _Verifier(described, max_share, scratch)
-        classes = verifier.classes(scratch.keep(members))
+        classes = verifier.classes(members)
         named = originals.join(classes, "node", "left").select(
             "digest", F.coalesce("class_id", "node").alias("class_id")
         )
@@ -115,11 +125,40 @@ def edit_classes(docs: DataFrame, *, max_share: float = MAX_EDIT_SHARE) -> DataF
         return materialize(rows.select("doc_id", "fingerprint", "class_id"))
 
 
+def _gram_sketch(text: Column) -> Column:
+    @F.arrow_udf("binary")
+    def summarize(texts: pa.Array) -> pa.Array:
+        return binary_rows(np.vstack([min_hashes(value.as_py()) for value in texts]))
+
+    return summarize(text)
+
+
+def _gram_bands(grams: Column) -> Column:
+    width = BAND_MIN_HASHES * MIN_HASH.itemsize
+    starts = F.sequence(F.lit(1), F.lit(MIN_HASHES * MIN_HASH.itemsize), F.lit(width))
+    return F.transform(starts, lambda at: F.xxhash64(at, F.substring(grams, at, width)))
+
+
+def _gram_agreement(first: Column, second: Column) -> Column:
+    @F.arrow_udf("double")
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        agrees = raw_bytes(a)[0].view(MIN_HASH) == raw_bytes(b)[0].view(MIN_HASH)
+        return pa.array(agrees.reshape(-1, _SCREENED_MIN_HASHES).mean(axis=1))
+
+    return compare(first, second)
+
+
 class _Verifier:
     """Verifies the members of buckets without pairing up those known to belong together."""
 
     def __init__(self, texts: DataFrame, max_share: float, scratch: Scratch) -> None:
         self._texts = texts.select("doc_id", "text")
+        screened = F.substring("grams", 1, _SCREENED_MIN_HASHES * MIN_HASH.itemsize)
+        self._grams = texts.select("doc_id", screened.alias("grams"))
+        lengths = F.col("n_chars"), F.col("other_chars")
+        self._lengths_fit = F.abs(lengths[0] - lengths[1]) <= max_share * F.greatest(*lengths)
+        agreement = _gram_agreement(F.col("grams_a"), F.col("grams_b"))
+        self._grams_fit = agreement >= least_agreement(max_share)
         self._is_near = is_near_copy(F.col("text_a"), F.col("text_b"), max_share=max_share)
         self._scratch = scratch
 
@@ -129,14 +168,20 @@ class _Verifier:
         Members first meet the leader of their bucket, which joins a group of copies in linear
         work. Only those left outside the bucket's largest class then meet its other members.
         """
-        leaders = members.groupBy("bucket").agg(F.min("node").alias("a"), F.count("*").alias("n"))
-        led = self._scratch.keep(lookup(members, leaders.where("n > 1").drop("n"), ["bucket"]))
-        to_leaders = led.select("a", F.col("node").alias("b")).where("a < b").distinct()
+        buckets = members.groupBy("bucket").agg(
+            F.min("node").alias("a"),
+            F.min_by("n_chars", "node").alias("other_chars"),
+            F.count("*").alias("n"),
+        )
+        leaders = self._scratch.keep(buckets.where("n > 1").drop("n"))
+        led = self._scratch.keep(lookup(members, leaders, ["bucket"]))
+        fitting = led.where(self._lengths_fit)
+        to_leaders = fitting.select("a", F.col("node").alias("b")).where("a < b").distinct()
         links = self._verified(to_leaders)
 
         classed = self._scratch.keep(
             led.join(classes_of(links), "node", "left").select(
-                "bucket", "node", F.coalesce("class_id", "node").alias("class_id")
+                "bucket", "node", "n_chars", F.coalesce("class_id", "node").alias("class_id")
             )
         )
         sizes = classed.groupBy("bucket", "class_id").count()
@@ -144,17 +189,29 @@ class _Verifier:
             F.max(F.struct("count", "class_id"))["class_id"].alias("class_id")
         )
         strays = lookup(classed, largest, ["bucket", "class_id"], "left_anti").select(
-            "bucket", F.col("node").alias("stray"), F.col("class_id").alias("stray_class")
+            "bucket",
+            F.col("node").alias("stray"),
+            F.col("n_chars").alias("other_chars"),
+            F.col("class_id").alias("stray_class"),
         )
         further = (
             lookup(classed, strays, ["bucket"])
-            .where(F.col("class_id") != F.col("stray_class"))
+            .where((F.col("class_id") != F.col("stray_class")) & self._lengths_fit)
             .select(F.least("node", "stray").alias("a"), F.greatest("node", "stray").alias("b"))
         )
         return classes_of(links.union(self._verified(further.subtract(to_leaders))))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        rows = pairs = self._scratch.keep(candidates)
+        likely = self._passing(self._scratch.keep(candidates), self._grams, self._grams_fit)
+        return self._passing(likely, self._texts, self._is_near)
+
+    def _passing(self, pairs: DataFrame, values: DataFrame, test: Column) -> DataFrame:
+        # Most documents are in no pair, so they are set aside once and not shuffled for each end.
+        paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        needed = self._scratch.keep(narrow(values, paired.hint("merge")))
+        rows, (_, name) = pairs, values.columns
         for end in ("a", "b"):
-            rows = lookup(rows, self._texts.toDF(end, f"text_{end}"), [end], skewed_like=pairs)
-        return self._scratch.keep(rows.where(self._is_near).select("a", "b"))
+            rows = lookup(rows, needed.toDF(end, f"{name}_{end}"), [end], skewed_like=pairs)
+        passed = self._scratch.keep(rows.where(test).select("a", "b"))
+        self._scratch.release(needed, pairs)
+        return passed

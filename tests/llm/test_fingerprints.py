@@ -111,5 +111,16 @@ def test_the_search_finds_edited_copies_and_nothing_else(large_scale_spark):
     assert classes[304:] == [304, 304, *range(306, 304 + len(ODD_TEXTS))] * 2
 
 
+def test_the_search_finds_copies_over_the_whole_range_of_edits(spark):
+    rng = random.Random(5)
+    cases = [(words, share) for words in (6, 100, 1500) for share in (0.02, 0.06, 0.1)]
+    originals = [(prose(rng, words), share) for words, share in cases for _ in range(50)]
+    copies = [edited(rng, text, max(int(share * len(text)), 1)) for text, share in originals]
+    found = by_id(edit_classes(documents(spark, [*(text for text, _ in originals), *copies])))
+    linked = [found[len(copies) + index].class_id == index for index in range(len(copies))]
+    assert np.reshape(linked, (len(cases), -1)).mean(axis=1).min() >= 0.9
+    assert all(found[index].class_id == index for index in range(len(originals)))
+
+
 def test_an_empty_table(spark):
     assert edit_classes(documents(spark, [])).isEmpty()
