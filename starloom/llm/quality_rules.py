@@ -5,6 +5,7 @@ language's commonest words and on numbers or marks. Each is compared with the ne
 reference by Jensen-Shannon distance. All of it is DataFrame functions and runs in the JVM.
 """
 
+import json
 import math
 from dataclasses import dataclass
 
@@ -93,14 +94,13 @@ class QualityRules:
     max_word_distance: float = 0.26
     common_words: int = 24
     min_reference_texts: int = 5
-    max_references: int = 1000
 
     def learn_references(self, docs: DataFrame) -> list[LanguageReference]:
         """One reference for each ``lang``, null included, from all texts that are long enough.
 
         Character shares are medians over the texts, so junk in the corpus does not shift them. A
-        language needs ``min_reference_texts`` texts and a place among the ``max_references``
-        largest. The texts of other languages still take the character test.
+        language needs ``min_reference_texts`` texts, however many languages there are. The texts
+        of rarer languages still take the character test.
         """
         min_words = self.word_test_min_words
         languages = self._character_profiles(worded_texts(docs, min_words)).collect()
@@ -143,7 +143,6 @@ class QualityRules:
             )
             .where(F.col("n_texts") >= self.min_reference_texts)
             .orderBy(F.desc("n_texts"), "lang")
-            .limit(self.max_references)
         )
 
     def _verdict(self, references: list[LanguageReference]) -> Column:
@@ -230,12 +229,15 @@ def _with_rest(shares: Column) -> Column:
 
 def _literal(references: list[LanguageReference]) -> Column:
     entries = [
-        F.struct(
-            *map(F.lit, (item.characters, [*item.words], [*item.words.values(), item.letterless]))
-        )
+        {
+            "characters": item.characters,
+            "words": [*item.words],
+            "shares": [*item.words.values(), item.letterless],
+        }
         for item in references
     ]
-    return F.array(*entries).cast(_REFERENCES_TYPE)
+    # As one constant, so that the plan does not grow by a node for each word of each language.
+    return F.from_json(F.lit(json.dumps(entries)), _REFERENCES_TYPE)
 
 
 def _struct(**fields: Column) -> Column:

@@ -92,6 +92,19 @@ def test_spoilt_texts_go_but_short_and_foreign_ones_stay(spark):
     assert_same_rows(kept.select("doc_id"), [(doc_id,) for doc_id in [None, None, *range(-1, 31)]])
 
 
+def test_the_smallest_of_over_a_thousand_languages_takes_the_word_test(spark):
+    rng = random.Random(1)
+    clean = documents(spark, [prose(rng, 60) for _ in range(RULES.min_reference_texts)])
+    languages = spark.range(1001).select(F.format_string("l%04d", "id").alias("lang"))
+    references = RULES.learn_references(languages.crossJoin(clean.drop("lang")))
+    assert len(references) == 1001
+    # Made-up junk that only the word test catches: it has none of the common words.
+    docs = documents(spark, [prose(rng, 200), prose(rng, 200, "uvwxyzqjk")])
+    rows = by_id(RULES.assess(docs.withColumn("lang", F.lit("l1000")), references))
+    assert rows[1].character_distance <= RULES.max_character_distance
+    assert (rows[0].kept, rows[1].kept) == (True, False)
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert RULES.assess(docs, RULES.learn_references(docs)).isEmpty()
