@@ -136,11 +136,15 @@ def is_small(rows: DataFrame) -> bool:
     return plan.stats().sizeInBytes() <= threshold and "Generate " not in plan.treeString()
 
 
+def split_count(rows: DataFrame) -> int:
+    """How many tasks the input of ``rows`` fills at the session's split size; at least one."""
+    return max(-(-_input_bytes(rows) // rows.sparkSession._jconf.filesMaxPartitionBytes()), 1)
+
+
 def deal_out(rows: DataFrame) -> DataFrame:
     """Shuffle rows evenly into as many tasks as their input fills, and at least one per core."""
-    spark = rows.sparkSession
-    splits = -(-_input_bytes(rows) // spark._jconf.filesMaxPartitionBytes())
-    return rows.repartition(max(splits, spark.sparkContext.defaultParallelism))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(split_count(rows), cores))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
