@@ -144,7 +144,10 @@ def stream_low_rating_bursts(
     key = list(LOW_RATING_BURSTS.primary_key)
     periods = (
         inbox.read(spark, RAW_REVIEWS)
-        .dropna(subset=["business_id", "date", "stars"])
+        .select("business_id", "date", "stars")
+        .dropna()
+        # Otherwise the task that reads a file would hold four periods for each of its reviews.
+        .repartition("business_id", "date")
         .groupBy("business_id", F.window("date", "24 hours", "6 hours"))
         .agg(F.count("*").alias("review_count"), F.count_if(is_low_rating()).alias("low_count"))
         .withColumn("period_start", F.col("window.start"))

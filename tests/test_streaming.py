@@ -137,3 +137,21 @@ def test_late_reviews_withdraw_a_flag_and_raise_it_again(spark, inbox, deliver,
     assert_same_rows(arrive(1, 5), [("b", at(start), 5, 5) for start in starts])
     assert_same_rows(arrive(5, 6), [])
     assert_same_rows(arrive(2, 1), [("b", at(start), 12, 6) for start in starts])
+
+
+def test_the_reviews_of_one_file_are_dealt_out_before_their_periods_are_counted(
+    spark, inbox, deliver, target, monkeypatch, capsys
+):
+    merge = StoredTable.merge
+
+    def explain_and_merge(*arguments):
+        spark.streams.active[0].explain()
+        merge(*arguments)
+
+    monkeypatch.setattr(StoredTable, "merge", explain_and_merge)
+    poor = {"date": at("2020-01-02 06:00:00"), "stars": 1}
+    deliver("raw_reviews", [{"business_id": f"b{index % 20}", **poor} for index in range(100)])
+    flags = stream_low_rating_bursts(spark, inbox, target)
+    assert_same_rows(flags.select("review_count", "low_count"), [(5, 5)] * 80)
+    _, before_periods = capsys.readouterr().out.rsplit("Expand", 1)
+    assert "Exchange hashpartitioning" in before_periods
