@@ -5,18 +5,20 @@ Walks lose each other when edits are many, so bands of gram min-hashes propose p
 """
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import binary_rows, raw_bytes, text_slices
-from starloom.llm.corpus import classes_of, let, one_text_per_id, workspace
+from starloom.llm.corpus import classes_of, identified_texts, let, one_text_per_id, workspace
 from starloom.llm.edit_embedding import SAMPLES_PER_WALK, UNSAMPLED, WALKS, sketch, within_edits
 from starloom.llm.gram_sketch import MIN_HASH, MIN_HASHES, least_agreement, min_hashes
-from starloom.operators.joins import lookup, narrow
-from starloom.runtime import Scratch, materialize
+from starloom.llm.pair_tiles import passing_pairs
+from starloom.operators.joins import lookup
+from starloom.runtime import Scratch, materialize, spread
 
 BANDS_PER_WALK = 6
 BAND_SAMPLES = 8
@@ -75,11 +77,9 @@ def is_near_copy(first: Column, second: Column, *, max_share: float = MAX_EDIT_S
     A null text is near none.
     """
 
-    @F.udf("boolean", useArrow=True)
-    def verify(a: str | None, b: str | None) -> bool:
-        if a is None or b is None:
-            return False
-        return within_edits(a, b, int(max_share * max(len(a), len(b))))
+    @F.arrow_udf("boolean")
+    def verify(a: pa.Array, b: pa.Array) -> pa.Array:
+        return _texts_are_near(a, b, max_share)
 
     return verify(first, second)
 
@@ -94,37 +94,43 @@ def edit_classes(docs: DataFrame, *, max_share: float = MAX_EDIT_SHARE) -> DataF
 
     A null text is empty, and equal texts are always one ``class_id``. A row without an id is left
     out, and of rows with the same id the one with the smallest text counts. Other columns are
-    ignored.
+    ignored. ``docs`` is read several times, so write a costly or random input out first.
     """
     with workspace(docs.sparkSession) as scratch:
-        text = F.coalesce("text", F.lit(""))
+        text = F.col("text")
+        texts = _unique_texts(docs, scratch).fillna({"text": ""})
         described = scratch.keep(
-            one_text_per_id(docs).select(
+            spread(texts, "doc_id").select(
                 "doc_id",
-                text.alias("text"),
-                F.sha2(text, 256).alias("digest"),
+                F.length(text).alias("n_chars"),
+                F.unhex(F.sha2(text, 256)).alias("digest"),
                 fingerprint(text).alias("fingerprint"),
                 _gram_sketch(text).alias("grams"),
             )
         )
-        originals = scratch.keep(
-            described.withColumn("n_chars", F.length("text"))
-            .groupBy("digest", "fingerprint", "grams", "n_chars")
-            .agg(F.min("doc_id").alias("node"))
-        )
+        node = F.min("doc_id").alias("node")
+        originals = described.groupBy("digest", "fingerprint", "grams", "n_chars").agg(node)
         # A text this short is allowed no edit, even towards a longer one.
         editable = originals.where((F.col("n_chars") + 1) * max_share >= 1)
         buckets = F.concat(bands(F.col("fingerprint")), _gram_bands(F.col("grams")))
         members = editable.select("node", "n_chars", F.explode(buckets).alias("bucket"))
-        verifier = _Verifier(described, max_share, scratch)
+        verifier = _Verifier(texts, described, max_share, scratch)
         classes = verifier.classes(members)
-        named = originals.join(classes, "node", "left").select(
+        nodes = described.groupBy("digest").agg(node)
+        named = nodes.join(classes, "node", "left").select(
             "digest", F.coalesce("class_id", "node").alias("class_id")
         )
-        rows = lookup(described.drop("text"), named, ["digest"])
+        rows = lookup(described.select("doc_id", "digest", "fingerprint"), named, ["digest"])
         return materialize(rows.select("doc_id", "fingerprint", "class_id"))
 
 
+def _unique_texts(docs: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of ``one_text_per_id``; texts are only moved if an id is in fact repeated."""
+    texts = identified_texts(docs)
+    repeated = texts.groupBy("doc_id").count().where("count > 1")
+    return texts if repeated.isEmpty() else scratch.keep(one_text_per_id(texts))
+
+
 def _gram_sketch(text: Column) -> Column:
     @F.arrow_udf("binary")
     def summarize(texts: pa.Array) -> pa.Array:
@@ -139,27 +145,34 @@ def _gram_bands(grams: Column) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(at, F.substring(grams, at, width)))
 
 
-def _gram_agreement(first: Column, second: Column) -> Column:
-    @F.arrow_udf("double")
-    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        agrees = raw_bytes(a)[0].view(MIN_HASH) == raw_bytes(b)[0].view(MIN_HASH)
-        return pa.array(agrees.reshape(-1, _SCREENED_MIN_HASHES).mean(axis=1))
+def _grams_agree(first: pa.Array, second: pa.Array, max_share: float) -> pa.Array:
+    agrees = raw_bytes(first)[0].view(MIN_HASH) == raw_bytes(second)[0].view(MIN_HASH)
+    agreement = agrees.reshape(-1, _SCREENED_MIN_HASHES).mean(axis=1)
+    return pa.array(agreement >= least_agreement(max_share))
 
-    return compare(first, second)
+
+def _texts_are_near(first: pa.Array, second: pa.Array, max_share: float) -> pa.Array:
+    def is_near(a: str | None, b: str | None) -> bool:
+        if a is None or b is None:
+            return False
+        return within_edits(a, b, int(max_share * max(len(a), len(b))))
+
+    return pa.array(map(is_near, first.to_pylist(), second.to_pylist()), pa.bool_())
 
 
 class _Verifier:
     """Verifies the members of buckets without pairing up those known to belong together."""
 
-    def __init__(self, texts: DataFrame, max_share: float, scratch: Scratch) -> None:
-        self._texts = texts.select("doc_id", "text")
+    def __init__(
+        self, texts: DataFrame, sketches: DataFrame, max_share: float, scratch: Scratch
+    ) -> None:
+        self._texts = texts.select("doc_id", F.col("text").alias("value"))
         screened = F.substring("grams", 1, _SCREENED_MIN_HASHES * MIN_HASH.itemsize)
-        self._grams = texts.select("doc_id", screened.alias("grams"))
+        self._grams = sketches.select("doc_id", screened.alias("value"))
         lengths = F.col("n_chars"), F.col("other_chars")
         self._lengths_fit = F.abs(lengths[0] - lengths[1]) <= max_share * F.greatest(*lengths)
-        agreement = _gram_agreement(F.col("grams_a"), F.col("grams_b"))
-        self._grams_fit = agreement >= least_agreement(max_share)
-        self._is_near = is_near_copy(F.col("text_a"), F.col("text_b"), max_share=max_share)
+        self._grams_fit = partial(_grams_agree, max_share=max_share)
+        self._is_near = partial(_texts_are_near, max_share=max_share)
         self._scratch = scratch
 
     def classes(self, members: DataFrame) -> DataFrame:
@@ -168,21 +181,25 @@ class _Verifier:
         Members first meet the leader of their bucket, which joins a group of copies in linear
         work. Only those left outside the bucket's largest class then meet its other members.
         """
-        buckets = members.groupBy("bucket").agg(
-            F.min("node").alias("a"),
-            F.min_by("n_chars", "node").alias("other_chars"),
-            F.count("*").alias("n"),
+        # A bucket holds ids and lengths from one band, so even the largest is a small part of all.
+        bucket = Window.partitionBy("bucket")
+        with_leaders = members.select(
+            "*",
+            F.min("node").over(bucket).alias("a"),
+            F.min_by("n_chars", "node").over(bucket).alias("other_chars"),
+            F.count("*").over(bucket).alias("n"),
         )
-        leaders = self._scratch.keep(buckets.where("n > 1").drop("n"))
-        led = self._scratch.keep(lookup(members, leaders, ["bucket"]))
+        led = self._scratch.keep(with_leaders.where("n > 1").drop("n"))
         fitting = led.where(self._lengths_fit)
         to_leaders = fitting.select("a", F.col("node").alias("b")).where("a < b").distinct()
         links = self._verified(to_leaders)
 
+        named = led.join(classes_of(links), "node", "left").select(
+            "bucket", "node", "n_chars", F.coalesce("class_id", "node").alias("class_id")
+        )
+        is_mixed = F.min("class_id").over(bucket) < F.max("class_id").over(bucket)
         classed = self._scratch.keep(
-            led.join(classes_of(links), "node", "left").select(
-                "bucket", "node", "n_chars", F.coalesce("class_id", "node").alias("class_id")
-            )
+            named.withColumn("mixed", is_mixed).where("mixed").drop("mixed")
         )
         sizes = classed.groupBy("bucket", "class_id").count()
         largest = sizes.groupBy("bucket").agg(
@@ -202,16 +219,5 @@ class _Verifier:
         return classes_of(links.union(self._verified(further.subtract(to_leaders))))
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        likely = self._passing(self._scratch.keep(candidates), self._grams, self._grams_fit)
-        return self._passing(likely, self._texts, self._is_near)
-
-    def _passing(self, pairs: DataFrame, values: DataFrame, test: Column) -> DataFrame:
-        # Most documents are in no pair, so they are set aside once and not shuffled for each end.
-        paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        needed = self._scratch.keep(narrow(values, paired.hint("merge")))
-        rows, (_, name) = pairs, values.columns
-        for end in ("a", "b"):
-            rows = lookup(rows, needed.toDF(end, f"{name}_{end}"), [end], skewed_like=pairs)
-        passed = self._scratch.keep(rows.where(test).select("a", "b"))
-        self._scratch.release(needed, pairs)
-        return passed
+        likely = passing_pairs(candidates, self._grams, self._grams_fit, self._scratch)
+        return passing_pairs(likely, self._texts, self._is_near, self._scratch)

@@ -1,6 +1,8 @@
 """Edit fingerprints, and their search against edit distances of all pairs."""
 
+import os
 import random
+from urllib.parse import urlparse
 
 import numpy as np
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.edit_embedding import sketch, within_edits
 from starloom.llm.fingerprints import edit_classes, fingerprint, is_near_copy, likeness
-from starloom.runtime import small_frame
+from starloom.runtime import Scratch, small_frame
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
 
@@ -122,5 +124,21 @@ def test_the_search_finds_copies_over_the_whole_range_of_edits(spark):
     assert all(found[index].class_id == index for index in range(len(originals)))
 
 
+def test_texts_without_a_candidate_are_not_copied(spark, monkeypatch):
+    keep, written = Scratch.keep, []
+
+    def keep_and_weigh(scratch, rows):
+        copy = keep(scratch, rows)
+        written.extend(os.path.getsize(urlparse(file).path) for file in copy.inputFiles())
+        return copy
+
+    monkeypatch.setattr(Scratch, "keep", keep_and_weigh)
+    rng = random.Random(6)
+    texts = [prose(rng, 3000) for _ in range(100)]
+    found = by_id(edit_classes(documents(spark, [*texts, edited(rng, texts[7], 3)])))
+    assert [found[doc_id].class_id for doc_id in range(101)] == [*range(100), 7]
+    assert sum(written) < sum(map(len, texts)) / 3
+
+
 def test_an_empty_table(spark):
     assert edit_classes(documents(spark, [])).isEmpty()
